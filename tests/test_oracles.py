@@ -1,0 +1,29 @@
+"""Whole-table jobs against their DuckDB reference SQL on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duck
+from threadlens import jobs
+from threadlens.operators import points as P
+from threadlens.operators import posts as PO
+
+CASES = {
+    "normalize_posts": (jobs.normalize_posts, PO.NORMALIZE_POSTS_SQL),
+    "recency_filter": (jobs.recency_filter, PO.RECENCY_FILTER_SQL),
+    "topic_filter": (jobs.topic_filter, PO.TOPIC_FILTER_SQL),
+    "latest_posts": (jobs.latest_posts, PO.LATEST_POSTS_SQL),
+    "to_points": (jobs.to_points, P.TO_POINTS_SQL),
+    "count_per_interval": (jobs.count_per_interval, P.COUNT_PER_MINUTE_SQL),
+    "arrivals_per_minute": (jobs.arrivals_per_minute, P.ARRIVALS_PER_MINUTE_SQL),
+    "batch_stats": (jobs.batch_stats, P.BATCH_STATS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_matches_reference_sql(spark, request, which, name):
+    base = request.getfixturevalue(which)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, base), duck(base), sql)
