@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from threadlens import jobs
+from threadlens.operators import embedding as E
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 
@@ -18,6 +19,14 @@ CASES = {
     "count_per_interval": (jobs.count_per_interval, P.COUNT_PER_MINUTE_SQL),
     "arrivals_per_minute": (jobs.arrivals_per_minute, P.ARRIVALS_PER_MINUTE_SQL),
     "batch_stats": (jobs.batch_stats, P.BATCH_STATS_SQL),
+    "tokenize": (jobs.tokenize, E.TOKENIZE_SQL),
+    "thread_tokens": (jobs.thread_tokens, E.THREAD_TOKENS_SQL),
+    "drop_tokenless": (jobs.drop_tokenless, E.DROP_TOKENLESS_SQL),
+    "lookup_vectors": (jobs.lookup_vectors, E.LOOKUP_VECTORS_SQL),
+    "embed_posts": (jobs.embed_posts, E.EMBED_POSTS_SQL),
+    "embed_texts": (jobs.embed_texts, E.EMBED_TEXTS_SQL),
+    "token_counts": (jobs.token_counts, E.TOKEN_COUNTS_SQL),
+    "vector_coverage": (jobs.vector_coverage, E.VECTOR_COVERAGE_SQL),
 }
 
 

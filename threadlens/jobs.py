@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.operators import embedding as E
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 from threadlens.sources.tables import Tables, tables
@@ -65,3 +66,53 @@ def batch_stats(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Recent posts and landed comments handed on per poll."""
     t = tables(spark, base)
     return P.batch_stats(t.submissions(), t.polls())
+
+
+# --- text and embeddings ---------------------------------------------------------------
+
+def tokenize(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Tokens of each free-text request."""
+    t = tables(spark, base)
+    return E.tokenize(t.text_requests())
+
+
+def thread_tokens(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Token list of each fetch."""
+    t = tables(spark, base)
+    return E.thread_tokens(t.submissions(), t.polls())
+
+
+def drop_tokenless(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Fetches with at least one token."""
+    t = tables(spark, base)
+    return E.drop_tokenless(t.submissions(), t.polls())
+
+
+def lookup_vectors(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Word vector of every token occurrence."""
+    t = tables(spark, base)
+    return E.lookup_vectors(t.submissions(), t.polls(), t.word_vectors())
+
+
+def embed_posts(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Mean word vector of each token-bearing fetch."""
+    t = tables(spark, base)
+    return E.embed_posts(t.submissions(), t.polls(), t.word_vectors())
+
+
+def embed_texts(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Mean word vector of each free text."""
+    t = tables(spark, base)
+    return E.embed_texts(t.text_requests(), t.word_vectors())
+
+
+def token_counts(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Vocabulary of the latest fetches with vector coverage."""
+    t = tables(spark, base)
+    return E.token_counts(t.submissions(), t.polls(), t.word_vectors())
+
+
+def vector_coverage(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Per-forum share of token occurrences with a vector."""
+    t = tables(spark, base)
+    return E.vector_coverage(t.submissions(), t.polls(), t.word_vectors())
