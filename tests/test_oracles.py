@@ -6,7 +6,12 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from threadlens import jobs
+from threadlens.operators import activity as A
+from threadlens.operators import comments as C
 from threadlens.operators import embedding as E
+from threadlens.operators import listings as L
+from threadlens.operators import store as ST
+from threadlens.operators import validate as V
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 
@@ -27,6 +32,26 @@ CASES = {
     "embed_texts": (jobs.embed_texts, E.EMBED_TEXTS_SQL),
     "token_counts": (jobs.token_counts, E.TOKEN_COUNTS_SQL),
     "vector_coverage": (jobs.vector_coverage, E.VECTOR_COVERAGE_SQL),
+    "listing_new": (jobs.listing_new, L.LISTING_NEW_SQL),
+    "listing_hot": (jobs.listing_hot, L.LISTING_HOT_SQL),
+    "listing_top": (jobs.listing_top, L.LISTING_TOP_SQL),
+    "listing_controversial": (jobs.listing_controversial, L.LISTING_CONTROVERSIAL_SQL),
+    "listing_per_topic": (jobs.listing_per_topic, L.LISTING_PER_TOPIC_SQL),
+    "created_per_hour": (jobs.created_per_hour, A.CREATED_PER_HOUR_SQL),
+    "topic_daily_activity": (jobs.topic_daily_activity, A.TOPIC_DAILY_ACTIVITY_SQL),
+    "author_activity": (jobs.author_activity, A.AUTHOR_ACTIVITY_SQL),
+    "poll_stats": (jobs.poll_stats, A.POLL_STATS_SQL),
+    "ingest_lag": (jobs.ingest_lag, A.INGEST_LAG_SQL),
+    "refetch_stats": (jobs.refetch_stats, A.REFETCH_STATS_SQL),
+    "format_time": (jobs.format_time, PO.FORMAT_TIME_SQL),
+    "validate_submissions": (jobs.validate_submissions, V.VALIDATE_SUBMISSIONS_SQL),
+    "latest_comments": (jobs.latest_comments, C.LATEST_COMMENTS_SQL),
+    "attach_comments": (jobs.attach_comments, C.ATTACH_COMMENTS_SQL),
+    "comment_thread_stats": (jobs.comment_thread_stats, C.COMMENT_THREAD_STATS_SQL),
+    "store_scan": (jobs.store_scan, ST.STORE_SCAN_SQL),
+    "count_posts": (jobs.count_posts, ST.COUNT_POSTS_SQL),
+    "preview": (jobs.preview, ST.PREVIEW_SQL),
+    "sql_view": (jobs.sql_view, ST.SQL_VIEW_SQL),
 }
 
 

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.operators import activity as A
+from threadlens.operators import comments as C
 from threadlens.operators import embedding as E
+from threadlens.operators import listings as L
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
+from threadlens.operators import store as ST
+from threadlens.operators import validate as V
 from threadlens.sources.tables import Tables, tables
 
 
@@ -116,3 +121,140 @@ def vector_coverage(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Per-forum share of token occurrences with a vector."""
     t = tables(spark, base)
     return E.vector_coverage(t.submissions(), t.polls(), t.word_vectors())
+
+
+# --- listings ------------------------------------------------------------------------
+
+def listing_new(spark: SparkSession, base: str | Tables, topic: str = "AskAnything", k: int = 50) -> DataFrame:
+    """Newest k current posts of one forum."""
+    t = tables(spark, base)
+    return L.listing_of(t.submissions(), t.polls(), "new", topic, k)
+
+
+def listing_hot(spark: SparkSession, base: str | Tables, topic: str = "AskAnything", k: int = 50) -> DataFrame:
+    """Trending k current posts of one forum."""
+    t = tables(spark, base)
+    return L.listing_of(t.submissions(), t.polls(), "hot", topic, k)
+
+
+def listing_top(spark: SparkSession, base: str | Tables, topic: str = "AskAnything", k: int = 50) -> DataFrame:
+    """Highest-scoring k current posts of one forum."""
+    t = tables(spark, base)
+    return L.listing_of(t.submissions(), t.polls(), "top", topic, k)
+
+
+def listing_controversial(spark: SparkSession, base: str | Tables, topic: str = "AskAnything",
+                          k: int = 50) -> DataFrame:
+    """Most divisive k current posts of one forum."""
+    t = tables(spark, base)
+    return L.listing_of(t.submissions(), t.polls(), "controversial", topic, k)
+
+
+def listing_per_topic(spark: SparkSession, base: str | Tables, k: int = 10) -> DataFrame:
+    """All four listings for every forum, top k each."""
+    t = tables(spark, base)
+    return L.listing_per_topic(t.submissions(), t.polls(), k)
+
+
+# --- activity reports ----------------------------------------------------------------
+
+def created_per_hour(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Current posts created per forum and hour."""
+    t = tables(spark, base)
+    return A.created_per_hour(t.submissions(), t.polls())
+
+
+def topic_daily_activity(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Daily ingest activity per forum."""
+    t = tables(spark, base)
+    return A.topic_daily_activity(t.submissions(), t.polls())
+
+
+def author_activity(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Posts, total score and active period per author."""
+    t = tables(spark, base)
+    return A.author_activity(t.submissions(), t.polls())
+
+
+def poll_stats(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Health of every poll."""
+    t = tables(spark, base)
+    return A.poll_stats(t.submissions(), t.polls())
+
+
+def ingest_lag(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Creation-to-fetch wait per forum and day."""
+    t = tables(spark, base)
+    return A.ingest_lag(t.submissions(), t.polls())
+
+
+def ingest_lag_quantiles(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Approximate lag percentiles per forum."""
+    t = tables(spark, base)
+    return A.ingest_lag_quantiles(t.submissions(), t.polls())
+
+
+def approx_distinct_authors(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Approximate distinct authors per forum and day."""
+    t = tables(spark, base)
+    return A.approx_distinct_authors(t.submissions(), t.polls())
+
+
+def refetch_stats(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Fetch count and score movement per post."""
+    t = tables(spark, base)
+    return A.refetch_stats(t.submissions())
+
+
+def format_time(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Creation times of fetches rendered in the points and preview layouts."""
+    t = tables(spark, base)
+    return PO.format_times(t.submissions())
+
+
+def validate_submissions(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Broken record rules per fetch."""
+    t = tables(spark, base)
+    return V.validate_submissions(t.submissions(), t.polls())
+
+
+# --- comment dump --------------------------------------------------------------------
+
+def latest_comments(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Latest crawl of each comment."""
+    t = tables(spark, base)
+    return C.latest_comments(t.post_comments())
+
+
+def attach_comments(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Ordered comment bodies of each fetched post from the dump."""
+    t = tables(spark, base)
+    return C.attach_comments(t.submissions(), t.post_comments())
+
+
+def comment_thread_stats(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Per-post statistics of the comment dump."""
+    t = tables(spark, base)
+    return C.comment_thread_stats(t.post_comments())
+
+
+# --- post store reads ----------------------------------------------------------------
+
+def store_scan(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """The post store with its declared schema."""
+    return tables(spark, base).post_store()
+
+
+def count_posts(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Number of stored rows."""
+    return ST.count_posts(tables(spark, base).post_store())
+
+
+def preview(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """First ten stored posts by creation time."""
+    return ST.preview(tables(spark, base).post_store())
+
+
+def sql_view(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Training columns selected through SQL from the store view."""
+    return ST.sql_view(spark, tables(spark, base).post_store())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.timefmt import POINT_TIME_FORMAT, PREVIEW_TIME_FORMAT, format_epoch
 from threadlens.schema import POST_COLUMNS
 
 #: Fetch key: one poll's view of one post.
@@ -118,6 +119,14 @@ def latest_posts(raw: DataFrame, polls: DataFrame) -> DataFrame:
     return newest.join(poll_info, "poll_id", "left").select(*POST_COLUMNS)
 
 
+def format_times(raw: DataFrame) -> DataFrame:
+    """Creation time of every distinct fetch as text, in the points and preview layouts."""
+    return raw.select(*FETCH_KEY, "created_utc").dropDuplicates(FETCH_KEY).select(
+        *FETCH_KEY,
+        format_epoch("created_utc", POINT_TIME_FORMAT).alias("point_time"),
+        format_epoch("created_utc", PREVIEW_TIME_FORMAT).alias("preview_time"))
+
+
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
 
 #: CTEs shared by the reference queries: distinct fetches flattened (``normalized``),
@@ -163,3 +172,8 @@ SELECT {_POST_SELECT} FROM normalized_full WHERE lower(landed_topic) = lower('As
 
 LATEST_POSTS_SQL = f"""WITH {NORMALIZED_POSTS_CTE}
 SELECT {_POST_SELECT} FROM latest"""
+
+FORMAT_TIME_SQL = """SELECT id, poll_id,
+       strftime(to_timestamp(floor(created_utc)::BIGINT) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS point_time,
+       strftime(to_timestamp(floor(created_utc)::BIGINT) AT TIME ZONE 'UTC', '%Y-%m-%d, %H:%M:%S') AS preview_time
+FROM (SELECT DISTINCT ON (id, poll_id) * FROM submissions)"""
