@@ -11,7 +11,9 @@ from threadlens.operators import comments as C
 from threadlens.operators import embedding as E
 from threadlens.operators import listings as L
 from threadlens.operators import store as ST
+from threadlens.operators import quantiles as Q
 from threadlens.operators import validate as V
+from threadlens.plans import training as T
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 
@@ -52,6 +54,12 @@ CASES = {
     "count_posts": (jobs.count_posts, ST.COUNT_POSTS_SQL),
     "preview": (jobs.preview, ST.PREVIEW_SQL),
     "sql_view": (jobs.sql_view, ST.SQL_VIEW_SQL),
+    "feature_frame": (jobs.feature_frame, T.FEATURE_FRAME_SQL),
+    "labeled_frame": (jobs.labeled_frame, T.LABELED_FRAME_SCORE_SQL),
+    "row_index": (jobs.row_index, T.ROW_INDEX_SQL),
+    "ordered_split": (jobs.ordered_split, T.ORDERED_SPLIT_SQL),
+    "split_counts": (jobs.split_counts, T.SPLIT_COUNTS_SQL),
+    "quantile_classes": (jobs.quantile_classes, Q.QUANTILE_CLASSES_SQL),
 }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.models import metrics as M
 from threadlens.operators import activity as A
 from threadlens.operators import comments as C
 from threadlens.operators import embedding as E
@@ -18,6 +19,7 @@ from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 from threadlens.operators import store as ST
 from threadlens.operators import validate as V
+from threadlens.plans import training as T
 from threadlens.sources.tables import Tables, tables
 
 
@@ -258,3 +260,110 @@ def preview(spark: SparkSession, base: str | Tables) -> DataFrame:
 def sql_view(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Training columns selected through SQL from the store view."""
     return ST.sql_view(spark, tables(spark, base).post_store())
+
+
+# --- training frame and models -------------------------------------------------------
+
+def feature_frame(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Training frame of the post store."""
+    return T.feature_frame(tables(spark, base).post_store())
+
+
+def labeled_frame(spark: SparkSession, base: str | Tables, target: str = "score") -> DataFrame:
+    """One target of the training frame as the label."""
+    return T.labeled_frame(tables(spark, base).post_store(), target)
+
+
+def row_index(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Contiguous position of each training row in (time, id, ingested_at) order."""
+    split = T.ordered_split(tables(spark, base).post_store())
+    return split.frame.select("idx", "id", "ingested_at")
+
+
+def ordered_split(spark: SparkSession, base: str | Tables, ratio: float = T.TRAIN_RATIO) -> DataFrame:
+    """Ordered, non-random train/test split of the training rows."""
+    split = T.ordered_split(tables(spark, base).post_store(), ratio)
+    return split.frame.select("idx", "id", "ingested_at", "part")
+
+
+def split_counts(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Total, train and test row counts of the ordered split."""
+    return T.split_counts(T.ordered_split(tables(spark, base).post_store()))
+
+
+def quantile_classes(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Up-vote ratio classes at exact sextiles."""
+    return T.quantile_classes(tables(spark, base).post_store())
+
+
+def quantile_classes_approx(spark: SparkSession, base: str | Tables, relative_error: float = 0.001) -> DataFrame:
+    """Up-vote ratio classes at approximate sextiles."""
+    return T.quantile_classes(tables(spark, base).post_store(), exact=False, relative_error=relative_error)
+
+
+def fit_score_model(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Score predictions of the test rows (each distinct score a class)."""
+    return T.fit_and_predict(tables(spark, base).post_store(), "score")
+
+
+def fit_flag_model(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Adult-flag predictions of the test rows (one-vs-rest)."""
+    return T.fit_and_predict(tables(spark, base).post_store(), "nsfw")
+
+
+def fit_ratio_model(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Ratio-class predictions of the test rows (random forest)."""
+    return T.fit_and_predict(tables(spark, base).post_store(), "upvote_class")
+
+
+def prediction_table(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Per model and test row: true target and prediction of freshly trained models."""
+    split = T.ordered_split(tables(spark, base).post_store())
+    pred = T.prediction_table(split, T.fit_models(split))
+    return pred.select("model", "idx", "id", "label", "prediction")
+
+
+def _single_model_predictions(spark: SparkSession, base: str | Tables, model: str) -> DataFrame:
+    split = T.ordered_split(tables(spark, base).post_store())
+    return T.prediction_table(split, T.fit_models(split, [model]))
+
+
+def eval_rmse(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """RMSE of the score model on the test rows."""
+    return M.rmse(_single_model_predictions(spark, base, "score"))
+
+
+def eval_f1(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Support-weighted F1 of the flag model on the test rows."""
+    return M.weighted_f1(_single_model_predictions(spark, base, "nsfw"))
+
+
+def eval_accuracy(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Accuracy of the ratio-class model on the test rows."""
+    return M.accuracy(_single_model_predictions(spark, base, "upvote_class"))
+
+
+def train_report(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Fit the three models and report one test metric each."""
+    return T.train_report(tables(spark, base).post_store())
+
+
+def eval_by_topic(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """The three test metrics per forum."""
+    split = T.ordered_split(tables(spark, base).post_store())
+    return T.eval_by_topic(split, T.prediction_table(split, T.fit_models(split)))
+
+
+def retrain_and_save(spark: SparkSession, base: str | Tables, model_root: str) -> DataFrame:
+    """Fit the three models and commit them, with the ratio cuts, as a new version."""
+    return T.retrain_and_save(spark, tables(spark, base).post_store(), model_root)[0]
+
+
+def evaluate_saved(spark: SparkSession, base: str | Tables, model_root: str) -> DataFrame:
+    """Metrics of the newest saved version on the current test split."""
+    return T.evaluate_saved(spark, tables(spark, base).post_store(), model_root)
+
+
+def train_or_load(spark: SparkSession, base: str | Tables, model_root: str, mode: str = "auto") -> DataFrame:
+    """Train and save when no complete version exists, else evaluate the saved one."""
+    return T.train_or_load(spark, tables(spark, base).post_store(), model_root, mode)

@@ -142,24 +142,24 @@ def vector_coverage(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> Dat
 _DUCK_TOKEN = r"'[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]+'"
 
 
-def _duck_tokens(expr: str) -> str:
+def duck_tokens(expr: str) -> str:
     return f"coalesce(regexp_extract_all({expr}, {_DUCK_TOKEN}), []::VARCHAR[])"
 
 
-_DUCK_THREAD = ("flatten(list_transform(list_concat([text], comments), "
-                f"lambda t: {_duck_tokens('t')}))")
+DUCK_THREAD_TOKENS = ("flatten(list_transform(list_concat([text], comments), "
+                f"lambda t: {duck_tokens('t')}))")
 
 
-def _duck_mean(dim: int = VECTOR_DIM) -> str:
+def duck_mean(dim: int = VECTOR_DIM) -> str:
     parts = [f"coalesce(sum(v.vector[{i + 1}]::DOUBLE), 0) / count(*)" for i in range(dim)]
     return "[" + ", ".join(parts) + "]"
 
 
 THREAD_CTE = NORMALIZED_POSTS_CTE + f""",
-thread AS (SELECT id, poll_id, {_DUCK_THREAD} AS tokens FROM normalized),
+thread AS (SELECT id, poll_id, {DUCK_THREAD_TOKENS} AS tokens FROM normalized),
 occ AS (SELECT id, poll_id, unnest(tokens) AS token FROM thread)"""
 
-TOKENIZE_SQL = f"""SELECT request_id, {_duck_tokens('text')} AS tokens
+TOKENIZE_SQL = f"""SELECT request_id, {duck_tokens('text')} AS tokens
 FROM (SELECT DISTINCT ON (request_id) * FROM text_requests)"""
 
 THREAD_TOKENS_SQL = f"""WITH {THREAD_CTE}
@@ -174,24 +174,24 @@ SELECT o.id, o.poll_id, o.pos::INTEGER AS pos, o.token, v.vector
 FROM occ_pos o LEFT JOIN word_vectors v ON v.token = o.token"""
 
 EMBED_POSTS_SQL = f"""WITH {THREAD_CTE}
-SELECT o.id, o.poll_id, {_duck_mean()} AS text_embedded
+SELECT o.id, o.poll_id, {duck_mean()} AS text_embedded
 FROM occ o LEFT JOIN word_vectors v ON v.token = o.token
 GROUP BY o.id, o.poll_id"""
 
 EMBED_TEXTS_SQL = f"""WITH req AS (
-    SELECT request_id, {_duck_tokens('text')} AS tokens
+    SELECT request_id, {duck_tokens('text')} AS tokens
     FROM (SELECT DISTINCT ON (request_id) * FROM text_requests)
 ),
 occ AS (SELECT request_id, unnest(tokens) AS token FROM req),
 means AS (
-    SELECT o.request_id, {_duck_mean()} AS text_embedded
+    SELECT o.request_id, {duck_mean()} AS text_embedded
     FROM occ o LEFT JOIN word_vectors v ON v.token = o.token GROUP BY o.request_id
 )
 SELECT r.request_id, len(r.tokens)::BIGINT AS n_tokens, m.text_embedded
 FROM req r LEFT JOIN means m USING (request_id)"""
 
 _LATEST_THREAD_CTE = NORMALIZED_POSTS_CTE + f""",
-lthread AS (SELECT id, topic, {_DUCK_THREAD} AS tokens FROM latest),
+lthread AS (SELECT id, topic, {DUCK_THREAD_TOKENS} AS tokens FROM latest),
 locc AS (SELECT id, topic, unnest(tokens) AS token FROM lthread)"""
 
 TOKEN_COUNTS_SQL = f"""WITH {_LATEST_THREAD_CTE}

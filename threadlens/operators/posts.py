@@ -44,6 +44,15 @@ def flatten_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_poll(flat: DataFrame, polls: DataFrame) -> DataFrame:
+    """Flattened rows joined to their poll's canonical topic and interval (no de-duplication).
+
+    Safe on streams: a stream-static join with the poll log.
+    """
+    poll_info = polls.select("poll_id", F.col("topic").alias("topic"), "interval_s")
+    return flat.join(poll_info, "poll_id", "left")
+
+
 def fetches(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """Distinct fetches, flattened, with their poll's canonical topic and interval.
 
@@ -52,9 +61,7 @@ def fetches(raw: DataFrame, polls: DataFrame) -> DataFrame:
     map side before the shuffle on ``(id, poll_id)``; the poll log is joined by
     key and Spark broadcasts it only when its measured size allows.
     """
-    flat = flatten_raw(raw).dropDuplicates(FETCH_KEY)
-    poll_info = polls.select("poll_id", F.col("topic").alias("topic"), "interval_s")
-    return flat.join(poll_info, "poll_id", "left")
+    return with_poll(flatten_raw(raw).dropDuplicates(FETCH_KEY), polls)
 
 
 def is_recent(time: Column | str = "time", ingested_at: Column | str = "ingested_at",

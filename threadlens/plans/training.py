@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from threadlens.models import registry
 from threadlens.models.estimators import MODEL_NAMES, MODELS, ModelParams, fit, predict, with_features
 from threadlens.models.metrics import MODEL_METRICS
-from threadlens.operators.quantiles import class_of, class_table, exact_cuts, approx_cuts
+from threadlens.operators.quantiles import (FEATURE_ROWS_CTE, approx_cuts, class_of, class_table,
+                                            exact_cuts)
 from threadlens.operators.rowindex import indexed, split_label
 
 #: Order of the training rows.
@@ -233,3 +234,29 @@ def train_or_load(spark: SparkSession, store: DataFrame, root: str, mode: str =
         return evaluate_saved(spark, store, root).withColumn("mode", F.lit("load"))
     _, split, models = retrain_and_save(spark, store, root, params)
     return report(split, prediction_table(split, models)).withColumn("mode", F.lit("train"))
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------
+
+FEATURE_FRAME_SQL = f"""WITH {FEATURE_ROWS_CTE}
+SELECT id, time, ingested_at AT TIME ZONE 'UTC' AS ingested_at, score, upvote_ratio,
+       CASE WHEN is_nsfw THEN 1.0 ELSE 0.0 END::DOUBLE AS is_nsfw, upvote_class, text_embedded
+FROM cl"""
+
+LABELED_FRAME_SCORE_SQL = f"""WITH {FEATURE_ROWS_CTE}
+SELECT id, ingested_at AT TIME ZONE 'UTC' AS ingested_at, text_embedded AS features, score::DOUBLE AS label
+FROM cl"""
+
+_INDEXED_CTE = f"""{FEATURE_ROWS_CTE},
+ix AS (SELECT (row_number() OVER (ORDER BY time, id, ingested_at) - 1) AS idx, id, ingested_at FROM fr)"""
+
+ROW_INDEX_SQL = f"""WITH {_INDEXED_CTE}
+SELECT idx, id, ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM ix"""
+
+ORDERED_SPLIT_SQL = f"""WITH {_INDEXED_CTE}
+SELECT idx, id, ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+       CASE WHEN idx < floor((SELECT n FROM cnt) * 0.8) THEN 'train' ELSE 'test' END AS part
+FROM ix"""
+
+SPLIT_COUNTS_SQL = f"""WITH {FEATURE_ROWS_CTE}
+SELECT n AS n_total, floor(n * 0.8)::BIGINT AS n_train, (n - floor(n * 0.8))::BIGINT AS n_test FROM cnt"""

@@ -29,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = "8g"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if extra:
         conf.update(extra)
     for key, value in conf.items():
@@ -59,13 +60,18 @@ def checkpoint_dir_of(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, failing clearly when the session has none."""
+    """Return the shared checkpoint folder.
+
+    When the session names none (``spark.checkpoint.dir`` unset), a folder
+    under the session's warehouse directory, which clusters keep on shared
+    storage, is set and used.
+    """
     found = checkpoint_dir_of(spark)
-    if not found:
-        raise RuntimeError(
-            "threadlens needs a shared checkpoint folder: set spark.checkpoint.dir "
-            "or call sparkContext.setCheckpointDir() before running this job")
-    return found
+    if found:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/threadlens-checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
