@@ -175,10 +175,11 @@ def start_minute_counts(spark: SparkSession, landed_path: str, polls: DataFrame,
     in tumbling windows; append mode writes each window once, after the
     watermark has passed its end.
     """
-    stream = landed_stream(spark, landed_path, fmt, max_files_per_trigger)
+    # The watermark is taken on every arriving row, before the recency filter,
+    # so any later arrival (the next poll) moves it and closes earlier windows.
+    stream = landed_stream(spark, landed_path, fmt, max_files_per_trigger).withWatermark("ingested_at", watermark)
     recent = with_poll(flatten_raw(stream), polls).filter(is_recent())
-    points = (point_rows(recent).withWatermark("ingested_at", watermark)
-              .dropDuplicatesWithinWatermark(["tag", "ts"]))
+    points = point_rows(recent).dropDuplicatesWithinWatermark(["tag", "ts"])
     counts = (points.groupBy(F.window("ingested_at", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "n"))
