@@ -74,7 +74,7 @@ def fit_nsfw(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineM
     """One-vs-rest logistic regression on the flag; fits even if every label is 0."""
     inner = LogisticRegression(tol=params.nsfw_tol, fitIntercept=True, regParam=0.0)
     ovr = OneVsRest(classifier=inner, featuresCol="features", labelCol="_nsfw_label",
-                    predictionCol="nsfw_pred")
+                    predictionCol="nsfw_pred", parallelism=2)
     model = ovr.fit(train.withColumn("_nsfw_label", F.col("is_nsfw").cast("double")))
     return PipelineModel(stages=[model])
 

@@ -13,6 +13,7 @@ is collected.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -113,10 +114,18 @@ def split_counts(split: OrderedSplit) -> DataFrame:
 
 def fit_models(split: OrderedSplit, names: list[str] | None = None,
                params: ModelParams = ModelParams()) -> dict[str, PipelineModel]:
-    """Fit the chosen models on the train rows (persisted once for the iterative fits)."""
+    """Fit the chosen models on the train rows (persisted once for the iterative fits).
+
+    The fits are independent, so they are submitted from separate threads and
+    Spark schedules their jobs side by side on the cluster.
+    """
+    chosen = names or MODEL_NAMES
     train = with_features(split.part("train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {name: fit(name, train, params) for name in (names or MODEL_NAMES)}
+        train.count()
+        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+            futures = {name: pool.submit(fit, name, train, params) for name in chosen}
+            return {name: f.result() for name, f in futures.items()}
     finally:
         train.unpersist()
 
