@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadlens.operators.points import point_rows
 from threadlens.operators.posts import FETCH_KEY, flatten_raw, is_recent, with_poll
 from threadlens.plans.ingest import embedded_fetches
-from threadlens.schema import POST_COLUMNS, RAW_POSTS, TEXT_REQUESTS
+from threadlens.schema import POST_COLUMNS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
 from threadlens.session import use_utc
 from threadlens.sources import store as S
 from threadlens.sources.landed import CORRUPT_COLUMN, LANDED_TIMESTAMP_FORMAT, landed_schema
@@ -71,7 +71,7 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame, vector
                  store_path: str, points_path: str, checkpoint: str, name: str = "ingest",
                  fmt: str = "json", max_files_per_trigger: int | None = None,
                  watermark: str = DEFAULT_WATERMARK, available_now: bool = True,
-                 processing_time: str | None = "5 minutes") -> StreamingQuery:
+                 processing_time: str | None = "5 minutes", dim: int = VECTOR_DIM) -> StreamingQuery:
     """Ingest as a stream: every micro-batch writes its points and its embedded posts.
 
     A batch without a token-bearing post writes points only.
@@ -84,7 +84,7 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame, vector
             label = _batch_label(name, batch_id)
             points = point_rows(with_poll(flatten_raw(batch), polls).filter(is_recent()))
             S.write_points(_resolved(points), points_path, label)
-            rows = embedded_fetches(batch, polls, vectors)
+            rows = embedded_fetches(batch, polls, vectors, dim)
             if not rows.isEmpty():
                 S.append_store(rows, store_path, label)
         finally:
