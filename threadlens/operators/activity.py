@@ -18,7 +18,7 @@ from threadlens.operators.posts import (FETCH_KEY, NORMALIZED_POSTS_CTE, fetches
 
 def created_per_hour(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """Current posts created per forum and UTC hour (by creation, not arrival)."""
-    current = latest_posts(raw, polls)
+    current = latest_posts(raw, polls, ["id", "time", "topic"])
     hour = F.date_trunc("hour", epoch_to_timestamp("time"))
     return (current.groupBy("topic", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_posts")))
@@ -36,7 +36,7 @@ def topic_daily_activity(raw: DataFrame, polls: DataFrame) -> DataFrame:
 
 def author_activity(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """Per author (exact name): posts, total current score and active period."""
-    current = latest_posts(raw, polls).filter(F.col("author").isNotNull())
+    current = latest_posts(raw, polls, ["id", "author", "score", "time"]).filter(F.col("author").isNotNull())
     return (current.groupBy("author")
             .agg(F.count(F.lit(1)).alias("n_posts"),
                  F.sum("score").cast("long").alias("total_score"),

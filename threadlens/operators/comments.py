@@ -18,9 +18,11 @@ REMOVED_BODIES = ["[deleted]", "[removed]"]
 _COMMENT_COLUMNS = ["comment_id", "post_id", "pos", "author", "body", "score", "created_utc", "crawled_at"]
 
 
-def latest_comments(comments: DataFrame) -> DataFrame:
-    """One row per comment: its latest crawl, all columns unchanged."""
-    return latest_by(comments, ["comment_id"], ["crawled_at"], _COMMENT_COLUMNS)
+def latest_comments(comments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per comment: its latest crawl, all columns (or the ``columns`` asked for) unchanged."""
+    wanted = list(columns or _COMMENT_COLUMNS)
+    payload = list(dict.fromkeys(["comment_id", "crawled_at", *wanted]))
+    return latest_by(comments.select(*payload), ["comment_id"], ["crawled_at"], payload).select(*wanted)
 
 
 def attach_comments(raw: DataFrame, comments: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def attach_comments(raw: DataFrame, comments: DataFrame) -> DataFrame:
     Comments of posts not among the fetched posts are dropped by the join.
     """
     ids = raw.select("id").distinct()
-    kept = latest_comments(comments).filter(F.col("body").isNotNull())
+    kept = latest_comments(comments, ["comment_id", "post_id", "pos", "body"]).filter(F.col("body").isNotNull())
     threads = (kept.groupBy("post_id")
                .agg(F.array_sort(F.collect_list(F.struct("pos", "comment_id", "body"))).alias("_c"))
                .select(F.col("post_id").alias("id"),
@@ -41,7 +43,7 @@ def attach_comments(raw: DataFrame, comments: DataFrame) -> DataFrame:
 
 def comment_thread_stats(comments: DataFrame) -> DataFrame:
     """Per post in the dump: comments, removed ones, distinct commenters, score, last time."""
-    latest = latest_comments(comments)
+    latest = latest_comments(comments, ["post_id", "author", "body", "score", "created_utc"])
     removed = F.col("body").isNull() | F.col("body").isin(*REMOVED_BODIES)
     return (latest.groupBy("post_id")
             .agg(F.count(F.lit(1)).alias("n_comments"),

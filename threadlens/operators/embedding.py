@@ -111,7 +111,7 @@ def token_counts(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFr
     Occurrences are first counted per ``(id, token)`` so that a frequent token
     reaches its final group as one partial row per post and partition.
     """
-    posts = with_thread_tokens(latest_posts(raw, polls)).select("id", "tokens")
+    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "text", "comments"])).select("id", "tokens")
     per_post = token_occurrences(posts, ["id"]).groupBy("id", "token").agg(F.count(F.lit(1)).alias("c"))
     vocab = per_post.groupBy("token").agg(F.sum("c").cast("long").alias("n"),
                                           F.count(F.lit(1)).alias("n_posts"))
@@ -122,7 +122,8 @@ def token_counts(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFr
 
 def vector_coverage(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per forum, the share of token occurrences (latest fetch per post) with a vector."""
-    posts = with_thread_tokens(latest_posts(raw, polls)).select("id", "topic", "tokens")
+    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "topic", "text", "comments"])).select(
+        "id", "topic", "tokens")
     per_topic = posts.groupBy("topic").agg(F.count(F.lit(1)).alias("n_posts"))
     known = vectors.select("token", F.lit(1).alias("known"))
     occ = token_occurrences(posts, ["topic"]).join(known, "token", "left")

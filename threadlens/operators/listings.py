@@ -50,8 +50,7 @@ def _with_keys(posts: DataFrame, kind: str) -> tuple[DataFrame, list[Column]]:
         return posts, [F.col("score").desc(), F.col("id").asc()]
     if kind == "controversial":
         kept = posts.filter(F.col("upvote_ratio").isNotNull() & ~F.isnan("upvote_ratio"))
-        kept = kept.withColumn("_d", divisiveness()).withColumn(
-            "n_comments", F.size("comments").cast("int"))
+        kept = kept.withColumn("_d", divisiveness())
         return kept, [F.col("_d").asc(), F.col("n_comments").desc(), F.col("id").asc()]
     raise ValueError(f"unknown listing type {kind!r}; expected one of {LISTINGS}")
 
@@ -65,22 +64,29 @@ _OUTPUT = {
 
 
 def listing(current: DataFrame, kind: str, topic: str = "AskAnything", k: int = 50) -> DataFrame:
-    """The first ``k`` current posts of one forum (canonical name matched ignoring case)."""
+    """The first ``k`` current posts of one forum (canonical name matched ignoring case).
+
+    ``current`` needs the columns of :data:`LISTING_COLUMNS`.
+    """
     keyed, order = _with_keys(current.filter(F.lower("topic") == F.lit(topic.lower())), kind)
     top = keyed.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(*_OUTPUT[kind])
 
 
+#: Columns of the current posts that the listings read.
+LISTING_COLUMNS = ["id", "title", "score", "time", "upvote_ratio", "n_comments", "topic"]
+
+
 def listing_of(raw: DataFrame, polls: DataFrame, kind: str, topic: str = "AskAnything",
                k: int = 50) -> DataFrame:
     """A listing over the latest fetch of every post."""
-    return listing(latest_posts(raw, polls), kind, topic, k)
+    return listing(latest_posts(raw, polls, LISTING_COLUMNS), kind, topic, k)
 
 
 def listing_per_topic(raw: DataFrame, polls: DataFrame, k: int = 10) -> DataFrame:
     """All four listings for every forum, top ``k`` per forum."""
-    current = latest_posts(raw, polls)
+    current = latest_posts(raw, polls, LISTING_COLUMNS)
     parts = []
     for kind in LISTINGS:
         keyed, order = _with_keys(current, kind)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.timefmt import POINT_TIME_FORMAT, format_epoch
-from threadlens.operators.posts import NORMALIZED_POSTS_CTE, latest_by, recent_fetches
+from threadlens.operators.posts import NORMALIZED_POSTS_CTE, latest_by, recent_fetches, recent_rows
 from threadlens.schema import POINT_COLUMNS
 
 #: Measurement name of the activity points.
@@ -41,7 +41,7 @@ def resolve_points(candidates: DataFrame, order: list[str] | None = None) -> Dat
 
 def to_points(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """Points of all recent fetches, one per ``(tag, ts)``, greatest ``poll_id`` kept."""
-    return resolve_points(point_rows(recent_fetches(raw, polls)))
+    return resolve_points(point_rows(recent_rows(raw, polls)))
 
 
 def bucket_counts(points: DataFrame, width_s: int = 60, ts_col: str = "ts",

@@ -117,13 +117,30 @@ def latest_by(df: DataFrame, key: list[str], order: list[str], columns: list[str
     return picked.select(*key, *[F.col("_row")[c].alias(c) for c in payload]).select(*columns)
 
 
-def latest_posts(raw: DataFrame, polls: DataFrame) -> DataFrame:
-    """Current state of every post: its fetch with the greatest ``(ingested_at, poll_id)``."""
-    flat = flatten_raw(raw).drop("landed_topic", "n_landed_comments")
-    newest = latest_by(flat, ["id"], ["ingested_at", "poll_id"],
-                       [c for c in POST_COLUMNS if c != "topic"])
-    poll_info = polls.select("poll_id", "topic")
-    return newest.join(poll_info, "poll_id", "left").select(*POST_COLUMNS)
+def latest_posts(raw: DataFrame, polls: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current state of every post: its fetch with the greatest ``(ingested_at, poll_id)``.
+
+    ``columns`` (default: all post columns) names what the caller needs; only
+    those travel through the shuffle, so a ranking does not ship bodies and
+    comment lists. ``n_comments`` may be asked for as a column of its own.
+    """
+    wanted = list(columns or POST_COLUMNS)
+    flat = flatten_raw(raw).withColumn("n_comments", F.size("comments").cast("int"))
+    payload = [c for c in dict.fromkeys(["id", "poll_id", "ingested_at", *wanted]) if c != "topic"]
+    newest = latest_by(flat.select(*payload), ["id"], ["ingested_at", "poll_id"], payload)
+    if "topic" in wanted:
+        newest = newest.join(polls.select("poll_id", "topic"), "poll_id", "left")
+    return newest.select(*wanted)
+
+
+def recent_rows(raw: DataFrame, polls: DataFrame) -> DataFrame:
+    """Recent landed rows without de-duplication (copies of a fetch stay).
+
+    For consumers that collapse rows by a key anyway, such as metric points
+    per ``(tag, ts)``: replayed copies of a fetch share that key, so the extra
+    de-duplicating shuffle is not needed.
+    """
+    return with_poll(flatten_raw(raw), polls).filter(is_recent())
 
 
 def format_times(raw: DataFrame) -> DataFrame:
