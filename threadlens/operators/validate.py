@@ -56,10 +56,15 @@ def quarantine_rows(raw: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def write_quarantine(raw: DataFrame, polls: DataFrame, path: str) -> None:
-    """Write offending rows with their reasons to a quarantine table (Parquet)."""
+    """Write offending rows, unchanged, with their reasons to a quarantine table (Parquet)."""
     quarantine_rows(raw, polls).write.mode("overwrite").parquet(path)
 
 
+def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
+    """One row per ``(id, poll_id, reason)`` of a quarantine table."""
+    return quarantined.select("id", "poll_id", F.explode("reasons").alias("reason"))
+
+
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
 
 VALIDATE_SUBMISSIONS_SQL = """WITH f AS (SELECT DISTINCT ON (id, poll_id) * FROM submissions),
