@@ -112,6 +112,22 @@ def split_counts(split: OrderedSplit) -> DataFrame:
                            F.count_if(F.col("part") == "test").alias("n_test"))
 
 
+#: Training rows per partition of the persisted training frame.
+ROWS_PER_TRAIN_PARTITION = 100_000
+
+
+def train_partitions(split: OrderedSplit) -> int:
+    """Partitions for the iterative fits: about 100k rows each, at most the default parallelism.
+
+    Every optimiser iteration is a Spark job over all partitions, so tiny
+    partitions only add task overhead; large training sets keep the full
+    parallelism of the cluster.
+    """
+    spark = split.frame.sparkSession
+    wanted = -(-max(split.n_train, 1) // ROWS_PER_TRAIN_PARTITION)
+    return max(1, min(wanted, spark.sparkContext.defaultParallelism))
+
+
 def fit_models(split: OrderedSplit, names: list[str] | None = None,
                params: ModelParams = ModelParams()) -> dict[str, PipelineModel]:
     """Fit the chosen models on the train rows (persisted once for the iterative fits).
@@ -120,7 +136,7 @@ def fit_models(split: OrderedSplit, names: list[str] | None = None,
     Spark schedules their jobs side by side on the cluster.
     """
     chosen = names or MODEL_NAMES
-    train = with_features(split.part("train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = with_features(split.part("train")).coalesce(train_partitions(split)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train.count()
         with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
