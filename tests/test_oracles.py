@@ -50,6 +50,8 @@ CASES = {
     "latest_comments": (jobs.latest_comments, C.LATEST_COMMENTS_SQL),
     "attach_comments": (jobs.attach_comments, C.ATTACH_COMMENTS_SQL),
     "comment_thread_stats": (jobs.comment_thread_stats, C.COMMENT_THREAD_STATS_SQL),
+    "comment_activity_per_hour": (jobs.comment_activity_per_hour, C.COMMENT_ACTIVITY_PER_HOUR_SQL),
+    "topic_top_tokens": (jobs.topic_top_tokens, E.TOPIC_TOP_TOKENS_SQL),
     "store_scan": (jobs.store_scan, ST.STORE_SCAN_SQL),
     "count_posts": (jobs.count_posts, ST.COUNT_POSTS_SQL),
     "preview": (jobs.preview, ST.PREVIEW_SQL),

@@ -367,3 +367,17 @@ def evaluate_saved(spark: SparkSession, base: str | Tables, model_root: str) ->
 def train_or_load(spark: SparkSession, base: str | Tables, model_root: str, mode: str = "auto") -> DataFrame:
     """Train and save when no complete version exists, else evaluate the saved one."""
     return T.train_or_load(spark, tables(spark, base).post_store(), model_root, mode)
+
+
+# --- further reports -----------------------------------------------------------------
+
+def comment_activity_per_hour(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Comments per forum and hour of writing."""
+    t = tables(spark, base)
+    return C.comment_activity_per_hour(t.submissions(), t.polls(), t.post_comments())
+
+
+def topic_top_tokens(spark: SparkSession, base: str | Tables, k: int = 10, min_count: int = 5) -> DataFrame:
+    """Per forum, the tokens most over-represented against the corpus."""
+    t = tables(spark, base)
+    return E.topic_top_tokens(t.submissions(), t.polls(), k, min_count)

@@ -76,3 +76,36 @@ SELECT post_id, count(*) AS n_comments,
        count(DISTINCT author) AS n_authors, sum(score)::BIGINT AS total_score,
        max(created_utc) AS last_comment_time
 FROM lc GROUP BY post_id"""
+
+
+def comment_activity_per_hour(raw: DataFrame, polls: DataFrame, comments: DataFrame) -> DataFrame:
+    """Comments per forum and UTC hour of writing, from the latest crawl of each comment.
+
+    A comment counts toward the current forum of its post; comments of posts
+    never fetched are left out. The join is on the post id: Spark broadcasts
+    the post side while it is small and otherwise sort-merges, with adaptive
+    skew handling splitting a post that holds a large share of the comments.
+    """
+    from threadlens.functions.timefmt import epoch_to_timestamp
+    from threadlens.operators.posts import latest_posts
+
+    posts = latest_posts(raw, polls, ["id", "topic"]).withColumnRenamed("id", "post_id")
+    latest = latest_comments(comments, ["post_id", "body", "created_utc"])
+    removed = F.col("body").isNull() | F.col("body").isin(*REMOVED_BODIES)
+    joined = latest.join(posts, "post_id", "inner")
+    return (joined.groupBy("topic", F.date_trunc("hour", epoch_to_timestamp("created_utc")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_comments"),
+                 F.countDistinct("post_id").alias("n_posts"),
+                 F.count_if(removed).alias("n_removed")))
+
+
+COMMENT_ACTIVITY_PER_HOUR_SQL = f"""WITH {_LATEST_COMMENTS_CTE},
+fetched AS (SELECT DISTINCT ON (id, poll_id) * FROM submissions),
+cur AS (
+    SELECT f.id AS post_id, p.topic FROM fetched f LEFT JOIN polls p USING (poll_id)
+    QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY f.ingested_at DESC, f.poll_id DESC) = 1
+)
+SELECT cur.topic, date_trunc('hour', to_timestamp(floor(lc.created_utc)::BIGINT) AT TIME ZONE 'UTC') AS hour,
+       count(*) AS n_comments, count(DISTINCT lc.post_id) AS n_posts,
+       count(*) FILTER (WHERE lc.body IS NULL OR lc.body IN ('[deleted]', '[removed]')) AS n_removed
+FROM lc JOIN cur USING (post_id) GROUP BY ALL"""

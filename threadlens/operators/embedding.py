@@ -137,6 +137,35 @@ def vector_coverage(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> Dat
         "coverage", F.when(F.col("n_tokens") > 0, F.col("n_known") / F.col("n_tokens")))
 
 
+def topic_top_tokens(raw: DataFrame, polls: DataFrame, k: int = 10, min_count: int = 5) -> DataFrame:
+    """Per forum, the ``k`` tokens most over-represented against the whole corpus.
+
+    Over each post's latest fetch: ``lift = (n / n_topic) / (n_corpus_token / n_corpus)``,
+    computed as one division of two exact integer products, for tokens
+    occurring at least ``min_count`` times in the forum. Ranked by lift, then
+    occurrences, then token; ``rank`` runs 1..k per forum. A per-forum
+    ``row_number`` filtered to ``<= k`` keeps only k rows per forum and
+    partition before the final shuffle.
+    """
+    from pyspark.sql import Window
+
+    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "topic", "text", "comments"]))
+    posts = posts.filter(F.col("topic").isNotNull())
+    per = token_occurrences(posts.select("topic", "tokens"), ["topic"]).groupBy("topic", "token").agg(
+        F.count(F.lit(1)).alias("n"))
+    per = per.persist()
+    corpus_token = per.groupBy("token").agg(F.sum("n").alias("n_token"))
+    topic_total = per.groupBy("topic").agg(F.sum("n").alias("n_topic"))
+    n_all = per.agg(F.sum("n")).first()[0] or 0
+    scored = (per.filter(F.col("n") >= min_count)
+              .join(corpus_token, "token").join(topic_total, "topic")
+              .withColumn("lift", (F.col("n") * F.lit(n_all)).cast("double")
+                          / (F.col("n_topic") * F.col("n_token")).cast("double")))
+    w = Window.partitionBy("topic").orderBy(F.col("lift").desc(), F.col("n").desc(), F.col("token").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("topic", F.col("rank").cast("int"), "token", F.col("n").cast("long"), "lift")
+
+
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
 
 #: Tokenizer pattern in DuckDB (RE2 dialect); the same runs as the Spark pattern.
@@ -210,3 +239,18 @@ p AS (SELECT topic, count(*) AS n_posts FROM lthread GROUP BY topic)
 SELECT p.topic, p.n_posts, coalesce(t.n_tokens, 0) AS n_tokens, coalesce(t.n_known, 0) AS n_known,
        CASE WHEN coalesce(t.n_tokens, 0) > 0 THEN t.n_known / t.n_tokens END AS coverage
 FROM p LEFT JOIN tok t ON t.topic IS NOT DISTINCT FROM p.topic"""
+
+TOPIC_TOP_TOKENS_SQL = f"""WITH {_LATEST_THREAD_CTE},
+per AS (SELECT topic, token, count(*) AS n FROM locc WHERE topic IS NOT NULL GROUP BY ALL),
+tok AS (SELECT token, sum(n) AS n_token FROM per GROUP BY token),
+tt AS (SELECT topic, sum(n) AS n_topic FROM per GROUP BY topic),
+tot AS (SELECT sum(n) AS n_all FROM per),
+sc AS (
+    SELECT topic, token, per.n,
+           (per.n * tot.n_all)::DOUBLE / (tt.n_topic * tok.n_token)::DOUBLE AS lift
+    FROM per JOIN tok USING (token) JOIN tt USING (topic), tot
+    WHERE per.n >= 5
+)
+SELECT topic, rank::INTEGER AS rank, token, n::BIGINT AS n, lift FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY lift DESC, n DESC, token) AS rank FROM sc
+) WHERE rank <= 10"""
