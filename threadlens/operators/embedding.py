@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import thread_tokens as thread_tokens_expr
 from threadlens.functions.text import tokens as tokens_expr
-from threadlens.operators.posts import NORMALIZED_POSTS_CTE, latest_posts, normalize_posts
+from threadlens.operators.posts import NORMALIZED_POSTS_CTE, flatten_raw, latest_posts, normalize_posts
 from threadlens.schema import VECTOR_DIM
 
 
@@ -91,8 +91,14 @@ def lookup_vectors(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> Data
 
 def embed_posts(raw: DataFrame, polls: DataFrame, vectors: DataFrame,
                 dim: int = VECTOR_DIM) -> DataFrame:
-    """Mean word vector of each token-bearing fetch."""
-    occ = token_occurrences(thread_tokens(raw, polls), ["id", "poll_id"])
+    """Mean word vector of each token-bearing fetch.
+
+    Landed copies of a fetch are identical and a mean is unchanged when every
+    occurrence counts c times, so no de-duplicating shuffle of the text is
+    needed: the only shuffle carries one partial sum per fetch and partition.
+    """
+    flat = flatten_raw(raw).select("id", "poll_id", thread_tokens_expr("text", "comments").alias("tokens"))
+    occ = token_occurrences(flat, ["id", "poll_id"])
     return mean_vectors(occ, ["id", "poll_id"], vectors, dim).select("id", "poll_id", "text_embedded")
 
 
