@@ -131,3 +131,14 @@ def test_time_layouts(spark):
     row = df.select(format_epoch("t", POINT_TIME_FORMAT).alias("a"),
                     format_epoch("t", PREVIEW_TIME_FORMAT).alias("b")).first()
     assert (row["a"], row["b"]) == ("2024-01-01 00:00:07", "2024-01-01, 00:00:07")
+
+
+def test_zero_filled_counts_sum_to_points(spark, sf001):
+    from threadlens import jobs
+
+    total = jobs.arrivals_per_minute(spark, sf001).agg(F.sum("n")).first()[0]
+    assert total == jobs.to_points(spark, sf001).count()
+    wide = jobs.count_per_interval(spark, sf001, width_s=300)
+    assert wide.agg(F.sum("n")).first()[0] == total
+    starts = [r["bucket_start"] for r in wide.orderBy("bucket_start").collect()]
+    assert all((b - a).total_seconds() == 300 for a, b in zip(starts, starts[1:]))
