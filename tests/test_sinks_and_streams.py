@@ -113,3 +113,14 @@ def test_stream_ingest_equals_batch_across_restart(spark, scratch_dir):
     batch = ingest.embedded_fetches(raw, poll, vec, dim=2)
     assert sorted(map(fetch_key, stored.collect())) == sorted(map(fetch_key, batch.collect()))
     assert S.read_points(spark, args["points_path"]).count() == ingest.points_with_order(raw, poll).count()
+
+
+def test_date_range_reads_prune_to_the_chosen_dates(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store")
+    rows = store_rows(spark, [{"id": "d0", "time": 100}, {"id": "d1", "time": DAY + 5}, {"id": "d2", "time": 2 * DAY}])
+    S.append_store(rows, path, "seed")
+    day1 = dt.date(1970, 1, 2)
+    assert [r["id"] for r in S.read_store(spark, path, first=day1, last=day1).collect()] == ["d1"]
+    assert sorted(r["id"] for r in S.read_store(spark, path, first=day1).collect()) == ["d1", "d2"]
+    plan = S.read_store(spark, path, first=day1, last=day1)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_date" in plan
