@@ -26,6 +26,7 @@ from threadlens.functions.text import thread_tokens as thread_tokens_expr
 from threadlens.functions.text import tokens as tokens_expr
 from threadlens.operators.posts import NORMALIZED_POSTS_CTE, flatten_raw, latest_posts, normalize_posts
 from threadlens.schema import VECTOR_DIM
+from threadlens.session import spread
 
 
 def token_occurrences(df: DataFrame, key: list[str], tokens_col: str = "tokens",
@@ -97,7 +98,8 @@ def embed_posts(raw: DataFrame, polls: DataFrame, vectors: DataFrame,
     occurrence counts c times, so no de-duplicating shuffle of the text is
     needed: the only shuffle carries one partial sum per fetch and partition.
     """
-    flat = flatten_raw(raw).select("id", "poll_id", thread_tokens_expr("text", "comments").alias("tokens"))
+    narrow = spread(flatten_raw(raw).select("id", "poll_id", "text", "comments"))
+    flat = narrow.select("id", "poll_id", thread_tokens_expr("text", "comments").alias("tokens"))
     occ = token_occurrences(flat, ["id", "poll_id"])
     return mean_vectors(occ, ["id", "poll_id"], vectors, dim).select("id", "poll_id", "text_embedded")
 
