@@ -124,3 +124,33 @@ def test_date_range_reads_prune_to_the_chosen_dates(spark, scratch_dir):
     assert sorted(r["id"] for r in S.read_store(spark, path, first=day1).collect()) == ["d1", "d2"]
     plan = S.read_store(spark, path, first=day1, last=day1)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(created_date" in plan
+
+
+def test_failed_micro_batch_is_replayed_without_duplicates(spark, scratch_dir, monkeypatch):
+    raw, poll, vec = _inputs(spark)
+    landed = os.path.join(scratch_dir, "landed")
+    land(raw.coalesce(1), landed)
+    args = dict(polls=poll, vectors=vec, dim=2, store_path=os.path.join(scratch_dir, "store"),
+                points_path=os.path.join(scratch_dir, "points"), checkpoint=os.path.join(scratch_dir, "cp"))
+    real_append = S.append_store
+    calls = {"n": 0}
+
+    def failing_once(rows, path, run_id):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("store unavailable")  # a made-up sink outage, after the points were written
+        real_append(rows, path, run_id)
+
+    monkeypatch.setattr(streams.S, "append_store", failing_once)
+    query = streams.start_ingest(spark, landed, **args)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    streams.start_ingest(spark, landed, **args).awaitTermination()
+    stored = S.read_store(spark, args["store_path"], with_poll_id=True)
+    batch = ingest.embedded_fetches(raw, poll, vec, dim=2)
+    assert sorted(map(fetch_key, stored.collect())) == sorted(map(fetch_key, batch.collect()))
+    assert S.read_points(spark, args["points_path"]).count() == ingest.points_with_order(raw, poll).count()
+    assert spark.read.parquet(args["points_path"]).count() == ingest.points_with_order(raw, poll).count()

@@ -84,9 +84,12 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame, vector
             label = _batch_label(name, batch_id)
             points = point_rows(with_poll(flatten_raw(batch), polls).filter(is_recent()))
             S.write_points(_resolved(points), points_path, label)
-            rows = embedded_fetches(batch, polls, vectors, dim)
-            if not rows.isEmpty():
-                S.append_store(rows, store_path, label)
+            rows = embedded_fetches(batch, polls, vectors, dim).persist()
+            try:
+                if not rows.isEmpty():
+                    S.append_store(rows, store_path, label)
+            finally:
+                rows.unpersist()
         finally:
             batch.unpersist()
 
