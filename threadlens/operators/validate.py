@@ -34,25 +34,31 @@ def rules() -> dict:
 
 
 def _checked(raw: DataFrame, polls: DataFrame) -> DataFrame:
-    fetched = raw.dropDuplicates(FETCH_KEY)
+    """Landed rows with the array of rules they break, only rows breaking at least one.
+
+    Rules are evaluated on the scan side (the poll log joins by key, broadcast
+    while small), so valid rows never cross a shuffle; copies of a fetch are
+    identical and break the same rules, so de-duplicating only the offending
+    rows afterwards gives one row per broken fetch.
+    """
     poll_info = polls.select("poll_id", F.col("topic").alias("poll_topic"),
                              F.lit(True).alias("_poll_known"))
-    joined = fetched.join(poll_info, "poll_id", "left")
+    joined = raw.join(poll_info, "poll_id", "left")
     reasons = F.filter(
         F.array(*[F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in rules().items()]),
         lambda r: r.isNotNull())
-    return joined.withColumn("reasons", reasons)
+    return joined.withColumn("reasons", reasons).filter(F.size("reasons") > 0)
 
 
 def validate_submissions(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """One row per ``(id, poll_id, reason)`` broken."""
-    return _checked(raw, polls).select("id", "poll_id", F.explode("reasons").alias("reason"))
+    broken = _checked(raw, polls).select(*FETCH_KEY, "reasons").dropDuplicates(FETCH_KEY)
+    return broken.select("id", "poll_id", F.explode("reasons").alias("reason"))
 
 
 def quarantine_rows(raw: DataFrame, polls: DataFrame) -> DataFrame:
-    """Offending landed rows, unchanged, with the array of rules they break."""
-    checked = _checked(raw, polls).filter(F.size("reasons") > 0)
-    return checked.select(*raw.columns, "reasons")
+    """Offending landed rows (one per fetch), unchanged, with the array of rules they break."""
+    return _checked(raw, polls).dropDuplicates(FETCH_KEY).select(*raw.columns, "reasons")
 
 
 def write_quarantine(raw: DataFrame, polls: DataFrame, path: str) -> None:
