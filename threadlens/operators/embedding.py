@@ -78,9 +78,15 @@ def thread_tokens(raw: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def drop_tokenless(raw: DataFrame, polls: DataFrame) -> DataFrame:
-    """Fetches holding at least one token, with their token count."""
-    counted = thread_tokens(raw, polls).select("id", "poll_id", F.size("tokens").cast("long").alias("n_tokens"))
-    return counted.filter(F.col("n_tokens") >= 1)
+    """Fetches holding at least one token, with their token count.
+
+    Tokens are counted on the scan side, so only ``(id, poll_id, n_tokens)``
+    crosses the de-duplicating shuffle, never the text.
+    """
+    narrow = spread(flatten_raw(raw).select("id", "poll_id", "text", "comments"))
+    counted = narrow.select("id", "poll_id",
+                            F.size(thread_tokens_expr("text", "comments")).cast("long").alias("n_tokens"))
+    return counted.filter(F.col("n_tokens") >= 1).dropDuplicates(["id", "poll_id"])
 
 
 def lookup_vectors(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFrame:
