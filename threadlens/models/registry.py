@@ -36,6 +36,11 @@ class ModelVersion:
     models: dict[str, PipelineModel]
     cuts: list[float]
 
+    @property
+    def n_features(self) -> int:
+        """Width of the embedding the models were trained on."""
+        return int(self.models["score"].stages[0].numFeatures)
+
 
 def _root(root: str) -> str:
     return root.rstrip("/")

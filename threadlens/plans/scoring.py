@@ -1,7 +1,8 @@
 """Applying the newest saved model version to free texts and freshly ingested posts.
 
-The version is loaded once per run; the three models are chained over the
-embedded rows as plain projections (no shuffle). Rows without an embedding
+The version is loaded once per run, and texts are embedded at the width its
+models were trained on; the three models are chained over the embedded rows
+as plain projections (no shuffle). Rows without an embedding
 (texts with no token) bypass the models and keep null predictions.
 """
 
@@ -33,7 +34,7 @@ def score_texts(spark: SparkSession, requests: DataFrame, vectors: DataFrame, mo
                 saved: registry.ModelVersion | None = None) -> DataFrame:
     """Predictions for each distinct free-text request."""
     saved = saved or registry.load_version(spark, model_root)
-    emb = embed_texts(requests, vectors)
+    emb = embed_texts(requests, vectors, saved.n_features)
     return score_embedded(saved, emb, ["request_id"])
 
 
@@ -41,5 +42,5 @@ def score_new_posts(spark: SparkSession, raw: DataFrame, polls: DataFrame, vecto
                     model_root: str) -> DataFrame:
     """Predictions for each recent, token-bearing fetch of an ingest run."""
     saved = registry.load_version(spark, model_root)
-    rows = embedded_fetches(raw, polls, vectors).select("id", "poll_id", "text_embedded")
+    rows = embedded_fetches(raw, polls, vectors, saved.n_features).select("id", "poll_id", "text_embedded")
     return score_embedded(saved, rows, ["id", "poll_id"])
