@@ -135,20 +135,21 @@ def token_counts(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFr
 
 
 def vector_coverage(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per forum, the share of token occurrences (latest fetch per post) with a vector."""
-    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "topic", "text", "comments"])).select(
-        "id", "topic", "tokens")
-    per_topic = posts.groupBy("topic").agg(F.count(F.lit(1)).alias("n_posts"))
+    """Per forum, the share of token occurrences (latest fetch per post) with a vector.
+
+    One pass: ``explode_outer`` keeps token-less posts as a row with a null
+    token, so posts, occurrences and known occurrences are counted together.
+    """
+    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "topic", "text", "comments"]))
+    occ = posts.select("topic", "id", F.explode_outer("tokens").alias("token"))
     known = vectors.select("token", F.lit(1).alias("known"))
-    occ = token_occurrences(posts, ["topic"]).join(known, "token", "left")
-    tok = occ.groupBy("topic").agg(F.count(F.lit(1)).alias("n_tokens"),
-                                   F.count("known").alias("n_known"))
-    out = per_topic.join(tok, per_topic["topic"].eqNullSafe(tok["topic"]), "left").select(
-        per_topic["topic"], "n_posts",
-        F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.coalesce(F.col("n_known"), F.lit(0)).cast("long").alias("n_known"))
-    return out.withColumn(
-        "coverage", F.when(F.col("n_tokens") > 0, F.col("n_known") / F.col("n_tokens")))
+    out = (occ.join(known, "token", "left")
+           .groupBy("topic")
+           .agg(F.countDistinct("id").alias("n_posts"),
+                F.count("token").alias("n_tokens"),
+                F.count("known").alias("n_known")))
+    return out.select("topic", "n_posts", "n_tokens", "n_known",
+                      F.when(F.col("n_tokens") > 0, F.col("n_known") / F.col("n_tokens")).alias("coverage"))
 
 
 def topic_top_tokens(raw: DataFrame, polls: DataFrame, k: int = 10, min_count: int = 5) -> DataFrame:

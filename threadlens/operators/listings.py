@@ -85,8 +85,13 @@ def listing_of(raw: DataFrame, polls: DataFrame, kind: str, topic: str = "AskAny
 
 
 def listing_per_topic(raw: DataFrame, polls: DataFrame, k: int = 10) -> DataFrame:
-    """All four listings for every forum, top ``k`` per forum."""
-    current = latest_posts(raw, polls, LISTING_COLUMNS)
+    """All four listings for every forum, top ``k`` per forum.
+
+    The current posts are computed once and checkpointed to the shared
+    checkpoint folder; the four rankings then read that narrow table instead
+    of each re-aggregating every landed row.
+    """
+    current = latest_posts(raw, polls, LISTING_COLUMNS).checkpoint(eager=True)
     parts = []
     for kind in LISTINGS:
         keyed, order = _with_keys(current, kind)
