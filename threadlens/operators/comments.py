@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.posts import latest_by
+from threadlens.functions.timefmt import epoch_to_timestamp
+from threadlens.operators.posts import latest_by, latest_posts
 
 #: Comment bodies that mark a removed comment.
 REMOVED_BODIES = ["[deleted]", "[removed]"]
@@ -86,9 +87,6 @@ def comment_activity_per_hour(raw: DataFrame, polls: DataFrame, comments: DataFr
     the post side while it is small and otherwise sort-merges, with adaptive
     skew handling splitting a post that holds a large share of the comments.
     """
-    from threadlens.functions.timefmt import epoch_to_timestamp
-    from threadlens.operators.posts import latest_posts
-
     posts = latest_posts(raw, polls, ["id", "topic"]).withColumnRenamed("id", "post_id")
     latest = latest_comments(comments, ["post_id", "body", "created_utc"])
     removed = F.col("body").isNull() | F.col("body").isin(*REMOVED_BODIES)

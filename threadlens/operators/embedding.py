@@ -19,7 +19,7 @@ post's text through the explode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import thread_tokens as thread_tokens_expr
@@ -162,8 +162,6 @@ def topic_top_tokens(raw: DataFrame, polls: DataFrame, k: int = 10, min_count: i
     ``row_number`` filtered to ``<= k`` keeps only k rows per forum and
     partition before the final shuffle.
     """
-    from pyspark.sql import Window
-
     posts = with_thread_tokens(latest_posts(raw, polls, ["id", "topic", "text", "comments"]))
     posts = posts.filter(F.col("topic").isNotNull())
     per = token_occurrences(posts.select("topic", "tokens"), ["topic"]).groupBy("topic", "token").agg(

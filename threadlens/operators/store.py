@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.timefmt import PREVIEW_TIME_FORMAT, format_epoch
+from threadlens.operators.rowindex import with_row_index
 
 #: Order of the store preview: creation time, then id, then insert time.
 PREVIEW_ORDER = ["time", "id", "ingested_at"]
@@ -32,10 +33,8 @@ def preview(store: DataFrame, n: int = 10, positions: list[int] | None = None) -
     cols = ["id", "time", "author", "title", "ingested_at"]
     if positions is None:
         top = store.select(*cols).orderBy(*PREVIEW_ORDER).limit(n)
-        from pyspark.sql import Window
         ranked = top.withColumn("pos", (F.row_number().over(Window.orderBy(*PREVIEW_ORDER)) - 1).cast("int"))
     else:
-        from threadlens.operators.rowindex import with_row_index
         ranked = (with_row_index(store.select(*cols), PREVIEW_ORDER, "pos")
                   .filter(F.col("pos").isin(*positions))
                   .withColumn("pos", F.col("pos").cast("int")))

@@ -19,11 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from threadlens.models import registry
 from threadlens.operators.points import point_rows
 from threadlens.operators.posts import FETCH_KEY, flatten_raw, is_recent, with_poll
 from threadlens.plans.ingest import embedded_fetches
-from threadlens.schema import POST_COLUMNS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
+from threadlens.plans.scoring import score_texts
+from threadlens.schema import POST_COLUMNS, POSTS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
 from threadlens.session import use_utc
 from threadlens.sources import store as S
 from threadlens.sources.landed import CORRUPT_COLUMN, LANDED_TIMESTAMP_FORMAT, landed_schema
@@ -133,10 +136,6 @@ def start_new_posts(spark: SparkSession, landed_path: str, polls: DataFrame, out
     recent fetches of a post fall inside the watermark delay; the per-id state
     (one flag) then expires on an event-time timeout, which bounds it.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from threadlens.schema import POSTS
-
     delay_ms = _interval_ms(watermark)
     stream = landed_stream(spark, landed_path, fmt, max_files_per_trigger)
     recent = (with_poll(flatten_raw(stream), polls).filter(is_recent()).select(*POST_COLUMNS)
@@ -244,9 +243,6 @@ def start_score_texts(spark: SparkSession, requests_path: str, vectors: DataFram
                       max_files_per_trigger: int | None = None, watermark: str = DEFAULT_WATERMARK,
                       available_now: bool = True, processing_time: str | None = "1 minute") -> StreamingQuery:
     """Score free texts as they arrive; the newest saved version is loaded once for the query."""
-    from threadlens.models import registry
-    from threadlens.plans.scoring import score_texts
-
     saved = registry.load_version(spark, model_root)
     stream = (requests_stream(spark, requests_path, fmt, max_files_per_trigger)
               .withWatermark("submitted_at", watermark)
