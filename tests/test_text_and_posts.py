@@ -142,3 +142,25 @@ def test_zero_filled_counts_sum_to_points(spark, sf001):
     assert wide.agg(F.sum("n")).first()[0] == total
     starts = [r["bucket_start"] for r in wide.orderBy("bucket_start").collect()]
     assert all((b - a).total_seconds() == 300 for a, b in zip(starts, starts[1:]))
+
+
+def test_unknown_listing_type_is_an_error(spark):
+    import pytest
+
+    from threadlens.operators import listings as L
+
+    raw = raw_posts(spark, [raw_post("p1", 1, 1000, 1000)])
+    with pytest.raises(ValueError):
+        L.listing_of(raw, polls(spark, [(1, "Forum", 300)]), "rising", "Forum")
+
+
+def test_controversial_leaves_out_missing_ratios_and_breaks_ties(spark):
+    from threadlens.operators import listings as L
+
+    rows = [raw_post("a", 1, 1000, 1000, ratio=0.5, comments=["x"]),
+            raw_post("b", 1, 1000, 1000, ratio=0.5, comments=["x", "y"]),
+            raw_post("c", 1, 1000, 1000, ratio=None),
+            raw_post("d", 1, 1000, 1000, ratio=float("nan")),
+            raw_post("e", 1, 1000, 1000, ratio=0.9)]
+    out = L.listing_of(raw_posts(spark, rows), polls(spark, [(1, "Forum", 300)]), "controversial", "forum")
+    assert [r["id"] for r in out.orderBy("rank").collect()] == ["b", "a", "e"]
