@@ -45,6 +45,7 @@ CASES = {
     "poll_stats": (jobs.poll_stats, A.POLL_STATS_SQL),
     "ingest_lag": (jobs.ingest_lag, A.INGEST_LAG_SQL),
     "refetch_stats": (jobs.refetch_stats, A.REFETCH_STATS_SQL),
+    "missed_posts": (jobs.missed_posts, A.MISSED_POSTS_SQL),
     "format_time": (jobs.format_time, PO.FORMAT_TIME_SQL),
     "validate_submissions": (jobs.validate_submissions, V.VALIDATE_SUBMISSIONS_SQL),
     "latest_comments": (jobs.latest_comments, C.LATEST_COMMENTS_SQL),

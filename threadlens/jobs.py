@@ -381,3 +381,9 @@ def topic_top_tokens(spark: SparkSession, base: str | Tables, k: int = 10, min_c
     """Per forum, the tokens most over-represented against the corpus."""
     t = tables(spark, base)
     return E.topic_top_tokens(t.submissions(), t.polls(), k, min_count)
+
+
+def missed_posts(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Posts per forum and creation hour that no poll fetched while recent."""
+    t = tables(spark, base)
+    return A.missed_posts(t.submissions(), t.polls())

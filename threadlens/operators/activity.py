@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.timefmt import epoch_to_timestamp, seconds_between
-from threadlens.operators.posts import (FETCH_KEY, NORMALIZED_POSTS_CTE, fetches, is_recent,
-                                        latest_posts)
+from threadlens.operators.posts import (FETCH_KEY, NORMALIZED_POSTS_CTE, fetches, flatten_raw, is_recent,
+                                        latest_posts, with_poll)
 
 
 def created_per_hour(raw: DataFrame, polls: DataFrame) -> DataFrame:
@@ -119,6 +119,26 @@ def refetch_stats(raw: DataFrame) -> DataFrame:
         (F.col("_last.score") - F.col("_first.score")).alias("score_gain"))
 
 
+def missed_posts(raw: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per forum and UTC creation hour: posts, and posts no poll fetched while they were recent.
+
+    A post counts toward the forum of its latest fetch; it is *missed* when
+    none of its fetches passed the recency rule, so the ingest never stored or
+    counted it. One partial aggregate per post id (copies and re-fetches
+    collapse map-side), then one per forum and hour.
+    """
+    rows = (with_poll(flatten_raw(raw).select("id", "poll_id", "time", "ingested_at"), polls)
+            .withColumn("recent", is_recent()))
+    order = F.struct("ingested_at", "poll_id")
+    per_post = rows.groupBy("id").agg(
+        F.max_by(F.struct("topic", "time"), order).alias("_cur"),
+        F.max(F.col("recent").cast("int")).alias("_ever"))
+    hour = F.date_trunc("hour", epoch_to_timestamp(F.col("_cur.time")))
+    out = (per_post.groupBy(F.col("_cur.topic").alias("topic"), hour.alias("hour"))
+           .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("_ever") == 0).alias("n_missed")))
+    return out.withColumn("missed_share", F.col("n_missed") / F.col("n_posts"))
+
+
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
 
 _W = f"WITH {NORMALIZED_POSTS_CTE}"
@@ -163,3 +183,14 @@ SELECT id, count(*) AS n_fetches,
        arg_max(score, (ingested_at, poll_id)) AS last_score,
        arg_max(score, (ingested_at, poll_id)) - arg_min(score, (ingested_at, poll_id)) AS score_gain
 FROM normalized GROUP BY id"""
+
+MISSED_POSTS_SQL = f"""{_W},
+per AS (
+    SELECT id, arg_max(topic, (ingested_at, poll_id)) AS topic, arg_max(time, (ingested_at, poll_id)) AS time,
+           bool_or(recent) AS ever
+    FROM normalized_full GROUP BY id
+)
+SELECT topic, date_trunc('hour', to_timestamp(floor(time)::BIGINT) AT TIME ZONE 'UTC') AS hour,
+       count(*) AS n_posts, count(*) FILTER (WHERE NOT ever) AS n_missed,
+       count(*) FILTER (WHERE NOT ever) / count(*) AS missed_share
+FROM per GROUP BY ALL"""
