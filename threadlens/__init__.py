@@ -8,10 +8,11 @@ and up-vote ratio class.
 Every operator is a plain ``DataFrame -> DataFrame`` function built from
 Spark SQL expressions, so Catalyst plans, prunes and pushes down the work.
 Jobs that read whole tables take a :class:`~threadlens.sources.tables.Tables`
-catalog (or a base path) and return a DataFrame. Only small values whose size
-does not grow with the rows reach the Spark driver: bucket bounds, one count
-per partition, the five ratio cuts, the score labels of a model, manifest
-rows, the creation dates a backfill touches and a corpus token total.
+catalog (or a base path) and return a DataFrame. Only small values reach the
+Spark driver: bucket bounds, one count per partition, the five ratio cuts,
+manifest rows, the creation dates a backfill touches, a corpus token total,
+and the distinct training scores of the score model (its classes; capped by
+``max_classes`` when set).
 """
 
 __version__ = "0.1.0"
