@@ -19,6 +19,8 @@ from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 from threadlens.operators import store as ST
 from threadlens.operators import validate as V
+from threadlens.plans import ingest as IN
+from threadlens.plans import scoring as SC
 from threadlens.plans import training as T
 from threadlens.sources.tables import Tables, tables
 
@@ -387,3 +389,31 @@ def missed_posts(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Posts per forum and creation hour that no poll fetched while recent."""
     t = tables(spark, base)
     return A.missed_posts(t.submissions(), t.polls())
+
+
+# --- jobs that write (paths given by the caller) --------------------------------------
+
+def ingest(spark: SparkSession, base: str | Tables, landed_path: str, store_path: str, points_path: str,
+           quarantine_path: str, run_id: str, fmt: str = "json") -> DataFrame:
+    """The ingest job over landed dumps: points and embedded posts, idempotent per ``run_id``."""
+    t = tables(spark, base)
+    return IN.ingest_landed(spark, landed_path, t.polls(), t.word_vectors(), store_path, points_path,
+                            quarantine_path, run_id, fmt)
+
+
+def backfill(spark: SparkSession, base: str | Tables, store_path: str, first=None, last=None) -> DataFrame:
+    """Rebuild the store's rows for creation dates in ``[first, last]`` from the landed posts."""
+    t = tables(spark, base)
+    return IN.backfill_store(spark, t.submissions(), t.polls(), t.word_vectors(), store_path, first, last)
+
+
+def score_texts(spark: SparkSession, base: str | Tables, model_root: str) -> DataFrame:
+    """Predictions for each free-text request with the newest saved model version."""
+    t = tables(spark, base)
+    return SC.score_texts(spark, t.text_requests(), t.word_vectors(), model_root)
+
+
+def score_new_posts(spark: SparkSession, base: str | Tables, model_root: str) -> DataFrame:
+    """Predictions for each recent, token-bearing fetch with the newest saved model version."""
+    t = tables(spark, base)
+    return SC.score_new_posts(spark, t.submissions(), t.polls(), t.word_vectors(), model_root)
