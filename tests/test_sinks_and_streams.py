@@ -154,3 +154,16 @@ def test_failed_micro_batch_is_replayed_without_duplicates(spark, scratch_dir, m
     assert sorted(map(fetch_key, stored.collect())) == sorted(map(fetch_key, batch.collect()))
     assert S.read_points(spark, args["points_path"]).count() == ingest.points_with_order(raw, poll).count()
     assert spark.read.parquet(args["points_path"]).count() == ingest.points_with_order(raw, poll).count()
+
+
+def test_ingest_job_reruns_without_new_rows(spark, sf0001, scratch_dir):
+    from threadlens import jobs
+    from threadlens.sources.tables import Tables
+
+    landed = os.path.join(scratch_dir, "landed")
+    land(Tables(spark, sf0001).submissions(), landed)
+    paths = [os.path.join(scratch_dir, n) for n in ("store", "points", "quarantine")]
+    first = jobs.ingest(spark, sf0001, landed, *paths, run_id="daily-1").count()
+    jobs.ingest(spark, sf0001, landed, *paths, run_id="daily-1")
+    assert S.read_store(spark, paths[0]).count() == first > 0
+    assert S.read_points(spark, paths[1]).count() == spark.read.parquet(paths[1]).count()
