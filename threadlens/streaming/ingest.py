@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from threadlens.models import registry
 from threadlens.operators.points import point_rows
 from threadlens.operators.posts import FETCH_KEY, flatten_raw, is_recent, with_poll
-from threadlens.plans.ingest import embedded_fetches
+from threadlens.plans.ingest import embedded_fetches, points_with_order
 from threadlens.plans.scoring import score_texts
 from threadlens.schema import POST_COLUMNS, POSTS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
 from threadlens.session import use_utc
@@ -85,8 +85,7 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame, vector
         batch = batch.persist()
         try:
             label = _batch_label(name, batch_id)
-            points = point_rows(with_poll(flatten_raw(batch), polls).filter(is_recent()))
-            S.write_points(_resolved(points), points_path, label)
+            S.write_points(points_with_order(batch, polls), points_path, label)
             rows = embedded_fetches(batch, polls, vectors, dim).persist()
             try:
                 if not rows.isEmpty():
@@ -99,13 +98,6 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame, vector
     return _start(fetched, handle, checkpoint, name, available_now, processing_time)
 
 
-def _resolved(points: DataFrame) -> DataFrame:
-    picked = points.groupBy("tag", "ts").agg(
-        F.max_by(F.struct(*[c for c in points.columns if c not in ("tag", "ts")]),
-                 F.struct("ingested_at", "poll_id")).alias("_p"))
-    return picked.select("tag", "ts", "_p.*")
-
-
 def _first_fetch_state(delay_ms: int):
     """Per post id: emit its earliest fetch once; forget the id when the watermark passes."""
     import pandas as pd
