@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from builders import polls, raw_post, raw_posts, store_rows, ts, vectors
+from builders import polls, raw_post, raw_posts, store_rows, vectors
 from threadlens.plans import ingest
 from threadlens.sources import store as S
 from threadlens.sources.landed import land, read_landed
