@@ -278,19 +278,19 @@ def labeled_frame(spark: SparkSession, base: str | Tables, target: str = "score"
 
 def row_index(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Contiguous position of each training row in (time, id, ingested_at) order."""
-    split = T.ordered_split(tables(spark, base).post_store())
+    split = T.ordered_split(tables(spark, base).post_store(), cuts=[])
     return split.frame.select("idx", "id", "ingested_at")
 
 
 def ordered_split(spark: SparkSession, base: str | Tables, ratio: float = T.TRAIN_RATIO) -> DataFrame:
     """Ordered, non-random train/test split of the training rows."""
-    split = T.ordered_split(tables(spark, base).post_store(), ratio)
+    split = T.ordered_split(tables(spark, base).post_store(), ratio, cuts=[])
     return split.frame.select("idx", "id", "ingested_at", "part")
 
 
 def split_counts(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Total, train and test row counts of the ordered split."""
-    return T.split_counts(T.ordered_split(tables(spark, base).post_store()))
+    return T.split_counts(T.ordered_split(tables(spark, base).post_store(), cuts=[]))
 
 
 def quantile_classes(spark: SparkSession, base: str | Tables) -> DataFrame:

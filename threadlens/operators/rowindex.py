@@ -23,10 +23,16 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _ranged(df: DataFrame, keys: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition on the full key.
+
+    Without an explicit count, adaptive execution may merge adjacent ranges
+    of a small input (the merged partitions stay in key order), while a large
+    input keeps ``spark.sql.shuffle.partitions`` ranges.
+    """
     if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return df.repartitionByRange(num_partitions, *keys)
+    return df.repartitionByRange(*keys)
 
 
 def _offsets(df: DataFrame, part_totals: DataFrame) -> tuple[DataFrame, int]:
@@ -55,7 +61,7 @@ def indexed(df: DataFrame, order: list[str | Column], idx_col: str = "idx",
     """:func:`with_row_index` plus the row count, known from the partition totals."""
     require_checkpoint_dir(df.sparkSession)
     keys = _order_cols(order)
-    ordered = df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys)
+    ordered = _ranged(df, keys, num_partitions).sortWithinPartitions(*keys)
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -75,7 +81,7 @@ def with_prefix_sum(df: DataFrame, order: list[str | Column], weight: str,
     """
     require_checkpoint_dir(df.sparkSession)
     keys = _order_cols(order)
-    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *keys)
+    ranged = (_ranged(df, keys, num_partitions)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_total"), F.lit(0).alias("_first"))

@@ -98,7 +98,11 @@ class OrderedSplit:
 
 
 def ordered_split(store: DataFrame, ratio: float = TRAIN_RATIO, cuts: list[float] | None = None) -> OrderedSplit:
-    """Number the feature rows in training order and split them at ``floor(n * ratio)``."""
+    """Number the feature rows in training order and split them at ``floor(n * ratio)``.
+
+    ``cuts`` are the ratio cuts for ``upvote_class``: computed exactly when
+    None; pass saved cuts to reuse them, or ``[]`` when the class is not needed.
+    """
     cuts = ratio_cuts(store) if cuts is None else cuts
     frame, n = indexed(_features(store, cuts), TRAIN_ORDER, "idx")
     frame = frame.withColumn("part", split_label("idx", n, ratio))
