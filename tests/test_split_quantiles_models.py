@@ -154,3 +154,22 @@ def test_registry_versions_and_modes(spark, scratch_dir):
     assert len(v2) == 1 and v1 not in v2 and registry.newest_version(spark, root) in v2
     saved = registry.load_version(spark, root)
     assert len(saved.cuts) == 5
+
+
+def test_metrics_equal_their_reference_sql(spark):
+    import duckdb
+    import pandas as pd
+
+    rng = np.random.default_rng(9)
+    labels = rng.integers(0, 4, size=300).astype(float)
+    preds = np.where(rng.random(300) < 0.7, labels, rng.integers(0, 5, size=300)).astype(float)
+    frame = pd.DataFrame({"label": labels, "prediction": preds})
+    pred = spark.createDataFrame(frame)
+    con = duckdb.connect()
+    con.register("pred", frame)
+    for spark_df, sql in [(M.rmse(pred), M.RMSE_SQL), (M.accuracy(pred), M.ACCURACY_SQL),
+                          (M.weighted_f1(pred), M.WEIGHTED_F1_SQL)]:
+        got = spark_df.first()
+        want = con.execute(sql).fetchone()
+        assert got[0] == want[0]
+        assert got[1] == pytest.approx(want[1], rel=1e-12)

@@ -54,18 +54,6 @@ def weighted_f1(pred: DataFrame, group: list[str] | None = None, label: str = "l
 MODEL_METRICS = {"score": "rmse", "nsfw": "f1", "upvote_class": "accuracy"}
 
 
-def metric_of(model: str, pred: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """The model's metric as ``(group..., n, value)``."""
-    name = MODEL_METRICS[model]
-    if name == "rmse":
-        out = rmse(pred, group)
-    elif name == "f1":
-        out = weighted_f1(pred, group)
-    else:
-        out = accuracy(pred, group)
-    return out.withColumnRenamed(name, "value")
-
-
 # --- Reference SQL (DuckDB) over a table ``pred(label, prediction)`` -------------------
 
 RMSE_SQL = "SELECT count(*) AS n, sqrt(avg(power(prediction - label, 2))) AS rmse FROM pred"

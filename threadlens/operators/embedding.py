@@ -56,13 +56,6 @@ def with_thread_tokens(posts: DataFrame) -> DataFrame:
     return posts.withColumn("tokens", thread_tokens_expr("text", "comments"))
 
 
-def embed(posts: DataFrame, vectors: DataFrame, key: list[str],
-          dim: int = VECTOR_DIM) -> DataFrame:
-    """Posts (with a ``tokens`` column) joined to their mean embedding; token-less posts dropped."""
-    means = mean_vectors(token_occurrences(posts, key), key, vectors, dim)
-    return posts.join(means.drop("n_tokens"), key, "inner")
-
-
 # --- whole-table operators -----------------------------------------------------------
 
 def tokenize(requests: DataFrame) -> DataFrame:

@@ -37,8 +37,6 @@ TRAIN_RATIO = 0.8
 #: Training targets a label can be picked from.
 TARGETS = ("score", "is_nsfw", "upvote_class")
 
-REPORT_SCHEMA = "model string, metric string, value double, n_total bigint, n_train bigint, n_test bigint"
-
 
 def feature_rows(store: DataFrame) -> DataFrame:
     """Stored rows with a known flag and a ratio that is neither null nor NaN."""
