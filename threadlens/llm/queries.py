@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, language_id, sharding
+from threadlens.llm import byte_bpe, language_id, repeated_bytes, repeated_words, sharding
 from threadlens.llm.tables import table
 
 
@@ -32,3 +32,16 @@ def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = No
     coded = byte_bpe.encode_documents(table(spark, folder, "documents"), ranks)
     return coded.select(F.col("id").alias("doc_id"), F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-word passages that an earlier one holds."""
+    kept = repeated_words.remove_repeated_words(table(spark, folder, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    kept = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed",
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
