@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, language_id, repeated_bytes, repeated_words, sharding
+from threadlens.llm import byte_bpe, language_id, near_duplicates, nearest, repeated_bytes, repeated_words, sharding
 from threadlens.llm.tables import table
 
 
@@ -45,3 +45,15 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed",
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one kept of each."""
+    groups = near_duplicates.near_duplicates(table(spark, folder, "documents"))
+    return groups.withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding among all others."""
+    found = nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("found_id", "vec_id")

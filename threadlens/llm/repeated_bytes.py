@@ -35,7 +35,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
     is judged as that one document; rows without an id are kept whole.
     """
     rows = keyed(docs, id_col, text_col)
-    ranges = covered(rows, Windows(length, max(1, length * 3 // 10), byte_values), True, "byte-windows")
+    ranges = covered(rows, Windows(length, max(1, length * 2 // 3), byte_values), True, "byte-windows")
 
     def cut(batches):
         spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

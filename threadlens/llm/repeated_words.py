@@ -28,7 +28,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 50, id_col: str = "doc_
     without an id are kept whole and compared with nothing.
     """
     rows = keyed(docs, id_col, text_col)
-    ranges = covered(rows, Windows(window, max(1, window * 2 // 5), word_values), False, "word-windows")
+    ranges = covered(rows, Windows(window, max(1, window * 3 // 5), word_values), False, "word-windows")
 
     def cut(batches):
         for batch in batches:

@@ -4,7 +4,7 @@ Every window of ``length`` tokens picks an anchor: of the short runs inside
 it, the one with the smallest hash. Equal windows pick equal anchors at the
 same place, so only windows under equal anchors can be equal. Neighbouring
 windows mostly share an anchor; together they are a *stretch*, stored as one
-row of a few hashes. There are some thirty to fifty tokens to a stretch.
+row of a few hashes.
 
 1. Repeated anchors: partitions count their anchors in small fixed sketches,
    which are merged. Counts are never too low, so stretches under an anchor
