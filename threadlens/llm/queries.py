@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import byte_bpe, language_id, near_duplicates, nearest, repeated_bytes, repeated_words, sharding
+from threadlens.llm import contamination as benchmark_passages
 from threadlens.llm.tables import table
 
 
@@ -57,3 +58,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding among all others."""
     found = nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.withColumnRenamed("found_id", "vec_id")
+
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages of ten words in every document."""
+    found = benchmark_passages.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "n_near")
