@@ -5,8 +5,8 @@ rarest in the training text, a few for each window, are looked up in an index
 of postings: word, document, position and the words around it. Shifting each
 list by the word's place in the window turns postings into possible starts.
 Starts that all lists share are matches once the surrounding words agree;
-lists that only meet nearby give proximity matches. Frequent words never get
-a posting list, and everything runs as DataFrame operations.
+words that only meet nearby give proximity matches. Everything runs as
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -31,38 +31,44 @@ def words(text: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame, length: int, item_col: str, text_col: str) -> DataFrame:
-    """Each window's words with the items that hold it; a shorter item is one window."""
+    """Each window's words and key with the items that hold it; a shorter item is one window."""
     rows = items.select(F.col(item_col).cast("string").alias("item"), words(F.col(text_col)).alias("w")).where(F.size("w") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - length + 1, F.lit(1)))
     rows = rows.select("item", "w", F.explode(starts).alias("at"))
-    return rows.select("item", F.slice("w", F.col("at"), length).alias("phrase")).distinct()
+    rows = rows.select("item", F.slice("w", F.col("at"), length).alias("phrase")).distinct()
+    return rows.withColumn("window", F.xxhash64("phrase"))
 
 
 def rarest_terms(phrases: DataFrame, counts: DataFrame, lists: int) -> DataFrame:
-    """For each phrase, its ``lists`` rarest distinct words and the place of one occurrence of each."""
-    terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    terms = terms.groupBy("phrase", "term").agg(F.min("offset").alias("offset"))
+    """The ``lists`` rarest distinct words of each phrase, each with its place and rank.
+
+    ``others`` holds the phrase's other chosen words.
+    """
+    terms = phrases.select("window", "phrase", F.posexplode("phrase").alias("offset", "term"))
+    terms = terms.groupBy("window", "phrase", "term").agg(F.min("offset").alias("offset"))
     terms = terms.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    rank = F.row_number().over(Window.partitionBy("phrase").orderBy("n", F.length("term").desc(), "term"))
+    rank = F.row_number().over(Window.partitionBy("window").orderBy("n", F.length("term").desc(), "term"))
     terms = terms.withColumn("rank", rank).where(F.col("rank") <= lists)
-    return terms.withColumn("lists", F.count(F.lit(1)).over(Window.partitionBy("phrase"))).drop("rank", "n")
+    every = F.collect_set("term").over(Window.partitionBy("window"))
+    return terms.select("window", "phrase", "term", "offset", "rank", F.size(every).alias("lists"),
+                        F.array_remove(every, F.col("term")).alias("others"))
 
 
-def contamination(docs: DataFrame, items: DataFrame, length: int = 10, lists: int = 3, slop: int = 5,
+def contamination(docs: DataFrame, items: DataFrame, length: int = 10, lists: int = 2,
                   id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
     """Words of each document that lie inside a passage of ``length`` benchmark words.
 
     Returns id, text_key, n_words, n_hit (words inside any match), items (ids
-    of the items matched, sorted as text), n_near (benchmark windows whose
-    rarest words occur within ``slop`` words of their places without a match)
-    and contaminated, a row for each distinct id and text. Null and empty
+    of the items matched, sorted as text), n_near (benchmark windows without a
+    match whose rarest words occur fewer than ``length`` words apart) and
+    contaminated, a row for each distinct id and text. Null and empty
     texts have no words and no match, as has every document if there are no
     items. An item without an id marks words but is not listed.
     """
     rows = keyed(docs, id_col, text_col)
     windows = staged(benchmark_windows(items, length, item_col, item_text_col), "windows")
-    phrases = windows.select("phrase").distinct()
+    phrases = windows.select("window", "phrase").distinct()
     vocabulary = phrases.select(F.explode("phrase").alias("term")).distinct()
     counts = rows.select(F.explode(words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("n"))
@@ -75,13 +81,17 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, lists: in
     around = F.when(F.col("term") != _END, F.slice("w", F.greatest(F.col("pos") - length + 2, F.lit(1)), 2 * length - 1))
     index = staged(index.select("term", "id", "text_key", "pos", around.alias("around")), "postings")
 
-    starts = index.join(terms, "term").withColumn("start", F.col("pos") - F.col("offset")).where("start >= 0")
+    starts = index.join(terms, "term").withColumn("start", F.col("pos") - F.col("offset"))
     first = F.greatest(F.col("pos") - length + 1, F.lit(0))
-    agrees = F.slice("around", F.col("start") - first + 1, F.size("phrase")) == F.col("phrase")
-    starts = starts.withColumn("agrees", agrees)
-    place = ["id", "text_key", "phrase"]
-    exact = starts.where("agrees").groupBy(*place, "start", "lists").agg(F.count_distinct("term").alias("met"))
-    exact = staged(exact.where("met = lists").select(*place, "start", F.size("phrase").alias("length")), "matches")
+    agrees = (F.col("start") >= 0) & (F.slice("around", F.greatest(F.col("start") - first + 1, F.lit(1)), F.size("phrase"))
+                                      == F.col("phrase"))
+    meets = (F.col("rank") == 1) & (F.col("lists") > 1) & (F.size(F.array_except("others", "around")) == 0)
+    place = ["id", "text_key", "window"]
+    starts = starts.select(*place, "start", "lists", "term", F.size("phrase").alias("length"), agrees.alias("agrees"),
+                           meets.alias("meets")).where("agrees or meets")
+    starts = staged(starts, "starts")
+    exact = starts.where("agrees").groupBy(*place, "start", "length", "lists").agg(F.count_distinct("term").alias("met"))
+    exact = staged(exact.where("met = lists"), "matches")
 
     span = Window.partitionBy("id", "text_key").orderBy("start", "length")
     reached = F.coalesce(F.max(F.col("start") + F.col("length")).over(
@@ -89,14 +99,10 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, lists: in
     spans = exact.select("id", "text_key", "start", "length").distinct()
     new = F.greatest(F.col("start") + F.col("length") - F.greatest("start", reached), F.lit(0))
     hit = spans.withColumn("new", new).groupBy("id", "text_key").agg(F.sum("new").alias("n_hit"))
-    listed = exact.select(*place).distinct().join(windows, "phrase").groupBy("id", "text_key").agg(
+    listed = exact.select(*place).distinct().join(windows, "window").groupBy("id", "text_key").agg(
         F.array_sort(F.collect_set("item")).alias("items"))
 
-    # Two grids, half a cell apart, so that starts within ``slop`` of each other share a cell of one.
-    cell = F.explode(F.array(F.floor(F.col("start") / (2 * slop + 1)), -1 - F.floor((F.col("start") + slop) / (2 * slop + 1))))
-    near = starts.where("lists > 1").select(*place, "lists", "term", cell.alias("cell"))
-    near = near.groupBy(*place, "lists", "cell").agg(F.count_distinct("term").alias("met")).where("met = lists")
-    near = near.select(*place).distinct().join(exact.select(*place).distinct(), place, "left_anti")
+    near = starts.where("meets").select(*place).distinct().join(exact.select(*place).distinct(), place, "left_anti")
     near = near.groupBy("id", "text_key").agg(F.count(F.lit(1)).alias("n_near"))
 
     out = index.where(F.col("term") == _END).select("id", "text_key", F.col("pos").cast("long").alias("n_words")).distinct()
