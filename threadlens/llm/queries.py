@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm import byte_bpe, language_id, near_duplicates, nearest, repeated_bytes, repeated_words, sharding
 from threadlens.llm import contamination as benchmark_passages
+from threadlens.llm import personal_data as personal
 from threadlens.llm.tables import table
 
 
@@ -65,3 +66,13 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = benchmark_passages.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "n_near")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    found = personal.find_personal_data(table(spark, folder, "documents"))
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {i})) as long)").alias(f"n_{kind}")
+              for i, kind in enumerate(personal.KINDS)]
+    return found.select(F.col("id").alias("doc_id"), *counts,
+                        F.sha2(personal.described("base"), 256).alias("base_sha256"),
+                        personal.described("spans").alias("spans"))
