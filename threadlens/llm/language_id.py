@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from threadlens.llm.hashing import texts
@@ -135,14 +136,15 @@ def _sample_features(batches):
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-             min_lead: float = 0.05) -> DataFrame:
+             min_lead: float = 0.05, with_row: bool = False) -> DataFrame:
     """Predict the language of every whole text.
 
     Returns id, text_key, lang_pred, score (the share of probability of the
     nearest codeword) and ambiguous (its lead over the next is below
     ``min_lead``). A null text, one without a letter, or a model that has
     learned no language gives ``und`` with score 0. Each row is judged alone,
-    so repeated rows repeat their result.
+    so repeated rows repeat their result. ``with_row`` adds the whole input row
+    as the struct ``row``, which spares a join back to the documents.
     """
     known = bool(model.languages)
 
@@ -156,11 +158,14 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                     at, p, ahead = model.predict(x)
                     best = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(at, lettered)]
                     score, lead = np.where(lettered, p, 0.0), np.where(lettered, ahead, 1.0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("text_key"), pa.array(best, pa.string()), pa.array(score),
-                     pa.array(lead < min_lead)], ["id", "text_key", "lang_pred", "score", "ambiguous"])
+                found = [pa.array(best, pa.string()), pa.array(score), pa.array(lead < min_lead)]
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in carried] + found,
+                                                 carried + ["lang_pred", "score", "ambiguous"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
+                       *([F.struct("*").alias("row")] if with_row else []),
                        F.col(text_col).alias("text"), F.col(text_col).rlike(r"\p{L}").alias("lettered"))
-    return rows.mapInArrow(run, f"id {kind}, text_key long, lang_pred string, score double, ambiguous boolean")
+    carried = rows.columns[:-2]
+    schema = StructType([rows.schema[c] for c in carried]).add("lang_pred", "string").add("score", "double").add(
+        "ambiguous", "boolean")
+    return rows.mapInArrow(run, schema)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, language_id, near_duplicates, nearest, repeated_bytes, repeated_words, sharding
+from threadlens.llm import byte_bpe, language_id, language_model, near_duplicates, nearest, repeated_bytes
 from threadlens.llm import contamination as benchmark_passages
 from threadlens.llm import personal_data as personal
+from threadlens.llm import repeated_words, sharding
 from threadlens.llm.tables import table
 
 
@@ -76,3 +77,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), *counts,
                         F.sha2(personal.described("base"), 256).alias("base_sha256"),
                         personal.described("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a word-pair model of the whole corpus finds each document."""
+    return language_model.score_documents(table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "log_score")
