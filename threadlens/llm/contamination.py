@@ -50,7 +50,7 @@ def rarest_terms(phrases: DataFrame, counts: DataFrame, lists: int) -> DataFrame
     rank = F.row_number().over(Window.partitionBy("window").orderBy("n", F.length("term").desc(), "term"))
     terms = terms.withColumn("rank", rank).where(F.col("rank") <= lists)
     every = F.collect_set("term").over(Window.partitionBy("window"))
-    return terms.select("window", "phrase", "term", "offset", "rank", F.size(every).alias("lists"),
+    return terms.select("window", "term", F.size("phrase").alias("length"), "offset", "rank", F.size(every).alias("lists"),
                         F.array_remove(every, F.col("term")).alias("others"))
 
 
@@ -69,13 +69,14 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, lists: in
     rows = keyed(docs, id_col, text_col)
     windows = staged(benchmark_windows(items, length, item_col, item_text_col), "windows")
     phrases = windows.select("window", "phrase").distinct()
-    vocabulary = phrases.select(F.explode("phrase").alias("term")).distinct()
+    # Tables of benchmark words are written first, so Spark knows their size and can keep them map-side.
+    vocabulary = staged(phrases.select(F.explode("phrase").alias("term")).distinct(), "vocabulary")
     counts = rows.select(F.explode(words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("n"))
     terms = staged(rarest_terms(phrases, counts, lists), "terms")
 
     end = docs.sparkSession.range(1).select(F.lit(_END).alias("term"))
-    wanted = terms.select("term").distinct().unionByName(end)
+    wanted = staged(terms.select("term").distinct().unionByName(end), "vocabulary")
     split = rows.select("id", "text_key", F.concat(words(F.col("text")), F.array(F.lit(_END))).alias("w"))
     index = split.select("id", "text_key", "w", F.posexplode("w").alias("pos", "term")).join(wanted, "term")
     around = F.when(F.col("term") != _END, F.slice("w", F.greatest(F.col("pos") - length + 2, F.lit(1)), 2 * length - 1))
@@ -83,14 +84,14 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, lists: in
 
     starts = index.join(terms, "term").withColumn("start", F.col("pos") - F.col("offset"))
     first = F.greatest(F.col("pos") - length + 1, F.lit(0))
-    agrees = (F.col("start") >= 0) & (F.slice("around", F.greatest(F.col("start") - first + 1, F.lit(1)), F.size("phrase"))
-                                      == F.col("phrase"))
+    seen = F.slice("around", F.greatest(F.col("start") - first + 1, F.lit(1)), F.col("length"))
+    agrees = (F.col("start") >= 0) & (F.xxhash64(seen) == F.col("window"))
     meets = (F.col("rank") == 1) & (F.col("lists") > 1) & (F.size(F.array_except("others", "around")) == 0)
     place = ["id", "text_key", "window"]
-    starts = starts.select(*place, "start", "lists", "term", F.size("phrase").alias("length"), agrees.alias("agrees"),
-                           meets.alias("meets")).where("agrees or meets")
+    starts = starts.select(*place, "start", "lists", "term", "length", agrees.alias("agrees"),
+                           meets.alias("meets"), F.when(agrees, seen).alias("phrase")).where("agrees or meets")
     starts = staged(starts, "starts")
-    exact = starts.where("agrees").groupBy(*place, "start", "length", "lists").agg(F.count_distinct("term").alias("met"))
+    exact = starts.where("agrees").join(phrases, ["window", "phrase"], "left_semi").groupBy(*place, "start", "length", "lists").agg(F.count_distinct("term").alias("met"))
     exact = staged(exact.where("met = lists"), "matches")
 
     span = Window.partitionBy("id", "text_key").orderBy("start", "length")
