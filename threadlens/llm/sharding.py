@@ -32,7 +32,7 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(int(shard))), 11)
         u = (bits.cast("double") + 0.5) / float(1 << 53)
         scores.append(F.struct((F.lit(float(weight)) / -F.log(u)).alias("score"), F.lit(-int(shard)).alias("shard")))
-    best = F.greatest(*[s["score"] for s in scores])
+    best = F.array_max(F.array(*[s["score"] for s in scores]))
     winner = F.coalesce(*[F.when(s["score"] == best, -s["shard"]) for s in scores])
     return winner.cast("int")
 
