@@ -167,3 +167,28 @@ def test_ingest_job_reruns_without_new_rows(spark, sf0001, scratch_dir):
     jobs.ingest(spark, sf0001, landed, *paths, run_id="daily-1")
     assert S.read_store(spark, paths[0]).count() == first > 0
     assert S.read_points(spark, paths[1]).count() == spark.read.parquet(paths[1]).count()
+
+
+def test_streams_keep_late_files_late_polls_and_bad_lines(spark, scratch_dir):
+    raw, poll, vec = _inputs(spark)
+    landed, polls_path = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "polls")
+    last = raw.agg({"poll_id": "max"}).first()[0]
+    poll.filter(f"poll_id <> {last}").write.parquet(polls_path)
+    args = dict(polls=lambda: spark.read.parquet(polls_path), vectors=vec, dim=2,
+                store_path=os.path.join(scratch_dir, "store"), points_path=os.path.join(scratch_dir, "points"))
+    newest = raw.agg({"ingested_at": "max"}).first()[0]
+    land(raw.filter(raw.ingested_at == newest).coalesce(1), landed)
+    streams.start_ingest(spark, landed, checkpoint=os.path.join(scratch_dir, "a"), **args).awaitTermination()
+    poll.filter(f"poll_id = {last}").write.mode("append").parquet(polls_path)
+    land(raw.coalesce(1), landed)  # everything older arrives late, and the newest rows once more
+    with open(os.path.join(landed, "part-bad.json"), "w") as bad:
+        bad.write("{broken\n")  # a deliberately corrupted line
+    streams.start_ingest(spark, landed, checkpoint=os.path.join(scratch_dir, "a"), **args).awaitTermination()
+    # A second feed with its own checkpoint writes to the same store and erases nothing.
+    streams.start_ingest(spark, landed, checkpoint=os.path.join(scratch_dir, "b"), **args).awaitTermination()
+    want = ingest.embedded_fetches(raw, poll, vec, dim=2)
+    assert sorted(map(fetch_key, S.read_store(spark, args["store_path"], with_poll_id=True).collect())) == sorted(
+        map(fetch_key, want.collect()))
+    assert S.read_points(spark, args["points_path"]).count() == ingest.points_with_order(raw, poll).count()
+    lines = spark.read.parquet(args["store_path"] + "_quarantine")
+    assert [r["line"] for r in lines.select("line").distinct().collect()] == ["{broken"]

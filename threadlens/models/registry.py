@@ -72,15 +72,18 @@ def save_version(spark: SparkSession, root: str, models: dict[str, PipelineModel
 
 
 def newest_version(spark: SparkSession, root: str) -> str | None:
-    """Name of the newest complete version, or None when none is committed."""
+    """Name of the newest complete version, or None when none is committed.
+
+    Names begin with the UTC time of saving, so their order doesn't depend on
+    the time zone of the machine that saved or reads them.
+    """
     try:
         manifest = spark.read.parquet(f"{_root(root)}/manifest")
     except AnalysisException:
         return None
-    complete = (manifest.groupBy("version").agg(F.countDistinct("model").alias("m"),
-                                                 F.max("committed_at").alias("t"))
+    complete = (manifest.groupBy("version").agg(F.countDistinct("model").alias("m"))
                 .filter(F.col("m") == len(MODEL_NAMES)))
-    row = complete.orderBy(F.col("t").desc(), F.col("version").desc()).select("version").first()
+    row = complete.orderBy(F.col("version").desc()).select("version").first()
     return row["version"] if row else None
 
 

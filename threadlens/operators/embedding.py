@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import thread_tokens as thread_tokens_expr
 from threadlens.functions.text import tokens as tokens_expr
-from threadlens.operators.posts import NORMALIZED_POSTS_CTE, flatten_raw, latest_posts, normalize_posts
+from threadlens.operators.posts import NORMALIZED_POSTS_CTE, flatten_raw, latest_posts
 from threadlens.schema import VECTOR_DIM
-from threadlens.session import spread
 
 
 def token_occurrences(df: DataFrame, key: list[str], tokens_col: str = "tokens",
@@ -66,7 +65,7 @@ def tokenize(requests: DataFrame) -> DataFrame:
 
 def thread_tokens(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """Token list of every fetch: body, then each comment in order."""
-    return (normalize_posts(raw, polls)
+    return (flatten_raw(raw).select("id", "poll_id", "text", "comments").dropDuplicates(["id", "poll_id"])
             .select("id", "poll_id", thread_tokens_expr("text", "comments").alias("tokens")))
 
 
@@ -76,7 +75,7 @@ def drop_tokenless(raw: DataFrame, polls: DataFrame) -> DataFrame:
     Tokens are counted on the scan side, so only ``(id, poll_id, n_tokens)``
     crosses the de-duplicating shuffle, never the text.
     """
-    narrow = spread(flatten_raw(raw).select("id", "poll_id", "text", "comments"))
+    narrow = flatten_raw(raw).select("id", "poll_id", "text", "comments")
     counted = narrow.select("id", "poll_id",
                             F.size(thread_tokens_expr("text", "comments")).cast("long").alias("n_tokens"))
     return counted.filter(F.col("n_tokens") >= 1).dropDuplicates(["id", "poll_id"])
@@ -97,7 +96,7 @@ def embed_posts(raw: DataFrame, polls: DataFrame, vectors: DataFrame,
     occurrence counts c times, so no de-duplicating shuffle of the text is
     needed: the only shuffle carries one partial sum per fetch and partition.
     """
-    narrow = spread(flatten_raw(raw).select("id", "poll_id", "text", "comments"))
+    narrow = flatten_raw(raw).select("id", "poll_id", "text", "comments")
     flat = narrow.select("id", "poll_id", thread_tokens_expr("text", "comments").alias("tokens"))
     occ = token_occurrences(flat, ["id", "poll_id"])
     return mean_vectors(occ, ["id", "poll_id"], vectors, dim).select("id", "poll_id", "text_embedded")
@@ -149,7 +148,7 @@ def topic_top_tokens(raw: DataFrame, polls: DataFrame, k: int = 10, min_count: i
     """Per forum, the ``k`` tokens most over-represented against the whole corpus.
 
     Over each post's latest fetch: ``lift = (n / n_topic) / (n_corpus_token / n_corpus)``,
-    computed as one division of two exact integer products, for tokens
+    computed as one division of two products of doubles, for tokens
     occurring at least ``min_count`` times in the forum. Ranked by lift, then
     occurrences, then token; ``rank`` runs 1..k per forum. A per-forum
     ``row_number`` filtered to ``<= k`` keeps only k rows per forum and
@@ -165,8 +164,8 @@ def topic_top_tokens(raw: DataFrame, polls: DataFrame, k: int = 10, min_count: i
     n_all = per.agg(F.sum("n")).first()[0] or 0
     scored = (per.filter(F.col("n") >= min_count)
               .join(corpus_token, "token").join(topic_total, "topic")
-              .withColumn("lift", (F.col("n") * F.lit(n_all)).cast("double")
-                          / (F.col("n_topic") * F.col("n_token")).cast("double")))
+              .withColumn("lift", F.col("n").cast("double") * F.lit(float(n_all))
+                          / (F.col("n_topic").cast("double") * F.col("n_token"))))
     w = Window.partitionBy("topic").orderBy(F.col("lift").desc(), F.col("n").desc(), F.col("token").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("topic", F.col("rank").cast("int"), "token", F.col("n").cast("long"), "lift")

@@ -40,14 +40,14 @@ def flatten_raw(raw: DataFrame) -> DataFrame:
         "url",
         F.col("topic").alias("landed_topic"),
         "ingested_at",
-        F.coalesce(F.size(F.col("comments")), F.lit(0)).cast("long").alias("n_landed_comments"),
+        F.when(F.col("comments").isNull(), 0).otherwise(F.size("comments")).cast("long").alias("n_landed_comments"),
     )
 
 
 def with_poll(flat: DataFrame, polls: DataFrame) -> DataFrame:
     """Flattened rows joined to their poll's canonical topic and interval (no de-duplication).
 
-    Safe on streams: a stream-static join with the poll log.
+    A fetch of a poll that the log lacks keeps null for both.
     """
     poll_info = polls.select("poll_id", F.col("topic").alias("topic"), "interval_s")
     return flat.join(poll_info, "poll_id", "left")
@@ -84,7 +84,8 @@ def normalize_posts(raw: DataFrame, polls: DataFrame) -> DataFrame:
 
 def recent_fetches(raw: DataFrame, polls: DataFrame) -> DataFrame:
     """Fetches created within one poll interval before their fetch (internal columns kept)."""
-    return fetches(raw, polls).filter(is_recent())
+    # Copies of a fetch are recent together, so old rows go before the shuffle that removes copies.
+    return with_poll(flatten_raw(raw), polls).filter(is_recent()).dropDuplicates(FETCH_KEY)
 
 
 def recency_filter(raw: DataFrame, polls: DataFrame) -> DataFrame:

@@ -118,16 +118,15 @@ def split_counts(split: OrderedSplit) -> DataFrame:
 ROWS_PER_TRAIN_PARTITION = 100_000
 
 
-def train_partitions(split: OrderedSplit) -> int:
-    """Partitions for the iterative fits: about 100k rows each, at most the default parallelism.
+def train_rows(split: OrderedSplit) -> DataFrame:
+    """The train rows, dealt to partitions by position, a fixed number to each.
 
-    Every optimiser iteration is a Spark job over all partitions, so tiny
-    partitions only add task overhead; large training sets keep the full
-    parallelism of the cluster.
+    Learners that sample per partition then draw the same rows on any number
+    of cores, and tiny partitions don't slow every optimiser iteration.
     """
-    spark = split.frame.sparkSession
-    wanted = -(-max(split.n_train, 1) // ROWS_PER_TRAIN_PARTITION)
-    return max(1, min(wanted, spark.sparkContext.defaultParallelism))
+    parts = max(1, -(-split.n_train // ROWS_PER_TRAIN_PARTITION))
+    place = (F.col("idx") / ROWS_PER_TRAIN_PARTITION).cast("int")
+    return split.part("train").repartitionById(parts, place).sortWithinPartitions("idx")
 
 
 def fit_models(split: OrderedSplit, names: list[str] | None = None,
@@ -138,7 +137,7 @@ def fit_models(split: OrderedSplit, names: list[str] | None = None,
     Spark schedules their jobs side by side on the cluster.
     """
     chosen = names or MODEL_NAMES
-    train = with_features(split.part("train")).coalesce(train_partitions(split)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = with_features(train_rows(split)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train.count()
         with ThreadPoolExecutor(max_workers=len(chosen)) as pool:

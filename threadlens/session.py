@@ -78,17 +78,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/threadlens-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df):
-    """Give ``df`` at least the default parallelism of partitions before heavy per-row work.
-
-    Large inputs already have many more scan partitions than cores and are
-    returned unchanged (no shuffle). A small input stored as a few row groups
-    would otherwise be tokenised by one or two tasks.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df

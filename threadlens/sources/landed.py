@@ -42,19 +42,27 @@ def scan_landed(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
         CORRUPT_COLUMN, F.lit(None).cast("string"))
 
 
+def quarantine(rows: DataFrame, path: str, run_id: str) -> None:
+    """Write the lines that failed to parse, replacing what ``run_id`` wrote before."""
+    source = F.col("source_file") if "source_file" in rows.columns else F.lit(None).cast("string")
+    bad = rows.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
+        F.col(CORRUPT_COLUMN).alias("line"), source.alias("source_file"), "id", F.lit(run_id).alias("run"))
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
+
+
 def read_landed(spark: SparkSession, path: str, fmt: str = "json",
-                quarantine_path: str | None = None) -> DataFrame:
+                quarantine_path: str | None = None, run_id: str = "landed") -> DataFrame:
     """Good landed rows with the declared schema; bad lines optionally quarantined.
 
+    Bad lines are kept per run, and reading again as the same run replaces them.
+
     Every parsed row is kept: repeats, re-fetches, nulls and NaN unchanged.
     """
     rows = scan_landed(spark, path, fmt)
     if quarantine_path is not None and fmt == "json":
         # Spark refuses scans that read only the corrupt-record column, so the
         # parsed id (null for most bad lines) travels along.
-        bad = rows.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
-            F.col(CORRUPT_COLUMN).alias("line"), F.input_file_name().alias("source_file"), "id")
-        bad.write.mode("append").parquet(quarantine_path)
+        quarantine(rows.withColumn("source_file", F.input_file_name()), quarantine_path, run_id)
     good = rows.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     return good
 

@@ -1,10 +1,11 @@
 """Structured Streaming versions of the ingest, de-duplication and live counts.
 
 Landed dumps are read as a file stream with the declared schema. Each query
-keeps a checkpoint and resumes from it after a stop. De-duplication state is
-bounded by a watermark on ingest time: a fetch can only be *recent* within one
-poll interval of its creation, and replayed copies carry the original ingest
-time, so a watermark of a few intervals bounds the state without losing rows.
+keeps a checkpoint and resumes from it after a stop. Late files lose nothing in
+the ingest, forum-count and scoring streams: copies are recognised by what is
+already stored, or when results are read. The new-post and minute-count
+streams bound their state by a watermark on ingest time, as their results are
+final once written; ``dropped_late`` reports how many rows came too late.
 
 Sinks are written from ``foreachBatch`` with dynamic partition overwrite,
 partitioned by the micro-batch id: a micro-batch replayed after a failure
@@ -14,30 +15,35 @@ raises, failing the batch so that it is replayed on restart.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from threadlens.models import registry
 from threadlens.operators.points import point_rows
 from threadlens.operators.posts import FETCH_KEY, flatten_raw, is_recent, with_poll
 from threadlens.plans.ingest import embedded_fetches, points_with_order
 from threadlens.plans.scoring import score_texts
-from threadlens.schema import POST_COLUMNS, POSTS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
+from threadlens.schema import POST_COLUMNS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
 from threadlens.session import use_utc
 from threadlens.sources import store as S
-from threadlens.sources.landed import CORRUPT_COLUMN, LANDED_TIMESTAMP_FORMAT, landed_schema
+from threadlens.sources.landed import CORRUPT_COLUMN, LANDED_TIMESTAMP_FORMAT, landed_schema, quarantine
 
 #: Default watermark delay on ingest time.
 DEFAULT_WATERMARK = "1 hour"
 
 
 def landed_stream(spark: SparkSession, path: str, fmt: str = "json",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed raw posts as a stream (explicit schema; unparsable JSON lines skipped)."""
+                  max_files_per_trigger: int | None = None, with_bad_lines: bool = False) -> DataFrame:
+    """Landed raw posts as a stream with the declared schema.
+
+    ``with_bad_lines`` keeps lines that do not parse, for the caller to
+    quarantine; they are left out otherwise.
+    """
     use_utc(spark)
     reader = spark.readStream
     if max_files_per_trigger:
@@ -46,14 +52,15 @@ def landed_stream(spark: SparkSession, path: str, fmt: str = "json",
         stream = (reader.schema(landed_schema()).option("mode", "PERMISSIVE")
                   .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
                   .option("timestampFormat", LANDED_TIMESTAMP_FORMAT).json(path))
-        return stream.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    return reader.schema(RAW_POSTS).format(fmt).load(path)
+        return stream if with_bad_lines else stream.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    stream = reader.schema(RAW_POSTS).format(fmt).load(path)
+    return stream.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string")) if with_bad_lines else stream
 
 
-def distinct_fetches(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Each landed fetch once: exact copies (same id, poll and ingest time) dropped, state bounded."""
-    return (stream.withWatermark("ingested_at", watermark)
-            .dropDuplicates(["id", "poll_id", "ingested_at"]))
+def dropped_late(query: StreamingQuery) -> int:
+    """Rows that the query's recent micro-batches dropped because they came behind the watermark."""
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
+               for state in progress["stateOperators"])
 
 
 def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str,
@@ -66,56 +73,75 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def _batch_label(name: str, batch_id: int) -> str:
-    return f"{name}-{batch_id:012d}"
+def _labels(name: str, checkpoint: str) -> Callable[[int], str]:
+    """Names for micro-batches that no stream with another checkpoint uses."""
+    own = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    return lambda batch_id: f"{name}-{own}-{batch_id:012d}"
+
+
+def _current(polls: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    return polls() if callable(polls) else polls
+
 
+def _with_waiting(batch: DataFrame, polls: DataFrame, path: str, label: str) -> DataFrame:
+    """The batch's posts of logged polls and those of earlier batches whose poll is logged by now.
 
-def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame, vectors: DataFrame,
-                 store_path: str, points_path: str, checkpoint: str, name: str = "ingest",
-                 fmt: str = "json", max_files_per_trigger: int | None = None,
-                 watermark: str = DEFAULT_WATERMARK, available_now: bool = True,
+    Posts of polls that the log lacks wait under ``path``, by batch. They stay
+    there, as the sinks recognise what they already hold.
+    """
+    logged = polls.select("poll_id").distinct()
+    unknown = batch.join(logged, "poll_id", "left_anti").select(batch.columns)
+    _write_batch(unknown, path, label)
+    known = batch.join(logged, "poll_id", "left_semi").select(batch.columns)
+    try:
+        waiting = batch.sparkSession.read.parquet(path)
+    except AnalysisException:
+        return known
+    waiting = waiting.filter(F.col("batch") != label).join(logged, "poll_id", "left_semi")
+    return known.unionByName(waiting.select(batch.columns))
+
+
+def _write_batch(df: DataFrame, path: str, label: str) -> None:
+    """Write a micro-batch's rows, replacing what the same micro-batch wrote before."""
+    (df.withColumn("batch", F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+
+
+def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Callable[[], DataFrame],
+                 vectors: DataFrame, store_path: str, points_path: str, checkpoint: str, name: str = "ingest",
+                 fmt: str = "json", max_files_per_trigger: int | None = None, available_now: bool = True,
                  processing_time: str | None = "5 minutes", dim: int = VECTOR_DIM) -> StreamingQuery:
     """Ingest as a stream: every micro-batch writes its points and its embedded posts.
 
-    A batch without a token-bearing post writes points only.
+    Pass ``polls`` as a function that reads the poll log, and each micro-batch
+    sees the polls logged by then. Posts of unlogged polls wait beside the
+    store (``<store_path>_waiting``) until a later micro-batch finds their
+    poll. Lines that do not parse go to ``<store_path>_quarantine``. Fetches
+    already stored are not stored again, however late their copies arrive. A
+    batch without a token-bearing post writes points only.
     """
-    fetched = distinct_fetches(landed_stream(spark, landed_path, fmt, max_files_per_trigger), watermark)
+    landed = landed_stream(spark, landed_path, fmt, max_files_per_trigger, with_bad_lines=True)
+    label_of, base = _labels(name, checkpoint), store_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        label, log = label_of(batch_id), _current(polls)
         batch = batch.persist()
         try:
-            label = _batch_label(name, batch_id)
-            S.write_points(points_with_order(batch, polls), points_path, label)
-            rows = embedded_fetches(batch, polls, vectors, dim).persist()
+            quarantine(batch, f"{base}_quarantine", label)
+            good = batch.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+            ready = _with_waiting(good, log, f"{base}_waiting", label)
+            S.write_points(points_with_order(ready, log), points_path, label)
+            rows = embedded_fetches(ready, log, vectors, dim).persist()
             try:
-                if not rows.isEmpty():
-                    S.append_store(rows, store_path, label)
+                new = S.not_stored(rows, store_path, label)
+                if not new.isEmpty():
+                    S.append_store(new, store_path, label)
             finally:
                 rows.unpersist()
         finally:
             batch.unpersist()
 
-    return _start(fetched, handle, checkpoint, name, available_now, processing_time)
-
-
-def _first_fetch_state(delay_ms: int):
-    """Per post id: emit its earliest fetch once; forget the id when the watermark passes."""
-    import pandas as pd
-
-    def first_fetch(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        best = rows.sort_values(["ingested_at", "poll_id"], kind="mergesort").head(1)
-        latest_ms = int(pd.Timestamp(rows["ingested_at"].max()).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + delay_ms)
-        yield best
-
-    return first_fetch
+    return _start(landed, handle, checkpoint, name, available_now, processing_time)
 
 
 def start_new_posts(spark: SparkSession, landed_path: str, polls: DataFrame, out_path: str,
@@ -124,39 +150,31 @@ def start_new_posts(spark: SparkSession, landed_path: str, polls: DataFrame, out
                     available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
     """Recent fetches, each post id handled once: its earliest fetch by ``(ingested_at, poll_id)``.
 
-    A fetch is recent only within one poll interval of its creation, so all
-    recent fetches of a post fall inside the watermark delay; the per-id state
-    (one flag) then expires on an event-time timeout, which bounds it.
+    The stream drops replayed fetches, with state bounded by the watermark.
+    Each micro-batch writes the earliest fetch of every id it brings, and
+    reading picks the earliest of those.
     """
-    delay_ms = _interval_ms(watermark)
     stream = landed_stream(spark, landed_path, fmt, max_files_per_trigger)
     recent = (with_poll(flatten_raw(stream), polls).filter(is_recent()).select(*POST_COLUMNS)
-              .withWatermark("ingested_at", watermark))
-    first = recent.groupBy("id").applyInPandasWithState(
-        _first_fetch_state(delay_ms), outputStructType=POSTS, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
+              .withWatermark("ingested_at", watermark).dropDuplicatesWithinWatermark(FETCH_KEY))
+    label_of = _labels(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(_batch_label(name, batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_path))
+        _write_batch(_earliest(batch), out_path, label_of(batch_id))
 
-    return _start(first, handle, checkpoint, name, available_now, processing_time)
+    return _start(recent, handle, checkpoint, name, available_now, processing_time)
 
 
-def _interval_ms(text: str) -> int:
-    """Milliseconds of a watermark delay such as ``'1 hour'`` or ``'30 minutes'``."""
-    amount, unit = text.split()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
+def _earliest(posts: DataFrame) -> DataFrame:
+    """The fetch of each post id with the smallest ``(ingested_at, poll_id)``."""
+    first = posts.groupBy("id").agg(F.min_by(F.struct(*[c for c in POST_COLUMNS if c != "id"]),
+                                             F.struct("ingested_at", "poll_id")).alias("_r"))
+    return first.select("id", "_r.*").select(*POST_COLUMNS)
 
 
 def read_new_posts(spark: SparkSession, out_path: str) -> DataFrame:
     """Posts handled by :func:`start_new_posts`, one per id."""
-    table = spark.read.parquet(out_path)
-    first = table.groupBy("id").agg(F.min_by(F.struct(*[c for c in POST_COLUMNS if c != "id"]),
-                                             F.struct("ingested_at", "poll_id")).alias("_r"))
-    return first.select("id", "_r.*").select(*POST_COLUMNS)
+    return _earliest(spark.read.parquet(out_path))
 
 
 def start_minute_counts(spark: SparkSession, landed_path: str, polls: DataFrame, out_path: str,
@@ -178,10 +196,10 @@ def start_minute_counts(spark: SparkSession, landed_path: str, polls: DataFrame,
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "n"))
 
+    label_of = _labels(name, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(_batch_label(name, batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_path))
+        _write_batch(batch, out_path, label_of(batch_id))
 
     writer = (counts.writeStream.queryName(name).outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
@@ -193,30 +211,27 @@ def read_minute_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select("window_start", F.col("n").cast("long"))
 
 
-def start_topic_counts(spark: SparkSession, landed_path: str, polls: DataFrame, out_path: str,
-                       checkpoint: str, name: str = "topic_counts", fmt: str = "json",
-                       max_files_per_trigger: int | None = None, watermark: str = DEFAULT_WATERMARK,
+def start_topic_counts(spark: SparkSession, landed_path: str, out_path: str, checkpoint: str,
+                       name: str = "topic_counts", fmt: str = "json", max_files_per_trigger: int | None = None,
                        available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
-    """Per-forum fetch keys by five-minute ingest window; counts are exact distincts on read.
+    """Fetch keys by five-minute ingest window; forums and exact distinct counts come in on reading.
 
-    Exact repeats are dropped in the stream (bounded state); any repeat that
-    arrives after its state expired is still counted once, because the
-    counts are distinct counts over the written keys.
+    No row is too late: copies count once because reading counts distinct keys,
+    and a poll may be logged after its posts have landed.
     """
-    fetched = distinct_fetches(landed_stream(spark, landed_path, fmt, max_files_per_trigger), watermark)
-    keyed = with_poll(fetched.select(*FETCH_KEY, "ingested_at"), polls).select(
-        "topic", F.window("ingested_at", "5 minutes").start.alias("window_start"), *FETCH_KEY)
+    landed = landed_stream(spark, landed_path, fmt, max_files_per_trigger)
+    keyed = landed.select(F.window("ingested_at", "5 minutes").start.alias("window_start"), *FETCH_KEY)
+    label_of = _labels(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(_batch_label(name, batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_path))
+        _write_batch(batch.distinct(), out_path, label_of(batch_id))
 
     return _start(keyed, handle, checkpoint, name, available_now, processing_time)
 
 
-def read_topic_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    table = spark.read.parquet(out_path)
+def read_topic_counts(spark: SparkSession, out_path: str, polls: DataFrame) -> DataFrame:
+    """Fetches and posts per forum and window, with forums from the poll log as it is now."""
+    table = spark.read.parquet(out_path).join(polls.select("poll_id", "topic"), "poll_id", "left")
     return (table.groupBy("topic", "window_start")
             .agg(F.countDistinct("id", "poll_id").alias("n_fetches"), F.countDistinct("id").alias("n_posts")))
 
@@ -232,19 +247,16 @@ def requests_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def start_score_texts(spark: SparkSession, requests_path: str, vectors: DataFrame, model_root: str,
                       out_path: str, checkpoint: str, name: str = "score_texts", fmt: str = "parquet",
-                      max_files_per_trigger: int | None = None, watermark: str = DEFAULT_WATERMARK,
-                      available_now: bool = True, processing_time: str | None = "1 minute") -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      processing_time: str | None = "1 minute") -> StreamingQuery:
     """Score free texts as they arrive; the newest saved version is loaded once for the query."""
     saved = registry.load_version(spark, model_root)
-    stream = (requests_stream(spark, requests_path, fmt, max_files_per_trigger)
-              .withWatermark("submitted_at", watermark)
-              .dropDuplicates(["request_id", "submitted_at"]))
+    stream = requests_stream(spark, requests_path, fmt, max_files_per_trigger)
+    label_of = _labels(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_texts(spark, batch, vectors, model_root, saved)
-        (scored.withColumn("batch", F.lit(_batch_label(name, batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_path))
+        _write_batch(scored, out_path, label_of(batch_id))
 
     return _start(stream, handle, checkpoint, name, available_now, processing_time)
 
