@@ -25,7 +25,7 @@ from threadlens.llm.tables import text_key
 #: How the vocabulary's training text was cut into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pre-tokens that a worker remembers before it starts afresh, and the longest it keeps.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 20
 LONGEST_REMEMBERED = 64
 
 _MASK = (1 << 64) - 1
@@ -101,6 +101,7 @@ class ByteBpe:
         self.hash = PerfectHash(self.tokens)
         self.split = regex.compile(split)
         self._ranks = ranks
+        self._pairs = {tuple(token): rank for token, rank in ranks.items() if len(token) == 2}
         self.by_id = {rank: token for token, rank in ranks.items()}
         self._known: dict[str, bytes] = {}
         lengths = np.zeros(max(self.ids, default=-1) + 1, dtype=np.int64)
@@ -122,8 +123,9 @@ class ByteBpe:
         # A part starts at its left byte and ends before end[left]; 0 marks a part merged away.
         end, before = list(range(1, m)), list(range(-1, n - 1))
         # Rank, left and end of a possible merge, packed so that integers sort in that order.
-        heap = [(rank * m + i) * m + i + 2 for i in range(n - 1)
-                if (rank := rank_of(piece[i:i + 2])) is not None]
+        pairs = self._pairs
+        heap = [(rank * m + i) * m + i + 2 for i, pair in enumerate(zip(piece, piece[1:]))
+                if (rank := pairs.get(pair)) is not None]
         heapq.heapify(heap)
         while heap:
             rest, stop = divmod(heapq.heappop(heap), m)
