@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from threadlens.llm import byte_bpe, language_id, near_duplicates, nearest, repeated_bytes, repeated_words, sharding
+from threadlens.llm import byte_bpe, language_id, language_model, near_duplicates, nearest, repeated_bytes
+from threadlens.llm import repeated_words, sharding
 from threadlens.llm.contamination import contamination
 from threadlens.llm.language_model import score_documents
 from threadlens.llm.personal_data import described, find_personal_data, redact
@@ -161,6 +163,24 @@ def test_language_model_scores(spark):
     assert (got[4]["n_words"], got[4]["log_score"]) == (0, None)
 
 
+def test_language_model_scores_do_not_depend_on_blocks(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
+    split = [words(t) for t in texts] * 2
+    pairs = Counter(p for w in split for p in zip(["<start>", *w], w))
+    single = Counter(x for w in split for x in (["<start>", *w] if w else []))
+    total = sum(map(len, split))
+
+    def score(w):
+        return np.mean([np.log(pairs[a, b] / single[a] if pairs[a, b] > 2 else 0.4 * single[b] / total)
+                        for a, b in zip(["<start>", *w], w)]) if w else None
+
+    got = score_documents(docs.unionByName(docs), min_count=3).collect()
+    assert len(got) == len(split)
+    for r in got:
+        w = split[r["id"]]
+        assert (r["n_words"], r["log_score"]) == (len(w), pytest.approx(score(w), rel=1e-5) if w else None)
+
+
 def test_sharding_moves_rows_only_to_the_new_shard(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     docs = docs.unionByName(docs.limit(1)).unionByName(spark.sql("select cast(null as long) doc_id, cast(null as string) text"))
