@@ -37,6 +37,11 @@ def test_row_index_has_no_single_partition_exchange(spark, sf0001):
     assert "SinglePartition" not in text
 
 
+@pytest.mark.parametrize("name", ["row_index", "ordered_split", "split_counts"])
+def test_row_positions_leave_embeddings_out(spark, sf0001, name):
+    assert "text_embedded" not in plan_text(getattr(jobs, name)(spark, sf0001))
+
+
 def test_per_topic_listing_windows_are_partitioned(spark, sf0001):
     text = plan_text(jobs.listing_per_topic(spark, sf0001))
     assert "SinglePartition" not in text

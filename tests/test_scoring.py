@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 
-from builders import store_rows, vectors
+from builders import polls, raw_post, raw_posts, store_rows, vectors
 from threadlens.plans import scoring, training
 from threadlens.schema import TEXT_REQUESTS
 from threadlens.streaming import ingest as streams
@@ -49,6 +49,16 @@ def test_score_texts_predicts_clusters_and_keeps_tokenless_rows(spark, scratch_d
         assert (got[rid]["score_pred"], got[rid]["nsfw_pred"], got[rid]["upvote_class_pred"]) == (None, None, None)
 
 
+def test_new_posts_are_scored_when_recent_and_with_tokens(spark, scratch_dir):
+    root = _trained_root(spark, scratch_dir)
+    vec = vectors(spark, {f"x{c}": v for c, v in CENTERS.items()})
+    raw = raw_posts(spark, [raw_post("new", 1, 900, 1000, text="x0", comments=["x0"]), raw_post("old", 1, 500, 1000, text="x1"),
+                            raw_post("bare", 1, 900, 1000, text=""), raw_post("late", 2, 1900, 2000, text="x2")])
+    log = polls(spark, [(1, "Forum", 300), (2, "Forum", 300)])
+    got = {(r["id"], r["poll_id"]): r["score_pred"] for r in scoring.score_new_posts(spark, raw, log, vec, root).collect()}
+    assert got == {("new", 1): SCORES[0], ("late", 2): SCORES[2]}
+
+
 def test_stream_scoring_equals_batch(spark, scratch_dir):
     root = _trained_root(spark, scratch_dir)
     vec = vectors(spark, {f"x{c}": v for c, v in CENTERS.items()})

@@ -30,7 +30,7 @@ def test_row_index_is_contiguous_and_partition_independent(spark):
 def test_split_sizes(spark, n, ratio, train):
     store = store_rows(spark, [{"time": i, "upvote_ratio": i / 10} for i in range(n)]).repartition(4)
     split = T.ordered_split(store, ratio)
-    counts = T.split_counts(split).first()
+    counts = T.split_counts(store, ratio).first()
     assert (counts["n_total"], counts["n_train"], counts["n_test"]) == (n, train, n - train)
     parts = {r["idx"]: r["part"] for r in split.frame.collect()}
     assert all(parts[i] == ("train" if i < train else "test") for i in range(n))
@@ -156,6 +156,33 @@ def test_registry_versions_and_modes(spark, scratch_dir):
     assert len(saved.cuts) == 5
 
 
+def test_model_drift_covers_each_version_on_newer_posts(spark, scratch_dir):
+    store, root = _separable_store(spark, 120), f"{scratch_dir}/models"
+    with pytest.raises(FileNotFoundError):
+        T.model_drift(spark, store, root)
+    T.retrain_and_save(spark, store.filter("time < 90"), root)
+    T.retrain_and_save(spark, store, root)
+    day = F.when(F.col("time") < 110, F.lit("2026-03-01 10:00:00")).otherwise(F.lit("2026-03-02 10:00:00"))
+    dated = store.withColumn("ingested_at", day.cast("timestamp"))
+    got = T.model_drift(spark, dated, root).collect()
+    old, new = sorted({r["version"] for r in got})
+    # The versions learned from times up to 71 and 95.
+    sizes = {(r["version"], r["model"], str(r["day"])): (r["trained_until"], r["n"]) for r in got}
+    assert sizes == {(v, m, d): (until, n) for v, until, first in [(old, 71.0, 38), (new, 95.0, 14)]
+                     for m in ("score", "nsfw", "upvote_class") for d, n in [("2026-03-01", first), ("2026-03-02", 10)]}
+    assert {r["value"] for r in got if r["model"] == "score"} == {0.0}
+    assert all(r["value"] >= 0.9 for r in got if r["model"] != "score")
+
+
+def test_metrics_by_forum(spark):
+    rows = [("A", "score", 3.0, 0.0), ("A", "score", 1.0, 5.0), ("B", "score", 2.0, 2.0),
+            ("A", "upvote_class", 1.0, 1.0), ("A", "upvote_class", 2.0, 1.0), ("B", "nsfw", 1.0, 0.0)]
+    pred = spark.createDataFrame(rows, "topic string, model string, label double, prediction double")
+    got = {(r["topic"], r["model"]): (r["metric"], r["n"], r["value"]) for r in T.eval_by_topic(pred).collect()}
+    assert got == {("A", "score"): ("rmse", 2, pytest.approx(12.5 ** 0.5)), ("B", "score"): ("rmse", 1, 0.0),
+                   ("A", "upvote_class"): ("accuracy", 2, 0.5), ("B", "nsfw"): ("f1", 1, 0.0)}
+
+
 def test_metrics_equal_their_reference_sql(spark):
     import duckdb
     import pandas as pd

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from threadlens.operators import embedding as E
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 from threadlens.plans.ingest import embedded_fetches
+from threadlens.schema import TEXT_REQUESTS
 
 A, B = [1.0, 0.0], [0.0, 1.0]
 
@@ -164,3 +166,18 @@ def test_controversial_leaves_out_missing_ratios_and_breaks_ties(spark):
             raw_post("e", 1, 1000, 1000, ratio=0.9)]
     out = L.listing_of(raw_posts(spark, rows), polls(spark, [(1, "Forum", 300)]), "controversial", "forum")
     assert [r["id"] for r in out.orderBy("rank").collect()] == ["b", "a", "e"]
+
+
+@pytest.mark.parametrize("width", [3, 300])
+def test_embeddings_are_as_wide_as_the_word_vectors(spark, width):
+    vec = vectors(spark, {"a": [1.0] * width, "b": [float(i) for i in range(width)]})
+    requests = spark.createDataFrame([(1, None, "a b")], TEXT_REQUESTS)
+    assert E.embed_texts(requests, vec).first()["text_embedded"] == [(1 + i) / 2 for i in range(width)]
+
+
+def test_word_vectors_of_mixed_width_are_refused(spark):
+    requests = spark.createDataFrame([(1, None, "a b")], TEXT_REQUESTS)
+    with pytest.raises(ValueError):
+        E.embed_texts(requests, vectors(spark, {"a": [1.0], "b": [1.0, 2.0]}))
+    with pytest.raises(ValueError):
+        E.embed_texts(requests, vectors(spark, {"a": [1.0]}), dim=2)

@@ -278,19 +278,17 @@ def labeled_frame(spark: SparkSession, base: str | Tables, target: str = "score"
 
 def row_index(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Contiguous position of each training row in (time, id, ingested_at) order."""
-    split = T.ordered_split(tables(spark, base).post_store(), cuts=[])
-    return split.frame.select("idx", "id", "ingested_at")
+    return T.row_positions(tables(spark, base).post_store()).drop("part")
 
 
 def ordered_split(spark: SparkSession, base: str | Tables, ratio: float = T.TRAIN_RATIO) -> DataFrame:
     """Ordered, non-random train/test split of the training rows."""
-    split = T.ordered_split(tables(spark, base).post_store(), ratio, cuts=[])
-    return split.frame.select("idx", "id", "ingested_at", "part")
+    return T.row_positions(tables(spark, base).post_store(), ratio)
 
 
 def split_counts(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Total, train and test row counts of the ordered split."""
-    return T.split_counts(T.ordered_split(tables(spark, base).post_store(), cuts=[]))
+    return T.split_counts(tables(spark, base).post_store())
 
 
 def quantile_classes(spark: SparkSession, base: str | Tables) -> DataFrame:
@@ -353,7 +351,7 @@ def train_report(spark: SparkSession, base: str | Tables) -> DataFrame:
 def eval_by_topic(spark: SparkSession, base: str | Tables) -> DataFrame:
     """The three test metrics per forum."""
     split = T.ordered_split(tables(spark, base).post_store())
-    return T.eval_by_topic(split, T.prediction_table(split, T.fit_models(split)))
+    return T.eval_by_topic(T.prediction_table(split, T.fit_models(split)))
 
 
 def retrain_and_save(spark: SparkSession, base: str | Tables, model_root: str) -> DataFrame:
@@ -366,6 +364,11 @@ def evaluate_saved(spark: SparkSession, base: str | Tables, model_root: str) ->
     return T.evaluate_saved(spark, tables(spark, base).post_store(), model_root)
 
 
+def model_drift(spark: SparkSession, base: str | Tables, model_root: str) -> DataFrame:
+    """Metrics of every saved version on the posts newer than its train rows, by day."""
+    return T.model_drift(spark, tables(spark, base).post_store(), model_root)
+
+
 def train_or_load(spark: SparkSession, base: str | Tables, model_root: str, mode: str = "auto") -> DataFrame:
     """Train and save when no complete version exists, else evaluate the saved one."""
     return T.train_or_load(spark, tables(spark, base).post_store(), model_root, mode)

@@ -63,16 +63,17 @@ def save_version(spark: SparkSession, root: str, models: dict[str, PipelineModel
     spark.createDataFrame(cut_rows, "k int, cut double").coalesce(1).write.parquet(f"{base}/cuts")
     info = info or {}
     manifest = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), name,
-                 int(info.get(name, {}).get("n_train", 0)), int(info.get(name, {}).get("n_classes", 0)))
+                 int(info.get(name, {}).get("n_train", 0)), int(info.get(name, {}).get("n_classes", 0)),
+                 info.get(name, {}).get("trained_until"))
                 for name in MODEL_NAMES]
     (spark.createDataFrame(manifest, "version string, committed_at timestamp, model string, "
-                                     "n_train long, n_classes long")
+                                     "n_train long, n_classes long, trained_until double")
      .coalesce(1).write.mode("append").parquet(f"{_root(root)}/manifest"))
     return version
 
 
-def newest_version(spark: SparkSession, root: str) -> str | None:
-    """Name of the newest complete version, or None when none is committed.
+def complete_versions(spark: SparkSession, root: str) -> dict[str, float | None]:
+    """Every complete version, oldest first, with the greatest creation time it was trained on.
 
     Names begin with the UTC time of saving, so their order doesn't depend on
     the time zone of the machine that saved or reads them.
@@ -80,11 +81,15 @@ def newest_version(spark: SparkSession, root: str) -> str | None:
     try:
         manifest = spark.read.parquet(f"{_root(root)}/manifest")
     except AnalysisException:
-        return None
-    complete = (manifest.groupBy("version").agg(F.countDistinct("model").alias("m"))
+        return {}
+    complete = (manifest.groupBy("version").agg(F.countDistinct("model").alias("m"), F.max("trained_until").alias("until"))
                 .filter(F.col("m") == len(MODEL_NAMES)))
-    row = complete.orderBy(F.col("version").desc()).select("version").first()
-    return row["version"] if row else None
+    return {row["version"]: row["until"] for row in complete.orderBy("version").collect()}
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """Name of the newest complete version, or None when none is committed."""
+    return max(complete_versions(spark, root), default=None)
 
 
 def load_version(spark: SparkSession, root: str, version: str | None = None) -> ModelVersion:

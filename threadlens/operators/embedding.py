@@ -36,13 +36,31 @@ def token_occurrences(df: DataFrame, key: list[str], tokens_col: str = "tokens",
     return df.select(*key, F.explode(tokens_col).alias("token"))
 
 
+def vector_width(vectors: DataFrame, expected: int | None = None) -> int:
+    """Number of components of every vector in the table.
+
+    Raises ValueError when vectors differ in width, or from ``expected``. An
+    empty table has the expected width, or the declared tables' one.
+    """
+    size = F.size("vector")
+    narrowest, widest = vectors.where(F.col("vector").isNotNull()).agg(F.min(size), F.max(size)).first()
+    if widest is None:
+        return expected or VECTOR_DIM
+    if narrowest != widest or widest != (expected or widest):
+        raise ValueError(f"word vectors have {narrowest} to {widest} components"
+                         + (f"; expected {expected}" if expected else ""))
+    return widest
+
+
 def mean_vectors(occurrences: DataFrame, key: list[str], vectors: DataFrame,
-                 dim: int = VECTOR_DIM) -> DataFrame:
+                 dim: int | None = None) -> DataFrame:
     """Mean vector per key over its token occurrences; unknown tokens are zeros.
 
-    Output: ``key``, ``n_tokens`` and ``text_embedded`` (``dim`` doubles). Keys
-    without occurrences do not appear.
+    Output: ``key``, ``n_tokens`` and ``text_embedded``, as wide as the word
+    vectors, which must have ``dim`` components if that is given. Keys without
+    occurrences do not appear.
     """
+    dim = vector_width(vectors, dim)
     joined = occurrences.join(vectors.select("token", "vector"), "token", "left")
     sums = [F.sum(F.get(F.col("vector"), i).cast("double")).alias(f"_s{i}") for i in range(dim)]
     agg = joined.groupBy(*key).agg(F.count(F.lit(1)).alias("n_tokens"), *sums)
@@ -89,7 +107,7 @@ def lookup_vectors(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> Data
 
 
 def embed_posts(raw: DataFrame, polls: DataFrame, vectors: DataFrame,
-                dim: int = VECTOR_DIM) -> DataFrame:
+                dim: int | None = None) -> DataFrame:
     """Mean word vector of each token-bearing fetch.
 
     Landed copies of a fetch are identical and a mean is unchanged when every
@@ -102,7 +120,7 @@ def embed_posts(raw: DataFrame, polls: DataFrame, vectors: DataFrame,
     return mean_vectors(occ, ["id", "poll_id"], vectors, dim).select("id", "poll_id", "text_embedded")
 
 
-def embed_texts(requests: DataFrame, vectors: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+def embed_texts(requests: DataFrame, vectors: DataFrame, dim: int | None = None) -> DataFrame:
     """Mean word vector of each distinct free text; null (row kept) when it has no token."""
     toks = tokenize(requests)
     means = mean_vectors(token_occurrences(toks, ["request_id"]), ["request_id"], vectors, dim)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -107,11 +108,17 @@ def ordered_split(store: DataFrame, ratio: float = TRAIN_RATIO, cuts: list[float
     return OrderedSplit(frame, n, int(math.floor(n * ratio)), cuts)
 
 
-def split_counts(split: OrderedSplit) -> DataFrame:
-    """Total, train and test row counts, as one aggregate over the split."""
-    return split.frame.agg(F.count(F.lit(1)).alias("n_total"),
-                           F.count_if(F.col("part") == "train").alias("n_train"),
-                           F.count_if(F.col("part") == "test").alias("n_test"))
+def row_positions(store: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
+    """``idx, id, ingested_at, part`` of the ordered split; only the sort keys are shuffled."""
+    frame, n = indexed(feature_rows(store).select(*TRAIN_ORDER), TRAIN_ORDER, "idx")
+    return frame.select("idx", "id", "ingested_at", split_label("idx", n, ratio).alias("part"))
+
+
+def split_counts(store: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
+    """Total, train and test row counts of the ordered split; nothing is sorted for them."""
+    n = feature_rows(store).agg(F.count(F.lit(1)).alias("n_total"))
+    n = n.withColumn("n_train", F.floor(F.col("n_total") * F.lit(float(ratio))))
+    return n.withColumn("n_test", F.col("n_total") - F.col("n_train"))
 
 
 #: Training rows per partition of the persisted training frame.
@@ -149,14 +156,18 @@ def fit_models(split: OrderedSplit, names: list[str] | None = None,
 
 def prediction_table(split: OrderedSplit, models: dict[str, PipelineModel]) -> DataFrame:
     """One row per model and test row: model, idx, id, label, prediction (plus topic)."""
-    scored = with_features(split.part("test"))
+    return predictions(split.part("test"), models, ["idx", "id", "topic"])
+
+
+def predictions(rows: DataFrame, models: dict[str, PipelineModel], keep: list[str]) -> DataFrame:
+    """One row per model and feature row: the columns to keep, model, label and prediction."""
+    scored = with_features(rows)
     names = [n for n in MODEL_NAMES if n in models]
     for name in names:
         scored = predict(name, models[name], scored)
     pairs = ", ".join(
         f"'{name}', CAST({MODELS[name][0]} AS DOUBLE), CAST({MODELS[name][1]} AS DOUBLE)" for name in names)
-    return scored.selectExpr("idx", "id", "topic",
-                             f"stack({len(names)}, {pairs}) AS (model, label, prediction)")
+    return scored.selectExpr(*keep, f"stack({len(names)}, {pairs}) AS (model, label, prediction)")
 
 
 def metrics_table(pred: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -194,7 +205,7 @@ def report(split: OrderedSplit, pred: DataFrame) -> DataFrame:
                     F.lit(split.n_test).cast("long").alias("n_test"))
 
 
-def eval_by_topic(split: OrderedSplit, pred: DataFrame) -> DataFrame:
+def eval_by_topic(pred: DataFrame) -> DataFrame:
     """Each model's test metric per forum."""
     m = metrics_table(pred, ["topic"])
     return m.select("topic", "model", "metric", "n", "value")
@@ -218,8 +229,8 @@ def fit_and_predict(store: DataFrame, model: str, params: ModelParams = ModelPar
 
 def _train_info(split: OrderedSplit) -> dict[str, dict]:
     train = split.part("train")
-    row = train.agg(*[F.countDistinct(MODELS[n][0]).alias(n) for n in MODEL_NAMES]).first()
-    return {n: {"n_train": split.n_train, "n_classes": int(row[n])} for n in MODEL_NAMES}
+    row = train.agg(*[F.countDistinct(MODELS[n][0]).alias(n) for n in MODEL_NAMES], F.max("time").alias("until")).first()
+    return {n: {"n_train": split.n_train, "n_classes": int(row[n]), "trained_until": row["until"]} for n in MODEL_NAMES}
 
 
 def retrain_and_save(spark: SparkSession, store: DataFrame, root: str,
@@ -246,6 +257,27 @@ def evaluate_saved(spark: SparkSession, store: DataFrame, root: str) -> DataFram
     return report(split, prediction_table(split, saved.models))
 
 
+def model_drift(spark: SparkSession, store: DataFrame, root: str) -> DataFrame:
+    """Metrics of every complete saved version on the posts newer than its train rows, by day of ingest.
+
+    Returns version, model, day (UTC), trained_until (the greatest creation
+    time among the version's train rows), metric, n and value. Nothing is
+    refitted, and true ratio classes come from the version's own cuts. A
+    version without newer posts has no row; fails when no version is saved.
+    """
+    versions = registry.complete_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no complete model version under {root}")
+    reports = []
+    for name, until in versions.items():
+        saved = registry.load_version(spark, root, name)
+        newer = _features(store, saved.cuts).where(F.col("time") > until).withColumn("day", F.to_date("ingested_at"))
+        by_day = metrics_table(predictions(newer, saved.models, ["day"]), ["day"])
+        reports.append(by_day.select(F.lit(name).alias("version"), "model", "day", F.lit(until).alias("trained_until"),
+                                     "metric", "n", "value"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 #: Modes of the model service.
 MODES = ("auto", "train", "load")
 

@@ -125,5 +125,5 @@ POINTS = _struct(
 
 POINT_COLUMNS = [f.name for f in POINTS.fields]
 
-#: Width of the word vectors the tables carry.
+#: Width of the word vectors in the reference SQL, and of embeddings when the word-vector table is empty.
 VECTOR_DIM = 16

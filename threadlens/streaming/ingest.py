@@ -28,7 +28,7 @@ from threadlens.operators.points import point_rows
 from threadlens.operators.posts import FETCH_KEY, flatten_raw, is_recent, with_poll
 from threadlens.plans.ingest import embedded_fetches, points_with_order
 from threadlens.plans.scoring import score_texts
-from threadlens.schema import POST_COLUMNS, RAW_POSTS, TEXT_REQUESTS, VECTOR_DIM
+from threadlens.schema import POST_COLUMNS, RAW_POSTS, TEXT_REQUESTS
 from threadlens.session import use_utc
 from threadlens.sources import store as S
 from threadlens.sources.landed import CORRUPT_COLUMN, LANDED_TIMESTAMP_FORMAT, landed_schema, quarantine
@@ -110,7 +110,7 @@ def _write_batch(df: DataFrame, path: str, label: str) -> None:
 def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Callable[[], DataFrame],
                  vectors: DataFrame, store_path: str, points_path: str, checkpoint: str, name: str = "ingest",
                  fmt: str = "json", max_files_per_trigger: int | None = None, available_now: bool = True,
-                 processing_time: str | None = "5 minutes", dim: int = VECTOR_DIM) -> StreamingQuery:
+                 processing_time: str | None = "5 minutes", dim: int | None = None) -> StreamingQuery:
     """Ingest as a stream: every micro-batch writes its points and its embedded posts.
 
     Pass ``polls`` as a function that reads the poll log, and each micro-batch
