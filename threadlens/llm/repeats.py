@@ -11,7 +11,8 @@ row of a few hashes.
    that is estimated to occur once are dropped and no repeat is lost.
 2. Equal stretches: a stretch seen before has all its windows seen before.
 3. Single windows, only where different stretches meet under one anchor, as
-   around an edit in a copied text.
+   around an edit in a copied text. A sketch of their own drops those that
+   occur once.
 
 Tables between the steps lie on shared storage. Everything is keyed by hashes
 of content, and equal rows are aggregated before they are shuffled.
@@ -31,10 +32,11 @@ from threadlens.llm.hashing import PIECE, Runs, texts
 from threadlens.llm.tables import staged, text_key
 
 #: The merged sketch: two rows of cells, held as one bit each (seen more than once), in stripes.
-CELLS = 1 << 27
-STRIPE = 1 << 21
+CELLS = 1 << 28
+#: Places in a stripe fit into 16 bits.
+STRIPE = 1 << 16
 #: Cells that a task gathers before it hands on what it has.
-GATHERED = 1 << 22
+GATHERED = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -73,14 +75,14 @@ def stretches(values: np.ndarray, windows: Windows) -> Iterator[tuple[np.ndarray
         yield first + at, last - first, grams[anchors[first]], runs.at(first, last - 1 + length)
 
 
-def _cells(anchors: np.ndarray) -> np.ndarray:
-    """The cell of each anchor in both rows of the sketch."""
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    """The cell of each hash in both rows of the sketch."""
     half = np.uint64(CELLS // 2 - 1)
-    return np.concatenate([anchors & half, ((anchors >> np.uint64(32)) & half) + np.uint64(CELLS // 2)])
+    return np.concatenate([hashes & half, ((hashes >> np.uint64(32)) & half) + np.uint64(CELLS // 2)])
 
 
-def repeated_anchors(docs: DataFrame, windows: Windows) -> np.ndarray:
-    """Bits of the merged sketch: whether a cell counted more than one anchor.
+def repeated_cells(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """Bits of the merged sketch: whether a cell counted more than one of the rows' hashes.
 
     Each task sends on, per stripe, the cells it saw once and more than once.
     Merging reads them one by one into two bitmaps of fixed size. The result
@@ -90,14 +92,13 @@ def repeated_anchors(docs: DataFrame, windows: Windows) -> np.ndarray:
     def count(batches):
         held, size = [], 0
         for batch in batches:
-            for text in texts(batch.column("text")):
-                for _, _, anchors, _ in stretches(windows.tokens(text), windows):
-                    held.append(_cells(anchors).astype(np.uint32))
-                    size += len(held[-1])
+            for found in hashes(batch):
+                held.append(_cells(found).astype(np.uint32))
+                size += len(held[-1])
                 if size >= GATHERED:
                     yield _by_stripe(np.concatenate(held))
                     held, size = [], 0
-        if held:
+        if size:
             yield _by_stripe(np.concatenate(held))
 
     def merge(batches):
@@ -106,15 +107,15 @@ def repeated_anchors(docs: DataFrame, windows: Windows) -> np.ndarray:
             for stripe, single, several in zip(*(batch.column(c).to_pylist() for c in ("stripe", "once", "more"))):
                 a = once.setdefault(stripe, np.zeros(STRIPE, dtype=bool))
                 b = more.setdefault(stripe, np.zeros(STRIPE, dtype=bool))
-                new = np.frombuffer(single, dtype=np.uint32)
+                new = np.frombuffer(single, dtype=np.uint16)
                 b[new[a[new]]] = True
-                b[np.frombuffer(several, dtype=np.uint32)] = True
+                b[np.frombuffer(several, dtype=np.uint16)] = True
                 a[new] = True
         for stripe, bits in more.items():
             yield pa.RecordBatch.from_arrays([pa.array([stripe], pa.int32()), pa.array([np.packbits(bits).tobytes()])],
                                              ["stripe", "bits"])
 
-    seen = docs.select("text").mapInArrow(count, "stripe int, once binary, more binary")
+    seen = rows.mapInArrow(count, "stripe int, once binary, more binary")
     merged = seen.repartition("stripe").mapInArrow(merge, "stripe int, bits binary")
     bits = np.zeros(CELLS // 8, dtype=np.uint8)
     for row in merged.toLocalIterator():
@@ -122,6 +123,13 @@ def repeated_anchors(docs: DataFrame, windows: Windows) -> np.ndarray:
     return bits
 
 
+def _may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether both cells of each hash counted more than one."""
+    cells = _cells(hashes)
+    seen = (bits[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8))) & 1
+    return (seen[: len(hashes)] & seen[len(hashes):]).astype(bool)
+
+
 def _by_stripe(cells: np.ndarray) -> pa.RecordBatch:
     cells = np.sort(cells)
     new = np.concatenate([[True], cells[1:] != cells[:-1]])
@@ -130,7 +138,7 @@ def _by_stripe(cells: np.ndarray) -> pa.RecordBatch:
     bounds = np.searchsorted(cells, np.arange(0, CELLS + 1, STRIPE))
     for stripe, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         if a < b:
-            part = cells[a:b] - np.uint32(stripe * STRIPE)
+            part = (cells[a:b] - np.uint32(stripe * STRIPE)).astype(np.uint16)
             stripes.append(stripe)
             once.append(part[single[a:b]].tobytes())
             more.append(part[new[a:b] & ~single[a:b]].tobytes())
@@ -150,7 +158,13 @@ def _columns(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> p
 
 def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
     """Stretches whose anchor may repeat: id, key, start, windows, anchor, content."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, windows))
+
+    def anchors(batch):
+        for text in texts(batch.column("text")):
+            for _, _, anchor, _ in stretches(windows.tokens(text), windows):
+                yield anchor
+
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs.select("text"), anchors))
     id_type = docs.schema["id"].dataType
 
     def find(batches):
@@ -161,9 +175,7 @@ def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
             ids, keys = batch.column("id").to_pylist(), batch.column("text_key").to_pylist()
             for id_, key, text in zip(ids, keys, texts(batch.column("text"))):
                 for start, count, anchor, content in stretches(windows.tokens(text), windows):
-                    cells = _cells(anchor)
-                    seen = (bits[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8))) & 1
-                    keep = np.flatnonzero(seen[: len(anchor)] & seen[len(anchor):])
+                    keep = np.flatnonzero(_may_repeat(bits, anchor))
                     if len(keep):
                         held.append((id_, key, start[keep], count[keep], anchor[keep], content[keep]))
                         size += len(keep)
@@ -206,6 +218,7 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
     single = staged(single.mapInArrow(
         _single_windows(windows), f"id {docs.schema['id'].dataType.simpleString()}, text_key long, start long, "
                                   "content long"), label)
+    single = _repeated_only(single)
     seen = single.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     seen = seen.where(F.col("first") < F.col("last")).drop("last")
     one = single.join(seen, "content").where(earlier)
@@ -215,6 +228,21 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
         F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
+def _repeated_only(single: DataFrame) -> DataFrame:
+    """Leave out windows that the sketch of their hashes counted once, before anything is shuffled."""
+
+    def hashes(batch):
+        yield batch.column("content").to_numpy().view(np.uint64)
+
+    shared = single.sparkSession.sparkContext.broadcast(repeated_cells(single.select("content"), hashes))
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_may_repeat(shared.value, next(hashes(batch)))))
+
+    return single.mapInArrow(keep, single.schema)
+
+
 def _single_windows(windows: Windows):
     def run(batches):
         for batch in batches:
