@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from threadlens.llm.hashing import PIECE, Runs, texts
 from threadlens.llm.tables import staged, text_key
 
-#: The merged sketch: two rows of cells, held as one bit each (seen more than once), in stripes.
-CELLS = 1 << 28
+#: Cells of the merged sketches, held as one bit each, in two rows and in stripes: of anchors, single windows, documents.
+ANCHOR_CELLS, WINDOW_CELLS, DOCUMENT_CELLS = 1 << 28, 1 << 27, 1 << 24
 #: Places in a stripe fit into 16 bits.
 STRIPE = 1 << 16
 #: Cells that a task gathers before it hands on what it has.
@@ -75,31 +75,32 @@ def stretches(values: np.ndarray, windows: Windows) -> Iterator[tuple[np.ndarray
         yield first + at, last - first, grams[anchors[first]], runs.at(first, last - 1 + length)
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    """The cell of each hash in both rows of the sketch."""
-    half = np.uint64(CELLS // 2 - 1)
-    return np.concatenate([hashes & half, ((hashes >> np.uint64(32)) & half) + np.uint64(CELLS // 2)])
+def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The cell of each hash in both rows of a sketch of ``size`` cells."""
+    half = np.uint64(size // 2 - 1)
+    return np.concatenate([hashes & half, ((hashes >> np.uint64(32)) & half) + np.uint64(size // 2)])
 
 
-def repeated_cells(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
-    """Bits of the merged sketch: whether a cell counted more than one of the rows' hashes.
+def sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int,
+           repeated: bool = True) -> np.ndarray:
+    """Bits of the merged sketch: whether a cell counted any of the rows' hashes, or more than one.
 
     Each task sends on, per stripe, the cells it saw once and more than once.
     Merging reads them one by one into two bitmaps of fixed size. The result
-    has CELLS bits whatever the input.
+    has ``size`` bits whatever the input.
     """
 
     def count(batches):
-        held, size = [], 0
+        held, gathered = [], 0
         for batch in batches:
             for found in hashes(batch):
-                held.append(_cells(found).astype(np.uint32))
-                size += len(held[-1])
-                if size >= GATHERED:
-                    yield _by_stripe(np.concatenate(held))
-                    held, size = [], 0
-        if size:
-            yield _by_stripe(np.concatenate(held))
+                held.append(_cells(found, size).astype(np.uint32))
+                gathered += len(held[-1])
+                if gathered >= GATHERED:
+                    yield _by_stripe(np.concatenate(held), size)
+                    held, gathered = [], 0
+        if gathered:
+            yield _by_stripe(np.concatenate(held), size)
 
     def merge(batches):
         once, more = {}, {}
@@ -109,33 +110,34 @@ def repeated_cells(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[
                 b = more.setdefault(stripe, np.zeros(STRIPE, dtype=bool))
                 new = np.frombuffer(single, dtype=np.uint16)
                 b[new[a[new]]] = True
-                b[np.frombuffer(several, dtype=np.uint16)] = True
+                for bits in (a, b):
+                    bits[np.frombuffer(several, dtype=np.uint16)] = True
                 a[new] = True
-        for stripe, bits in more.items():
+        for stripe, bits in (more if repeated else once).items():
             yield pa.RecordBatch.from_arrays([pa.array([stripe], pa.int32()), pa.array([np.packbits(bits).tobytes()])],
                                              ["stripe", "bits"])
 
     seen = rows.mapInArrow(count, "stripe int, once binary, more binary")
     merged = seen.repartition("stripe").mapInArrow(merge, "stripe int, bits binary")
-    bits = np.zeros(CELLS // 8, dtype=np.uint8)
+    bits = np.zeros(size // 8, dtype=np.uint8)
     for row in merged.toLocalIterator():
         bits[row["stripe"] * STRIPE // 8: (row["stripe"] + 1) * STRIPE // 8] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
-def _may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether both cells of each hash counted more than one."""
-    cells = _cells(hashes)
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether both cells of each hash are set."""
+    cells = _cells(hashes, len(bits) * 8)
     seen = (bits[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8))) & 1
     return (seen[: len(hashes)] & seen[len(hashes):]).astype(bool)
 
 
-def _by_stripe(cells: np.ndarray) -> pa.RecordBatch:
+def _by_stripe(cells: np.ndarray, size: int) -> pa.RecordBatch:
     cells = np.sort(cells)
     new = np.concatenate([[True], cells[1:] != cells[:-1]])
     single = new & np.concatenate([new[1:], [True]])
     stripes, once, more = [], [], []
-    bounds = np.searchsorted(cells, np.arange(0, CELLS + 1, STRIPE))
+    bounds = np.searchsorted(cells, np.arange(0, size + 1, STRIPE))
     for stripe, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         if a < b:
             part = (cells[a:b] - np.uint32(stripe * STRIPE)).astype(np.uint16)
@@ -164,7 +166,7 @@ def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
             for _, _, anchor, _ in stretches(windows.tokens(text), windows):
                 yield anchor
 
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs.select("text"), anchors))
+    shared = docs.sparkSession.sparkContext.broadcast(sketch(docs.select("text"), anchors, ANCHOR_CELLS))
     id_type = docs.schema["id"].dataType
 
     def find(batches):
@@ -175,7 +177,7 @@ def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
             ids, keys = batch.column("id").to_pylist(), batch.column("text_key").to_pylist()
             for id_, key, text in zip(ids, keys, texts(batch.column("text"))):
                 for start, count, anchor, content in stretches(windows.tokens(text), windows):
-                    keep = np.flatnonzero(_may_repeat(bits, anchor))
+                    keep = np.flatnonzero(_marked(bits, anchor))
                     if len(keep):
                         held.append((id_, key, start[keep], count[keep], anchor[keep], content[keep]))
                         size += len(keep)
@@ -202,19 +204,21 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
     place = F.struct("id", "start") if same_document else F.struct("id")
     earlier = F.col("first") < place
 
-    first = found.groupBy("anchor", "content").agg(
-        F.min(F.struct("id", "start", "text_key", "windows")).alias("holder"), F.count(F.lit(1)).alias("n"))
+    first = found.groupBy("content").agg(
+        F.min(F.struct("id", "start", "text_key", "windows", "anchor")).alias("holder"), F.count(F.lit(1)).alias("n"))
     first = staged(first, label)
     first_place = F.struct(*[F.col(f"holder.{c}").alias(c) for c in (("id", "start") if same_document else ("id",))])
-    again = first.where("n > 1").select("anchor", "content", first_place.alias("first"))
-    whole = found.join(again, ["anchor", "content"]).where(earlier)
+    again = first.where("n > 1").select("content", first_place.alias("first"))
+    whole = found.join(again, "content").where(earlier)
     whole = whole.select("id", "text_key", "start", (F.col("start") + F.col("windows") - 1 + windows.length).alias("end"))
 
     # Where stretches differ under one anchor, the first holder of each shows its windows one by one.
-    mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    open_ = first.join(mixed, "anchor").select("holder.*").groupBy("id", "text_key").agg(
+    holders = first.select("holder.*")
+    mixed = holders.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
+    open_ = holders.join(mixed, "anchor").groupBy("id", "text_key").agg(
         F.collect_list(F.struct("start", "windows")).alias("open"))
-    single = docs.join(open_, ["id", "text_key"]).select("id", "text_key", "text", "open")
+    open_ = staged(open_, label)
+    single = split_by_use(docs, open_)[0].join(open_, ["id", "text_key"]).select("id", "text_key", "text", "open")
     single = staged(single.mapInArrow(
         _single_windows(windows), f"id {docs.schema['id'].dataType.simpleString()}, text_key long, start long, "
                                   "content long"), label)
@@ -228,17 +232,42 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
         F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
+def split_by_use(docs: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that may be among ``used`` (id and text_key), and those that surely are not.
+
+    A sketch of the used ones tells, so that the text of the others need not
+    be shuffled to join the two.
+    """
+
+    def hashes(batch):
+        yield batch.column("_document").to_numpy().view(np.uint64)
+
+    columns, document = docs.columns, F.xxhash64("id", "text_key").alias("_document")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        sketch(used.select(document), hashes, DOCUMENT_CELLS, repeated=False))
+
+    def part(wanted: bool):
+        def keep(batches):
+            for batch in batches:
+                chosen = batch.filter(pa.array(_marked(shared.value, next(hashes(batch))) == wanted))
+                yield chosen.select(columns)
+        return docs.select("*", document).mapInArrow(keep, docs.schema)
+
+    return part(True), part(False)
+
+
 def _repeated_only(single: DataFrame) -> DataFrame:
     """Leave out windows that the sketch of their hashes counted once, before anything is shuffled."""
 
     def hashes(batch):
         yield batch.column("content").to_numpy().view(np.uint64)
 
-    shared = single.sparkSession.sparkContext.broadcast(repeated_cells(single.select("content"), hashes))
+    bits = sketch(single.select("content"), hashes, WINDOW_CELLS)
+    shared = single.sparkSession.sparkContext.broadcast(bits)
 
     def keep(batches):
         for batch in batches:
-            yield batch.filter(pa.array(_may_repeat(shared.value, next(hashes(batch)))))
+            yield batch.filter(pa.array(_marked(shared.value, next(hashes(batch)))))
 
     return single.mapInArrow(keep, single.schema)
 
@@ -281,7 +310,10 @@ def mask(size: int, ranges) -> np.ndarray:
 
 def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every document with its ranges, or null: id, text_key, text, ranges."""
-    return docs.join(ranges, ["id", "text_key"], "left").select("id", "text_key", "text", "ranges")
+    ranges = staged(ranges, "ranges")
+    used, others = split_by_use(docs, ranges)
+    joined = used.join(ranges, ["id", "text_key"], "left").select("id", "text_key", "text", "ranges")
+    return joined.unionByName(others.withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType)))
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
