@@ -197,7 +197,7 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
     ``docs`` has id, text_key and text. Earlier means a smaller id or, with
     ``same_document``, also a smaller start in the same document. Rows without
     an id take no part. Returns id, text_key and ranges (start, end), which
-    may overlap.
+    neither touch nor overlap.
     """
     docs = docs.where(F.col("id").isNotNull())
     found = staged(repeated_stretches(docs, windows), label)
@@ -213,7 +213,7 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
     whole = whole.select("id", "text_key", "start", (F.col("start") + F.col("windows") - 1 + windows.length).alias("end"))
 
     # Where stretches differ under one anchor, the first holder of each shows its windows one by one.
-    holders = first.select("holder.*")
+    holders = _repeated_only(first.select("holder.*"), "anchor")
     mixed = holders.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     open_ = holders.join(mixed, "anchor").groupBy("id", "text_key").agg(
         F.collect_list(F.struct("start", "windows")).alias("open"))
@@ -222,14 +222,34 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
     single = staged(single.mapInArrow(
         _single_windows(windows), f"id {docs.schema['id'].dataType.simpleString()}, text_key long, start long, "
                                   "content long"), label)
-    single = _repeated_only(single)
+    single = _repeated_only(single, "content")
     seen = single.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     seen = seen.where(F.col("first") < F.col("last")).drop("last")
     one = single.join(seen, "content").where(earlier)
     one = one.select("id", "text_key", "start", (F.col("start") + windows.length).alias("end"))
 
-    return whole.unionByName(one).groupBy("id", "text_key").agg(
+    ranges = whole.unionByName(one).groupBy("id", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return ranges.mapInArrow(_joined_ranges, f"id {docs.schema['id'].dataType.simpleString()}, text_key long, "
+                                             "ranges array<struct<start: long, end: long>>")
+
+
+def _joined_ranges(batches):
+    """Put ranges that touch or overlap together."""
+    for batch in batches:
+        starts, ends, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+        for item in batch.column("ranges"):
+            start, end = (item.values.field(c).to_numpy() for c in ("start", "end"))
+            order = np.argsort(start)
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            gaps = np.flatnonzero(start[1:] > reach[:-1])
+            starts.append(start[np.concatenate([[0], gaps + 1])])
+            ends.append(reach[np.concatenate([gaps, [len(reach) - 1]])])
+            offsets.append(offsets[-1] + len(starts[-1]))
+        pairs = pa.StructArray.from_arrays([np.concatenate(starts), np.concatenate(ends)], ["start", "end"])
+        ranges = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), ranges],
+                                         ["id", "text_key", "ranges"])
 
 
 def split_by_use(docs: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -256,20 +276,20 @@ def split_by_use(docs: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame
     return part(True), part(False)
 
 
-def _repeated_only(single: DataFrame) -> DataFrame:
-    """Leave out windows that the sketch of their hashes counted once, before anything is shuffled."""
+def _repeated_only(rows: DataFrame, column: str) -> DataFrame:
+    """Leave out rows whose hash in ``column`` a sketch counted once, before anything is shuffled."""
 
     def hashes(batch):
-        yield batch.column("content").to_numpy().view(np.uint64)
+        yield batch.column(column).to_numpy().view(np.uint64)
 
-    bits = sketch(single.select("content"), hashes, WINDOW_CELLS)
-    shared = single.sparkSession.sparkContext.broadcast(bits)
+    bits = sketch(rows.select(column), hashes, WINDOW_CELLS)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     def keep(batches):
         for batch in batches:
             yield batch.filter(pa.array(_marked(shared.value, next(hashes(batch)))))
 
-    return single.mapInArrow(keep, single.schema)
+    return rows.mapInArrow(keep, rows.schema)
 
 
 def _single_windows(windows: Windows):
