@@ -40,6 +40,10 @@ def made_up_texts() -> list[str | None]:
                      " ".join(prose(20) + shared + prose(RNG.randint(0, 30))))
     texts.append(" ".join((prose(30) * 5) + ["x"] * 200))
     texts.append(" ".join(prose(5000)))
+    # A passage of an earlier text twice in a later one, between other words than there.
+    passage, around = prose(60), (prose(40), prose(40))
+    texts.append(" ".join(prose(40) + passage + prose(40)))
+    texts.append(" ".join((around[0] + passage + around[1]) * 2))
     return texts
 
 

@@ -213,10 +213,16 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
     whole = whole.select("id", "text_key", "start", (F.col("start") + F.col("windows") - 1 + windows.length).alias("end"))
 
     # Where stretches differ under one anchor, the first holder of each shows its windows one by one.
-    holders = _repeated_only(first.select("holder.*"), "anchor")
+    holders = _repeated_only(first.select("holder.*", *([] if same_document else ["content", "n"])), "anchor")
     mixed = holders.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    open_ = holders.join(mixed, "anchor").groupBy("id", "text_key").agg(
-        F.collect_list(F.struct("start", "windows")).alias("open"))
+    holders = holders.join(mixed, "anchor")
+    open_ = holders.select("id", "text_key", "start", "windows")
+    if not same_document:
+        # Further copies in the holder's own document are not earlier than each other, so they show theirs too.
+        own = holders.where("n > 1").select("content", F.col("id").alias("_id"))
+        copies = found.join(own, "content").where(F.col("id") == F.col("_id"))
+        open_ = open_.unionByName(copies.select(open_.columns)).distinct()
+    open_ = open_.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("open"))
     open_ = staged(open_, label)
     single = split_by_use(docs, open_)[0].join(open_, ["id", "text_key"]).select("id", "text_key", "text", "open")
     single = staged(single.mapInArrow(
