@@ -192,3 +192,25 @@ def test_streams_keep_late_files_late_polls_and_bad_lines(spark, scratch_dir):
     assert S.read_points(spark, args["points_path"]).count() == ingest.points_with_order(raw, poll).count()
     lines = spark.read.parquet(args["store_path"] + "_quarantine")
     assert [r["line"] for r in lines.select("line").distinct().collect()] == ["{broken"]
+
+
+def test_new_posts_and_minute_counts_keep_polls_logged_late(spark, scratch_dir):
+    polls_path, landed = os.path.join(scratch_dir, "polls"), os.path.join(scratch_dir, "landed")
+    polls(spark, [(1, "Forum", 300)]).write.parquet(polls_path)
+
+    def run() -> tuple[list, list]:
+        out = []
+        for name, start, read in (("new", streams.start_new_posts, streams.read_new_posts),
+                                  ("counts", streams.start_minute_counts, streams.read_minute_counts)):
+            path = os.path.join(scratch_dir, name)
+            start(spark, landed, lambda: spark.read.parquet(polls_path), path, f"{path}_checkpoint").awaitTermination()
+            out.append(read(spark, path).collect())
+        return sorted(r["id"] for r in out[0]), sorted(r["n"] for r in out[1])
+
+    land(raw_posts(spark, [raw_post("p1", 1, 1000, 1100), raw_post("p2", 2, 1000, 1100), raw_post("p3", 2, 10, 1100),
+                           raw_post("later", 1, 10, 9000)]).coalesce(1), landed)
+    assert run() == (["p1"], [1])
+    polls(spark, [(2, "Forum", 300)]).write.mode("append").parquet(polls_path)
+    for at in (20_000, 30_000):
+        land(raw_posts(spark, [raw_post("later", 1, 10, at)]).coalesce(1), landed)
+        assert run() == (["p1", "p2"], [2])

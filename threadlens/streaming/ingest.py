@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from threadlens.models import registry
-from threadlens.operators.points import point_rows
 from threadlens.operators.posts import FETCH_KEY, flatten_raw, is_recent, with_poll
 from threadlens.plans.ingest import embedded_fetches, points_with_order
 from threadlens.plans.scoring import score_texts
@@ -107,6 +106,15 @@ def _write_batch(df: DataFrame, path: str, label: str) -> None:
      .partitionBy("batch").parquet(path))
 
 
+def _not_written(rows: DataFrame, path: str, label: str, key: list[str]) -> DataFrame:
+    """The rows whose key no other micro-batch has written."""
+    try:
+        written = rows.sparkSession.read.parquet(path)
+    except AnalysisException:
+        return rows
+    return rows.join(written.filter(F.col("batch") != label).select(*key), key, "left_anti").select(rows.columns)
+
+
 def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Callable[[], DataFrame],
                  vectors: DataFrame, store_path: str, points_path: str, checkpoint: str, name: str = "ingest",
                  fmt: str = "json", max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -144,25 +152,33 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Calla
     return _start(landed, handle, checkpoint, name, available_now, processing_time)
 
 
-def start_new_posts(spark: SparkSession, landed_path: str, polls: DataFrame, out_path: str,
-                    checkpoint: str, name: str = "new_posts", fmt: str = "json",
+def start_new_posts(spark: SparkSession, landed_path: str, polls: DataFrame | Callable[[], DataFrame],
+                    out_path: str, checkpoint: str, name: str = "new_posts", fmt: str = "json",
                     max_files_per_trigger: int | None = None, watermark: str = DEFAULT_WATERMARK,
                     available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
     """Recent fetches, each post id handled once: its earliest fetch by ``(ingested_at, poll_id)``.
 
     The stream drops replayed fetches, with state bounded by the watermark.
     Each micro-batch writes the earliest fetch of every id it brings, and
-    reading picks the earliest of those.
+    reading picks the earliest of those. Pass ``polls`` as a function to read
+    the poll log anew in each micro-batch; posts of unlogged polls wait under
+    ``<out_path>_waiting`` until a later micro-batch finds their poll.
     """
-    stream = landed_stream(spark, landed_path, fmt, max_files_per_trigger)
-    recent = (with_poll(flatten_raw(stream), polls).filter(is_recent()).select(*POST_COLUMNS)
+    stream = (landed_stream(spark, landed_path, fmt, max_files_per_trigger)
               .withWatermark("ingested_at", watermark).dropDuplicatesWithinWatermark(FETCH_KEY))
-    label_of = _labels(name, checkpoint)
+    label_of, base = _labels(name, checkpoint), out_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_earliest(batch), out_path, label_of(batch_id))
+        label, log = label_of(batch_id), _current(polls)
+        batch = batch.persist()
+        try:
+            ready = _with_waiting(batch, log, f"{base}_waiting", label)
+            recent = with_poll(flatten_raw(ready), log).filter(is_recent()).select(*POST_COLUMNS)
+            _write_batch(_earliest(_not_written(recent, out_path, label, FETCH_KEY)), out_path, label)
+        finally:
+            batch.unpersist()
 
-    return _start(recent, handle, checkpoint, name, available_now, processing_time)
+    return _start(stream, handle, checkpoint, name, available_now, processing_time)
 
 
 def _earliest(posts: DataFrame) -> DataFrame:
@@ -177,38 +193,45 @@ def read_new_posts(spark: SparkSession, out_path: str) -> DataFrame:
     return _earliest(spark.read.parquet(out_path))
 
 
-def start_minute_counts(spark: SparkSession, landed_path: str, polls: DataFrame, out_path: str,
-                        checkpoint: str, name: str = "minute_counts", fmt: str = "json",
+def start_minute_counts(spark: SparkSession, landed_path: str, polls: DataFrame | Callable[[], DataFrame],
+                        out_path: str, checkpoint: str, name: str = "minute_counts", fmt: str = "json",
                         max_files_per_trigger: int | None = None, watermark: str = "10 minutes",
                         available_now: bool = True, processing_time: str | None = "1 minute") -> StreamingQuery:
-    """Live count of points per one-minute window of ingest time, emitted once a window is complete.
+    """Live points per one-minute window of ingest time, emitted once a window is complete.
 
-    Points are de-duplicated on ``(tag, ts)`` within the watermark and counted
-    in tumbling windows; append mode writes each window once, after the
-    watermark has passed its end.
+    The stream holds the distinct fetches of open windows; append mode emits
+    them once the watermark has passed the window's end. Recent ones are
+    written as points, which reading counts. ``polls`` is used as in
+    :func:`start_new_posts`: points of a poll logged late join their window
+    with the first micro-batch that finds the poll.
     """
-    # The watermark is taken on every arriving row, before the recency filter,
-    # so any later arrival (the next poll) moves it and closes earlier windows.
+    # The watermark is taken on every arriving row, so any later arrival (the next poll) closes earlier windows.
     stream = landed_stream(spark, landed_path, fmt, max_files_per_trigger).withWatermark("ingested_at", watermark)
-    recent = with_poll(flatten_raw(stream), polls).filter(is_recent())
-    points = point_rows(recent).dropDuplicatesWithinWatermark(["tag", "ts"])
-    counts = (points.groupBy(F.window("ingested_at", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), "n"))
-
-    label_of = _labels(name, checkpoint)
+    window = F.window("ingested_at", "1 minute").alias("w")
+    at = F.timestamp_micros(F.unix_micros("ingested_at")).alias("at")  # a plain value; the window is the event time
+    fetched = (flatten_raw(stream).groupBy(window, *FETCH_KEY, "time", at)
+               .agg(F.count(F.lit(1)).alias("copies"))
+               .select(F.col("w.start").alias("window_start"), *FETCH_KEY, "time", F.col("at").alias("ingested_at")))
+    label_of, base = _labels(name, checkpoint), out_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_path, label_of(batch_id))
+        label, log = label_of(batch_id), _current(polls)
+        batch = batch.persist()
+        try:
+            ready = with_poll(_with_waiting(batch, log, f"{base}_waiting", label), log).filter(is_recent())
+            points = ready.select("window_start", F.col("id").alias("tag"),
+                                  F.date_trunc("second", "ingested_at").alias("ts")).distinct()
+            _write_batch(_not_written(points, out_path, label, ["tag", "ts"]), out_path, label)
+        finally:
+            batch.unpersist()
 
-    writer = (counts.writeStream.queryName(name).outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _start(fetched, handle, checkpoint, name, available_now, processing_time)
 
 
 def read_minute_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("window_start", F.col("n").cast("long"))
+    """Points per window that has any, each ``(tag, ts)`` once."""
+    points = spark.read.parquet(out_path).select("window_start", "tag", "ts").distinct()
+    return points.groupBy("window_start").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_topic_counts(spark: SparkSession, landed_path: str, out_path: str, checkpoint: str,
