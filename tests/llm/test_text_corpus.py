@@ -157,6 +157,18 @@ def test_personal_data_offsets_and_checks(spark):
     assert clean.startswith("é mail [email], host [ip] not 10.0.0.256; [card] or")
 
 
+def test_loosely_written_personal_data_is_added(spark):
+    # Invented addresses and numbers.
+    loose = {1: ("email", "anna.b (at) host (dot) org"), 2: ("phone", "(555) 010-9999"), 3: ("card", "4111.1111.1111.1111"),
+             4: ("ip", "2001:db8:0:0:0:ff00:42:8329"), 5: ("phone", "555-010-9999"), 6: ("email", "anna[at]host[dot]org")}
+    other = {11: "order 555-010-9999", 12: "on 2024-01-15 10 30", 13: "of 100 200 300 400", 14: "4111.1111.1111.1112",
+             15: "version 192.168.100.300", 16: "you @ 10.30", 17: "me @ home. Then"}
+    rows = [(i, f"so {t}. Then we") for i, (_, t) in loose.items()] + [(i, f"so {t} we") for i, t in other.items()]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r["id"]: (r["b"], r["s"]) for r in found.select("id", described("base").alias("b"), described("spans").alias("s")).collect()}
+    assert got == {i: ("", f"{kind}:3:{3 + len(t)}") for i, (kind, t) in loose.items()} | {i: ("", "") for i in other}
+
+
 def test_language_model_scores(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b"), (3, "z"), (4, None)], "doc_id long, text string")
     got = {r["id"]: r for r in score_documents(docs).collect()}

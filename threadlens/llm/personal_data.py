@@ -2,11 +2,15 @@
 
 Four patterns with checks (a valid checksum, a plausible number of digits)
 find e-mail addresses, IP addresses, card numbers and phone numbers. Looser
-patterns propose further spans, which may overlap. Gradient-boosted trees
-score the proposals by their format and by the text around them; they learn
-from how proposals of the same look fare against the rules. A proposal is
-redacted if its score passes its kind's threshold, which is calibrated on
-proposals that the trees did not see. All of it is DataFrame operations.
+patterns propose further spans, which may overlap. Those that cannot be what
+they look like, such as a card number with a wrong checksum, are dropped.
+Gradient-boosted trees score the others by their format and by the text around
+them. They learn from cases made out of the clear matches and a few invented
+ones: rewritten as people write them loosely, these are personal data; dates,
+number lists and the same digits after words like "order" or "version" are not.
+A proposal is redacted if its score passes its kind's threshold, which is
+calibrated on cases that the trees did not see. All of it is DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.repeats import keyed
@@ -30,8 +34,8 @@ _BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9A-Fa-f:.])(?:[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}|[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+){7})(?![0-9A-Fa-f:.])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?:(?:\.| \. | ?(?:\(dot\)|\[dot\]) ?)[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9A-Fa-f:.])(?:[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}|[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+){7})(?![0-9A-Fa-f:]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}+(?:[\x20.-]?[0-9]{2,6}+){2,4}+(?![0-9])",
     "phone": r"(?<![0-9])[+(]?[0-9]{1,4}+\)?(?:[\x20./-]{1,2}+\(?[0-9]{2,5}+\)?){2,5}+(?![0-9])",
 }
@@ -79,6 +83,13 @@ def _valid(span: Column) -> Column:
             .otherwise(F.length(digits).between(10, 15)))
 
 
+def _possible(span: Column) -> Column:
+    """Whether a loose match can be what its kind says."""
+    four_parts = span["match"].rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$")
+    return F.when(span["kind"] == 1, F.contains(span["match"], F.lit(":")) | _valid(span)).otherwise(
+        _valid(span) & ~((span["kind"] == 3) & four_parts))
+
+
 def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
@@ -103,21 +114,87 @@ def _features(span: Column) -> dict[str, Column]:
         "says_mail": says("mail|contact|@"), "says_call": says("phone|tel|call|fax|mobile"),
         "says_card": says("card|visa|account|pay"), "says_host": says(r"\bip\b|host|server|address"),
         "says_number": says("version|isbn|order|invoice|token|number"),
+        "date": match.rlike(r"^(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9]").cast("double"),
+        "isbn": match.rlike("^97[89][ -]").cast("double"), "ends_in_digit": match.rlike("[0-9]$").cast("double"),
+        "even": match.rlike(r"^(?:[0-9]{3}(?:[ .][0-9]{3})+|[0-9]{4}(?:[ .][0-9]{4})+)$").cast("double"),
+        "pairs": match.rlike("^[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2})+$").cast("double"),
     }
 
 
-def _score(proposals: DataFrame, sample: int, precision: float, rounds: int) -> DataFrame | None:
-    """Proposals that the trees accept, or None if there is nothing to learn from."""
+def _invented(spark: SparkSession) -> DataFrame:
+    """Clear matches of every kind, for corpora that hold few."""
+    code = F.md5(F.col("id").cast("string"))
+    digits = F.lpad(F.conv(F.substring(code, 1, 12), 16, 10), 16, "4")
+    letters = F.translate(code, "0123456789", "ghijklmnop")
+    name = F.concat(F.substring(letters, F.lit(1), F.lit(2) + F.col("id").cast("int") % 9),
+                    F.when(F.col("id") % 3 == 0, F.concat(F.lit("."), F.substring(digits, 9, 2))).otherwise(F.lit("")))
+    phone = F.regexp_replace(F.substring(digits, 7, 10), "^(...)(...)", "+1 ($1) $2-")
+    forms = F.array(F.concat(name, F.lit("@"), F.substring(letters, 20, 6), F.lit(".org")),
+                    F.concat(F.lit("10.0.0."), F.col("id").cast("string")), digits, phone)
+    each = spark.range(200).select(F.posexplode(forms).alias("kind", "match"))
+    return each.select("kind", "match", F.lit(" ").alias("before"), F.lit(" ").alias("after"))
+
+
+def _cases() -> Column:
+    """Labelled cases made from a clear match: its loose forms, and what only looks like them."""
+    match, place = F.col("match"), F.col("place")
+    name, host = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+    digits, code = _digits(match), F.md5(match)
+    last = F.substring(digits, -10, 10)
+
+    def grouped(text: Column, size: int, mark: str) -> Column:
+        return F.regexp_replace(text, f"(.{{{size}}})(?=.)", f"$1{mark}")
+
+    def shaped(form: str) -> Column:
+        return F.regexp_replace(last, "^(..)(.)(.)(..)(....)$", form)
+
+    def one_of(*forms: Column) -> Column:
+        return F.element_at(F.array(*forms), (F.pmod(F.shiftright(place, 8), F.lit(len(forms))) + 1).cast("int"))
+
+    def by_kind(*forms: Column) -> Column:
+        return F.element_at(F.array(*forms), F.col("kind") + 1)
+
+    loose = by_kind(
+        one_of(F.concat(name, F.lit(" (at) "), F.replace(host, F.lit("."), F.lit(" (dot) "))),
+               F.concat(name, F.lit("[at]"), F.replace(host, F.lit("."), F.lit("[dot]"))),
+               F.concat(name, F.lit(" (at) "), host), F.concat(name, F.lit(" @ "), host)),
+        one_of(grouped(code, 4, ":"), F.concat(F.lit("2001:db8:0:0:0:"), F.substring(grouped(code, 4, ":"), 1, 14))),
+        grouped(digits, 4, "."),
+        one_of(shaped("($1$2) $3$4-$5"), shaped("$1$2-$3$4-$5"), shaped("$1$2.$3$4.$5"), shaped("1 $1$2 $3$4 $5"),
+               grouped(last, 2, " "), F.substring(match, 2, 40)))
+    other = by_kind(
+        F.concat(name, F.lit(" @ 10."), F.substring(F.regexp_replace(code, "[a-f]", "3"), 1, 2)),
+        grouped(F.substring(code, 1, 16), 2, ":"), F.lit(None).cast("string"),
+        one_of(shaped("20$1-0$2-1$3 $4 30"), grouped(F.concat(last, F.lit("00")), 3, " "),
+               grouped(F.concat(last, F.lit("00")), 4, " "), shaped("978-$1-$2$3$4-$5")))
+    fitting = by_kind(*map(F.lit, ("mail: ", "ip address ", "card number ", "phone number ")))
+    misfit = one_of(*map(F.lit, ("version ", "order ", "isbn ", "invoice ", "token ", "number ")))
+
+    def case(form: Column, before: Column, label: Column) -> Column:
+        return F.struct(F.struct("kind", form.alias("match"), before.alias("before"), "after").alias("span"),
+                        label.cast("double").alias("label"))
+
+    # An address after such a word is still one.
+    return F.array(case(loose, F.col("before"), F.lit(1)), case(loose, fitting, F.lit(1)),
+                   case(loose, misfit, F.col("kind") == 0), case(other, F.col("before"), F.lit(0)))
+
+
+def _score(found: DataFrame, proposals: DataFrame, sample: int, precision: float, rounds: int) -> DataFrame:
+    """Proposals that the trees accept."""
     names = list(_features(F.col("span")))
-    ready = VectorAssembler(inputCols=names, outputCol="features").transform(
-        proposals.withColumns(_features(F.col("span"))).withColumn("label", F.col("clear").cast("double")))
-    place = F.xxhash64("span.match", "span.before", "span.after")
-    drawn = staged(ready.select("features", "label", F.col("span.kind").alias("kind"), place.alias("place"))
-                   .dropDuplicates(["place", "kind"]).orderBy("place").limit(2 * sample), "pii-sample").coalesce(1)
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    clear = found.select(F.explode("base").alias("s")).select("s.kind", "s.match", "s.before", "s.after")
+    place = F.xxhash64("match", "before", "after").alias("place")
+    clear = clear.select("*", place).dropDuplicates(["place", "kind"])
+    source = _invented(found.sparkSession).select("*", place)
+    for kind in range(len(KINDS)):
+        source = source.unionByName(clear.where(F.col("kind") == kind).orderBy("place").limit(sample // len(KINDS)))
+    cases = source.select("place", F.explode(_cases()).alias("c")).select("place", "c.*")
+    fits = F.element_at(F.array(*[F.col("span.match").rlike(f"^(?:{_LOOSE[k]})$") for k in KINDS]), F.col("span.kind") + 1)
+    drawn = assembler.transform(cases.where(fits).withColumns(_features(F.col("span"))))
+    drawn = staged(drawn.select("features", "label", F.col("span.kind").alias("kind"), "place"), "pii-sample").coalesce(1)
     learn, judge = drawn.where("place % 2 = 0"), drawn.where("place % 2 <> 0")
-    if learn.agg(F.count_distinct("label")).first()[0] < 2:
-        return None
-    model = GBTClassifier(maxIter=rounds, maxDepth=3, seed=5, checkpointInterval=-1).fit(learn)
+    model = GBTClassifier(maxIter=rounds, maxDepth=5, seed=5, checkpointInterval=-1).fit(learn)
     chance = vector_to_array("probability")[1]
     # At most 101 steps a kind.
     steps = model.transform(judge).groupBy("kind", F.floor(chance * 100).alias("step")).agg(
@@ -132,6 +209,7 @@ def _score(proposals: DataFrame, sample: int, precision: float, rounds: int) ->
                 limit = row["step"] / 100
         limits.append(limit)
     limit = F.element_at(F.array(*map(F.lit, limits)), F.col("span.kind") + 1)
+    ready = assembler.transform(proposals.withColumns(_features(F.col("span"))))
     return model.transform(ready).withColumn("score", chance).where(F.col("score") >= limit)
 
 
@@ -139,9 +217,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        precision: float = 0.98, rounds: int = 8) -> DataFrame:
     """Spans of personal data in every whole text.
 
-    The trees learn from at most ``sample`` distinct proposals and as many set
-    their thresholds, at which ``precision`` of what they accept is to be
-    right. Returns id, text_key, base and spans, both lists of start, kind
+    The trees learn from cases made out of at most ``sample`` distinct clear
+    matches, half of which set their thresholds, at which ``precision`` of the
+    accepted cases is to be right. Returns id, text_key, base and spans, both lists of start, kind
     (position in KINDS) and end, sorted; ``spans`` holds the base spans and
     those added. Offsets count code points. Null and empty texts have none. An
     added span never overlaps a base span. Repeated rows repeat their result.
@@ -152,25 +230,24 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     loose = F.concat(*[_spans(text, _LOOSE[k], _NEEDS[k], i) for i, k in enumerate(KINDS)])
     found = staged(rows.select("id", "text_key", base.alias("base"), loose.alias("loose")), "pii")
 
-    hits = F.exists("base", lambda b: _overlap(b, F.col("span")))
-    clear = F.exists("base", lambda b: _overlap(b, F.col("span")) & (b["kind"] == F.col("span")["kind"]))
     proposals = found.select("id", "text_key", "base", F.explode("loose").alias("span"))
-    proposals = proposals.select("id", "text_key", "span", hits.alias("known"), clear.alias("clear"))
-    accepted = _score(proposals, sample, precision, rounds)
+    proposals = proposals.where(_possible(F.col("span")) & ~F.exists("base", lambda b: _overlap(b, F.col("span"))))
+    proposals = proposals.select("id", "text_key", "span")
     plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    found = found.select("id", "text_key", F.array_sort(plain).alias("base"))
-    if accepted is None:
-        return found.withColumn("spans", F.col("base"))
+    result = found.select("id", "text_key", F.array_sort(plain).alias("base"))
+    if proposals.isEmpty():
+        return result.withColumn("spans", F.col("base"))
+    accepted = _score(found, proposals, sample, precision, rounds)
     picked = F.struct(-F.col("score"), F.col("span.start").alias("start"), F.col("span.kind").alias("kind"),
                       F.col("span.end").alias("end")).alias("p")
-    added = accepted.where("not known").select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), picked)
+    added = accepted.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), picked)
     added = added.groupBy("_id", "_key").agg(F.array_sort(F.collect_set("p")).alias("p"))
     # Best first; a span that overlaps a better one is left out.
     keep = F.aggregate("p", F.array().cast("array<struct<start: int, kind: int, end: int>>"), lambda done, s: F.when(
         F.exists(done, lambda d: _overlap(d, s)), done).otherwise(
         F.concat(done, F.array(F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))))
     added = added.select("_id", "_key", keep.alias("added"))
-    out = found.join(added, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+    out = result.join(added, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     return out.select("id", "text_key", "base", F.array_sort(F.when(
         F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))).alias("spans"))
 
