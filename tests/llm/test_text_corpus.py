@@ -169,6 +169,13 @@ def test_loosely_written_personal_data_is_added(spark):
     assert got == {i: ("", f"{kind}:3:{3 + len(t)}") for i, (kind, t) in loose.items()} | {i: ("", "") for i in other}
 
 
+def test_card_numbers_with_a_mark_between_all_digits(spark):
+    # Invented card numbers with a valid checksum.
+    docs = spark.createDataFrame([(1, "x " + " ".join("4111111111111111")), (2, "-".join("4111111111111111"))], "doc_id long, text string")
+    got = {r["id"]: r["d"] for r in find_personal_data(docs).select("id", described("base").alias("d")).collect()}
+    assert got == {1: "card:2:33", 2: "card:0:31"}
+
+
 def test_language_model_scores(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b"), (3, "z"), (4, None)], "doc_id long, text string")
     got = {r["id"]: r for r in score_documents(docs).collect()}

@@ -40,7 +40,7 @@ _LOOSE = {
     "phone": r"(?<![0-9])[+(]?[0-9]{1,4}+\)?(?:[\x20./-]{1,2}+\(?[0-9]{2,5}+\)?){2,5}+(?![0-9])",
 }
 #: A cheap test that a text can hold a match at all.
-_NEEDS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]|:[0-9A-Fa-f]+:", "card": r"[0-9]{2}", "phone": r"[0-9]"}
+_NEEDS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]|:[0-9A-Fa-f]+:", "card": r"[0-9][\x20.-]?[0-9]", "phone": r"[0-9]"}
 _SPAN = "array<struct<start: int, kind: int, end: int, match: string, before: string, after: string>>"
 _AROUND = 16
 
