@@ -157,6 +157,13 @@ def test_personal_data_offsets_and_checks(spark):
     assert clean.startswith("é mail [email], host [ip] not 10.0.0.256; [card] or")
 
 
+def test_card_numbers_with_a_mark_between_all_digits(spark):
+    # Invented card numbers with a valid checksum.
+    docs = spark.createDataFrame([(1, "x " + " ".join("4111111111111111")), (2, "-".join("4111111111111111"))], "doc_id long, text string")
+    got = {r["id"]: r["d"] for r in find_personal_data(docs).select("id", described("base").alias("d")).collect()}
+    assert got == {1: "card:2:33", 2: "card:0:31"}
+
+
 def test_loosely_written_personal_data_is_added(spark):
     # Invented addresses and numbers.
     loose = {1: ("email", "anna.b (at) host (dot) org"), 2: ("phone", "(555) 010-9999"), 3: ("card", "4111.1111.1111.1111"),
@@ -169,13 +176,6 @@ def test_loosely_written_personal_data_is_added(spark):
     assert got == {i: ("", f"{kind}:3:{3 + len(t)}") for i, (kind, t) in loose.items()} | {i: ("", "") for i in other}
 
 
-def test_card_numbers_with_a_mark_between_all_digits(spark):
-    # Invented card numbers with a valid checksum.
-    docs = spark.createDataFrame([(1, "x " + " ".join("4111111111111111")), (2, "-".join("4111111111111111"))], "doc_id long, text string")
-    got = {r["id"]: r["d"] for r in find_personal_data(docs).select("id", described("base").alias("d")).collect()}
-    assert got == {1: "card:2:33", 2: "card:0:31"}
-
-
 def test_language_model_scores(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b"), (3, "z"), (4, None)], "doc_id long, text string")
     got = {r["id"]: r for r in score_documents(docs).collect()}
@@ -259,6 +259,14 @@ def test_empty_tables(empty, spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    first = [f"w{i}" for i in range(200)]
+    near = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(first)]  # 176 of 216 runs of words in common
+    far = [f"other{i}" if i % 36 == 20 else w for i, w in enumerate(first)]  # 171 of 221
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([first, near, far])], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     raw = spark.read.parquet(f"{folder}/documents.parquet")

@@ -23,10 +23,10 @@ from threadlens.llm.hashing import FOLDED_VALUES, PIECE, Runs, mix, texts, word_
 from threadlens.llm.repeats import keyed
 from threadlens.llm.tables import staged
 
-#: Signature coordinates, in runs of RUN. At a similarity of 0.85 a pair misses all runs once in four million.
+#: Signature coordinates, in runs of RUN. A pair misses all runs once in four million at a similarity of 0.85, in 100,000 at 0.80.
 COORDINATES, RUN = 48, 3
-#: Collisions that a pair needs. At 0.85, 41 are expected and fewer than 28 come once in ten million.
-MATCHES = 28
+#: Collisions that a pair needs from a percentage on. At 0.85, fewer than 28 come twice in a million; at 0.80, fewer than 23 once in six.
+MATCHES = {85: 28, 80: 23}
 #: Members of a list that one block takes.
 BLOCK = 1024
 
@@ -116,9 +116,10 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
 def linked(signatures: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set it is connected to through links among the given ones."""
     n = len(sets)
+    matches = next(m for least, m in MATCHES.items() if percent >= least)
     close = np.zeros((n, n), dtype=bool)
     for at in range(0, n, 64):
-        close[at: at + 64] = (signatures[at: at + 64, None] == signatures[None]).sum(axis=2) >= MATCHES
+        close[at: at + 64] = (signatures[at: at + 64, None] == signatures[None]).sum(axis=2) >= matches
     np.fill_diagonal(close, False)
     label = np.arange(n)
     some = np.flatnonzero(close.any(axis=1))
