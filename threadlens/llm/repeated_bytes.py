@@ -1,12 +1,9 @@
 """Removal of byte strings that already occur earlier in the corpus.
 
-This is a suffix sort that stops at the threshold length and goes from the
-most significant digit on. Suffixes enter at anchors that their content picks.
-The first digit is the anchor: a merged histogram of its values drops every
-suffix that is alone in its bucket. The second digit is the text around the
-anchor, which leaves whole stretches equal or different. The last pass takes
-single suffixes, only from buckets that still hold different ones. Groups
-that are equal through the last digit are exactly the repeated strings.
+No suffix is sorted. Strings are grouped by hashes of their content: a merged
+sketch first drops those whose anchor, a short run that their content picks,
+occurs once. Whole stretches of neighbouring strings are then compared by one
+hash each, and single strings only where different stretches share an anchor.
 """
 
 from __future__ import annotations
