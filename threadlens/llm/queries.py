@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.llm import byte_bpe, language_id, language_model, near_duplicates, nearest, repeated_bytes
 from threadlens.llm import contamination as benchmark_passages
 from threadlens.llm import personal_data as personal
-from threadlens.llm import repeated_words, sharding
+from threadlens.llm import repeated_words, secret_scan, sharding, token_alignment
 from threadlens.llm.tables import table
 
 
@@ -83,3 +83,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a word-pair model of the whole corpus finds each document."""
     return language_model.score_documents(table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "log_score")
+
+
+def token_alignment_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE and a vocabulary of pieces cut every document, and which of their tokens go together."""
+    found = token_alignment.align(table(spark, folder, "documents"), token_alignment.default_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and other secrets in every document."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {i})) as long)").alias(f"n_{kind}")
+              for i, kind in enumerate(secret_scan.KINDS[:3])]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(secret_scan.described("base"), 256).alias("base_sha256"),
+                        secret_scan.described("spans").alias("spans"))
