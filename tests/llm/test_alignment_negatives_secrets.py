@@ -32,7 +32,7 @@ def pair():
 def made_up_texts() -> list[str | None]:
     """Invented texts with odd white space, scripts without spaces, special strings and one very long text."""
     words = ["the", "Zusammenhang", "naïve", "don't", "1234567", "😀👍", "x_y", "\tif", "東京都", "á", "END", "..."]
-    long = " ".join(RNG.choices(words, k=2000)) + "é" * 2000 + " " + " ".join(RNG.choices(words, k=9000))
+    long = " ".join(RNG.choices(words, k=2000)) + "é" * 2000 + " " + " ".join(RNG.choices(words, k=12000))
     return [None, "", " ", "  two  spaces ", "one", "one", "a▁b", "<|endoftext|> </s> <0x0A>", "　x  y", long] + [
         " ".join(RNG.choices(words, k=RNG.randint(1, 60))) for _ in range(12)]
 
@@ -58,7 +58,7 @@ def aligned_by_hand(pair, texts):
             while at < len(spans[1]) and spans[1][at][0] < end:
                 links.append((i, spans[1][at][2]))
                 at += 1
-        common = sorted({s[1] for s in spans[0]} & {s[1] for s in spans[1]})
+        common = np.intersect1d(*[[s[1] for s in side] for side in spans])
         groups = [["", ""] for _ in common]
         for side in (0, 1):
             for _, end, i in spans[side]:
@@ -88,8 +88,8 @@ def test_fragments_join_to_the_whole_in_any_order(pair, size):
     text = " ".join(t for t in made_up_texts()[6:] if t and "▁" not in t and len(t) < 5000)
     parts = [pair.fragment(*r) for r in token_alignment.ranges(text, size)]
     halves = reduce(add, parts[: len(parts) // 3]) + (reduce(add, parts[len(parts) // 3:]))
-    whole = token_alignment.Fragment(*(np.frombuffer(x, np.int32) for x in pair.encode(text)[:2]))
-    sizes = [np.cumsum(np.frombuffer(x, np.int32)) for x in pair.encode(text)[2:4]]
+    whole = token_alignment.Fragment(*(np.frombuffer(x, np.int32) for x in pair.encode([text])[0][:2]))
+    sizes = [np.cumsum(np.frombuffer(x, np.int32)) for x in pair.encode([text])[0][2:4]]
     for joined in (halves, reduce(lambda right, left: left + right, reversed(parts))):
         assert joined.exact and np.array_equal(joined.a, whole.a) and np.array_equal(joined.b, whole.b)
         assert np.array_equal(joined.cut_a, sizes[0]) and np.array_equal(joined.cut_b, sizes[1])

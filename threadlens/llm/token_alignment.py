@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import accumulate
@@ -79,6 +80,7 @@ class TokenizerPair:
 
     def _parts(self):
         if self._built is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
             a = Tokenizer.from_str(self.byte_level)
             a.encode_special_tokens = True
             b = SentencePieceProcessor(model_proto=self.pieces)
@@ -100,31 +102,46 @@ class TokenizerPair:
         self._parts()
         return self._lengths
 
-    def _word(self, word: str) -> tuple[bytes, bytes, bytes, bytes, bool]:
-        a, b, a_bytes, b_bytes, known = self._parts()
-        a_ids, b_ids = a.encode(" " + word, add_special_tokens=False).ids, b.encode(word)
-        a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
-        exact = b" " + word.encode() == b"".join(a_tokens) == b"".join(b_tokens)
-        ends = {end: i for i, end in enumerate(accumulate(map(len, a_tokens)), 1)}
-        cuts = [(ends[end], i) for i, end in enumerate(accumulate(map(len, b_tokens)), 1) if end in ends]
-        sizes = np.diff(np.array([(0, 0), *cuts], np.int32), axis=0)
-        found = (np.array(a_ids, np.int32).tobytes(), np.array(b_ids, np.int32).tobytes(), sizes[:, 0].tobytes(),
-                 sizes[:, 1].tobytes(), exact)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[word] = found
+    def _learn(self, words: list[str]) -> dict[str, tuple[bytes, bytes, bytes, bytes, bool]]:
+        """Packed ids of A and B, packed numbers of A and B tokens in each group, and exactness, by word."""
+        a, b, a_bytes, b_bytes, _ = self._parts()
+        found = {}
+        encoded = a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
+        for word, a_ids, b_ids in zip(words, encoded, b.encode(words, num_threads=1)):
+            a_ids = a_ids.ids
+            a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
+            exact = b" " + word.encode() == b"".join(a_tokens) == b"".join(b_tokens)
+            a_of_end = {end: i for i, end in enumerate(accumulate(map(len, a_tokens)), 1)}
+            size_a, size_b, last_a, last_b = [], [], 0, 0
+            for i, end in enumerate(accumulate(map(len, b_tokens)), 1):
+                if end in a_of_end:
+                    size_a.append(a_of_end[end] - last_a)
+                    size_b.append(i - last_b)
+                    last_a, last_b = a_of_end[end], i
+            found[word] = *[array("i", x).tobytes() for x in (a_ids, b_ids, size_a, size_b)], exact
         return found
 
-    def encode(self, text: str) -> tuple[bytes, bytes, bytes, bytes, bool]:
-        """Packed ids of A and B, packed numbers of A and B tokens of each group, and whether the bytes are the text's."""
-        known, new = self._parts()[-1].get, self._word
-        a, b, size_a, size_b, exact = zip(*[known(word) or new(word) for word in _CUT.split(text)])
-        return b"".join(a), b"".join(b), b"".join(size_a), b"".join(size_b), all(exact)
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes, bytes, bytes, bool]]:
+        """For each text, what ``_learn`` gives for its words, joined."""
+        known, split = self._parts()[-1], [_CUT.split(text) for text in texts]
+        new = self._learn(list({word for words in split for word in words if word not in known}))
+        if len(known) + len(new) > REMEMBERED:
+            # Words of these texts stay for now.
+            new |= {word: known[word] for words in split for word in words if word in known}
+            known.clear()
+        known.update(new)
+        out = []
+        for words in split:
+            a, b, size_a, size_b, exact = zip(*map(known.__getitem__, words))
+            out.append((b"".join(a), b"".join(b), b"".join(size_a), b"".join(size_b), all(exact)))
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return out
 
     def fragment(self, text: str, start: int, stop: int) -> Fragment:
         """The tokens of a space and ``text`` that end after byte ``start`` and at most at byte ``stop``."""
-        *packed, exact = self.encode(text)
+        *packed, exact = self.encode([text])[0]
         if not exact:
             return Fragment(exact=False)
         parts, inside = [np.frombuffer(p, np.int32) for p in packed], None
@@ -179,8 +196,9 @@ def _encode(shared):
     def run(batches):
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                rows = [shared.value.encode(t) if t else (b"",) * 5 for t in part.column("text").to_pylist()]
-                rows = [row[:4] if row[4] else (b"",) * 4 for row in rows]
+                texts = part.column("text").to_pylist()
+                rows = [row[:4] if text and row[4] else (b"",) * 4
+                        for text, row in zip(texts, shared.value.encode([text or "" for text in texts]))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key")] + [pa.array(c, pa.binary()) for c in zip(*rows)],
                     ["id", "text_key", "a", "b", "size_a", "size_b"])
