@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ from operator import add
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from threadlens.llm import hard_negatives as hard
 from threadlens.llm import secret_scan, token_alignment
@@ -29,6 +31,14 @@ def pair():
     return token_alignment.default_tokenizers()
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    """The library that the byte-level vocabulary was made for."""
+    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
+
+
 def made_up_texts() -> list[str | None]:
     """Invented texts with odd white space, scripts without spaces, special strings and one very long text."""
     words = ["the", "Zusammenhang", "naïve", "don't", "1234567", "😀👍", "x_y", "\tif", "東京都", "á", "END", "..."]
@@ -37,13 +47,13 @@ def made_up_texts() -> list[str | None]:
         " ".join(RNG.choices(words, k=RNG.randint(1, 60))) for _ in range(12)]
 
 
-def aligned_by_hand(pair, texts):
+def aligned_by_hand(pair, tokenizer, texts):
     """Overlaps of all token pairs, one text at a time."""
-    a, b, a_bytes, b_bytes, _ = pair._parts()
+    _, b, a_bytes, b_bytes, *_ = pair._tokenizers()
     found, counts = [], Counter()
     for text in texts:
         spans = []
-        for ids, tokens in ((a.encode(" " + (text or ""), add_special_tokens=False).ids, a_bytes), (b.encode(text or ""), b_bytes)):
+        for ids, tokens in ((tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids, a_bytes), (b.encode(text or ""), b_bytes)):
             ends = np.cumsum([len(tokens[i]) for i in ids]).tolist()
             whole = b"".join(tokens[i] for i in ids) == (" " + (text or "")).encode()
             spans.append([(end - len(tokens[i]), end, i) for i, end in zip(ids, ends)] if text and whole else None)
@@ -74,11 +84,11 @@ def aligned_by_hand(pair, texts):
             for f in found]
 
 
-def test_alignment_matches_brute_force(spark, pair):
+def test_alignment_matches_brute_force(spark, pair, tokenizer):
     texts = made_up_texts()
     got = {r["id"]: r for r in token_alignment.align(frame(spark, texts), pair).collect()}
     columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
-    for i, want in enumerate(aligned_by_hand(pair, texts)):
+    for i, want in enumerate(aligned_by_hand(pair, tokenizer, texts)):
         assert tuple(got[i][c] for c in columns) == want, texts[i] and texts[i][:40]
     assert token_alignment.align(frame(spark, []), pair).count() == 0
 
@@ -88,11 +98,11 @@ def test_fragments_join_to_the_whole_in_any_order(pair, size):
     text = " ".join(t for t in made_up_texts()[6:] if t and "▁" not in t and len(t) < 5000)
     parts = [pair.fragment(*r) for r in token_alignment.ranges(text, size)]
     halves = reduce(add, parts[: len(parts) // 3]) + (reduce(add, parts[len(parts) // 3:]))
-    whole = token_alignment.Fragment(*(np.frombuffer(x, np.int32) for x in pair.encode([text])[0][:2]))
-    sizes = [np.cumsum(np.frombuffer(x, np.int32)) for x in pair.encode([text])[0][2:4]]
+    whole, _ = pair.encode([text])
     for joined in (halves, reduce(lambda right, left: left + right, reversed(parts))):
-        assert joined.exact and np.array_equal(joined.a, whole.a) and np.array_equal(joined.b, whole.b)
-        assert np.array_equal(joined.cut_a, sizes[0]) and np.array_equal(joined.cut_b, sizes[1])
+        assert joined.exact
+        for part in ("a", "b", "closes_a", "closes_b"):
+            assert np.array_equal(getattr(joined, part), getattr(whole, part))
 
 
 def test_hard_negatives_match_brute_force(spark):

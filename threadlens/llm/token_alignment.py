@@ -10,13 +10,10 @@ different tasks tokenise and a tree of joins puts together.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
-from dataclasses import dataclass, field
-from functools import reduce
-from itertools import accumulate
-from operator import add
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +22,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from threadlens.llm.byte_bpe import SPLIT
 from threadlens.llm.tables import staged, text_key
 
 #: Characters of a text that one task tokenises, fragments that one step of the tree joins, and the longest word cut.
 RANGE, FAN_IN, LONG_WORD = 1 << 16, 64, 512
-#: Bytes of packed token ids that one block of documents holds, about.
-BLOCK = 16 << 20
-#: Words that a worker remembers before it starts afresh, and the longest it keeps.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 18, 64
+#: Tokens that one block of documents holds, about.
+BLOCK = 1 << 20
 
 #: A single space between two other characters: a token of either vocabulary starts here and none crosses it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
-
-def _none() -> np.ndarray:
-    return np.zeros(0, np.int32)
+_PARTS = ["a", "b", "closes_a", "closes_b"]
 
 
 @dataclass
 class Fragment:
-    """Tokens of a stretch of text; ``cut_a`` and ``cut_b`` count the tokens up to each common end."""
+    """Tokens of a stretch of text, and for each whether a group closes behind it."""
 
-    a: np.ndarray = field(default_factory=_none)
-    b: np.ndarray = field(default_factory=_none)
-    cut_a: np.ndarray = field(default_factory=_none)
-    cut_b: np.ndarray = field(default_factory=_none)
+    a: np.ndarray
+    b: np.ndarray
+    closes_a: np.ndarray
+    closes_b: np.ndarray
     exact: bool = True
 
     def __add__(self, other: Fragment) -> Fragment:
         """This stretch followed by ``other``: its open suffix and the other's open prefix become one group."""
-        return Fragment(np.concatenate([self.a, other.a]), np.concatenate([self.b, other.b]),
-                        np.concatenate([self.cut_a, other.cut_a + np.int32(len(self.a))]),
-                        np.concatenate([self.cut_b, other.cut_b + np.int32(len(self.b))]), self.exact and other.exact)
+        joined = [np.concatenate([getattr(self, part), getattr(other, part)]) for part in _PARTS]
+        return Fragment(*joined, self.exact and other.exact)
 
 
 class TokenizerPair:
@@ -73,86 +66,67 @@ class TokenizerPair:
             self.byte_level = file.read()
         with open(pieces_path, "rb") as file:
             self.pieces = file.read()
-        self._built = self._lengths = None
+        self._built = None
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_built": None, "_lengths": None}
+        return {**self.__dict__, "_built": None}
 
-    def _parts(self):
+    def _tokenizers(self):
+        """Both tokenizers, the bytes of their tokens, the numbers of those bytes, and a type that holds every id."""
         if self._built is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-            a = Tokenizer.from_str(self.byte_level)
-            a.encode_special_tokens = True
-            b = SentencePieceProcessor(model_proto=self.pieces)
             # Printable bytes stand for themselves in the vocabulary, the others for code points from 256 on.
             plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
             others = sorted(set(range(256)) - set(plain))
             byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-            a_bytes = [b""] * a.get_vocab_size()
-            for token, at in a.get_vocab().items():
-                a_bytes[at] = bytes(byte_of[c] for c in token)
+            model = json.loads(self.byte_level)["model"]
+            special = {token["content"] for token in json.loads(self.byte_level)["added_tokens"]}
+            ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+            merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+            if merged != sorted(merged):
+                raise ValueError("the ids of the byte-level vocabulary don't follow its merges")
+            a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            b = SentencePieceProcessor(model_proto=self.pieces)
+            a_bytes = [b""] * (max(ranks.values()) + 1)
+            for token, i in ranks.items():
+                a_bytes[i] = token
             b_bytes = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else
                        b.id_to_piece(i).replace("\u2581", " ").encode() for i in range(b.get_piece_size())]
-            self._built = a, b, a_bytes, b_bytes, {}
-            self._lengths = tuple(np.array([*map(len, tokens)], dtype=np.int64) for tokens in (a_bytes, b_bytes))
+            lengths = tuple(np.array([*map(len, tokens)], dtype=np.int64) for tokens in (a_bytes, b_bytes))
+            kind = np.dtype("<u2" if max(map(len, lengths)) <= 1 << 16 else "<u4")
+            self._built = a, b, a_bytes, b_bytes, lengths, kind
         return self._built
 
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         """Number of bytes of each token of A and of B."""
-        self._parts()
-        return self._lengths
-
-    def _learn(self, words: list[str]) -> dict[str, tuple[bytes, bytes, bytes, bytes, bool]]:
-        """Packed ids of A and B, packed numbers of A and B tokens in each group, and exactness, by word."""
-        a, b, a_bytes, b_bytes, _ = self._parts()
-        found = {}
-        encoded = a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
-        for word, a_ids, b_ids in zip(words, encoded, b.encode(words, num_threads=1)):
-            a_ids = a_ids.ids
-            a_tokens, b_tokens = [a_bytes[i] for i in a_ids], [b_bytes[i] for i in b_ids]
-            exact = b" " + word.encode() == b"".join(a_tokens) == b"".join(b_tokens)
-            a_of_end = {end: i for i, end in enumerate(accumulate(map(len, a_tokens)), 1)}
-            size_a, size_b, last_a, last_b = [], [], 0, 0
-            for i, end in enumerate(accumulate(map(len, b_tokens)), 1):
-                if end in a_of_end:
-                    size_a.append(a_of_end[end] - last_a)
-                    size_b.append(i - last_b)
-                    last_a, last_b = a_of_end[end], i
-            found[word] = *[array("i", x).tobytes() for x in (a_ids, b_ids, size_a, size_b)], exact
-        return found
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes, bytes, bytes, bool]]:
-        """For each text, what ``_learn`` gives for its words, joined."""
-        known, split = self._parts()[-1], [_CUT.split(text) for text in texts]
-        new = self._learn(list({word for words in split for word in words if word not in known}))
-        if len(known) + len(new) > REMEMBERED:
-            # Words of these texts stay for now.
-            new |= {word: known[word] for words in split for word in words if word in known}
-            known.clear()
-        known.update(new)
-        out = []
-        for words in split:
-            a, b, size_a, size_b, exact = zip(*map(known.__getitem__, words))
-            out.append((b"".join(a), b"".join(b), b"".join(size_a), b"".join(size_b), all(exact)))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return out
+        return self._tokenizers()[4]
+
+    def kind(self) -> np.dtype:
+        """The type of packed ids."""
+        return self._tokenizers()[5]
+
+    def encode(self, texts: list[str]) -> tuple[Fragment, list[tuple[int, int]]]:
+        """One fragment of all texts, and the tokens of A and of B in each; none unless their bytes give the text."""
+        a, b, a_bytes, b_bytes, lengths, kind = self._tokenizers()
+        ids, counts = ([], []), []
+        for text, b_ids in zip(texts, b.encode(texts, num_threads=1)):
+            a_ids = a.encode_ordinary(" " + text)
+            exact = b" " + text.encode() == b"".join([b_bytes[i] for i in b_ids])
+            if exact and text:
+                ids[0].extend(a_ids)
+                ids[1].extend(b_ids)
+            counts.append((len(a_ids), len(b_ids)) if exact and text else (0, 0))
+        packed = [np.array(x, kind) for x in ids]
+        ends = [np.cumsum(length[x]) for length, x in zip(lengths, packed)]
+        closes = [np.isin(x, y, assume_unique=True).astype(np.uint8) for x, y in (ends, ends[::-1])]
+        return Fragment(*packed, *closes), counts
 
     def fragment(self, text: str, start: int, stop: int) -> Fragment:
         """The tokens of a space and ``text`` that end after byte ``start`` and at most at byte ``stop``."""
-        *packed, exact = self.encode([text])[0]
-        if not exact:
-            return Fragment(exact=False)
-        parts, inside = [np.frombuffer(p, np.int32) for p in packed], None
-        out = []
-        for ids, sizes, length in zip(parts[:2], parts[2:], self.lengths()):
-            ends, cuts = np.cumsum(length[ids]), np.cumsum(sizes)
-            first, last = np.searchsorted(ends, [start, stop], "right")
-            if inside is None:
-                inside = (ends[cuts - 1] > start) & (ends[cuts - 1] <= stop)
-            out.append((ids[first:last], (cuts[inside] - first).astype(np.int32)))
-        return Fragment(out[0][0], out[1][0], out[0][1], out[1][1])
+        whole, counts = self.encode([text])
+        edges = [np.searchsorted(np.cumsum(length[ids]), [start, stop], "right")
+                 for length, ids in zip(self.lengths(), (whole.a, whole.b))]
+        parts = [getattr(whole, part)[slice(*edges[i % 2])] for i, part in enumerate(_PARTS)]
+        return Fragment(*parts, exact=counts[0] != (0, 0))
 
 
 def default_tokenizers() -> TokenizerPair:
@@ -189,19 +163,33 @@ def ranges(text: str, size: int = RANGE):
         start, left = stop, word
 
 
-_TOKENS = "a binary, b binary, size_a binary, size_b binary"
+_TOKENS = ", ".join(f"{part} binary" for part in _PARTS)
+
+
+def _blocks():
+    """Number rows in blocks of bounded size, each within one task."""
+    block, filled = TaskContext.get().partitionId() << 32, 0
+    size = yield
+    while True:
+        if filled and filled + size > BLOCK:
+            block, filled = block + 1, 0
+        filled += size
+        size = yield block
 
 
 def _encode(shared):
     def run(batches):
+        blocks = _blocks()
+        next(blocks)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                texts = part.column("text").to_pylist()
-                rows = [row[:4] if text and row[4] else (b"",) * 4
-                        for text, row in zip(texts, shared.value.encode([text or "" for text in texts]))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("text_key")] + [pa.array(c, pa.binary()) for c in zip(*rows)],
-                    ["id", "text_key", "a", "b", "size_a", "size_b"])
+                found, counts = shared.value.encode([text or "" for text in part.column("text").to_pylist()])
+                ends = np.cumsum([(0, 0), *counts], axis=0)
+                columns = [pa.array([values[i:j].tobytes() for i, j in zip(side[:-1], side[1:])], pa.binary())
+                           for values, side in zip((found.a, found.b, found.closes_a, found.closes_b), (*ends.T, *ends.T))]
+                numbers = pa.array([blocks.send(sum(n)) for n in counts], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_key"), *columns, numbers],
+                                                 ["id", "text_key", *_PARTS, "block"])
 
     return run
 
@@ -209,164 +197,149 @@ def _encode(shared):
 def _cut(batches):
     for batch in batches:
         for i in range(batch.num_rows):
-            text = batch.column("text")[i].as_py()
-            for part, (words, start, stop) in enumerate(ranges(text)):
-                keys = batch.slice(i, 1).select(["id", "text_key", "row"])
-                yield pa.RecordBatch.from_arrays(
-                    keys.columns + [pa.array([part], pa.int64()), pa.array([words]), pa.array([start], pa.int64()),
-                                    pa.array([stop], pa.int64())], keys.schema.names + ["part", "text", "start", "stop"])
+            keys = batch.slice(i, 1).select(["id", "text_key", "row"])
+            for part, (words, start, stop) in enumerate(ranges(batch.column("text")[i].as_py())):
+                at = [pa.array([part], pa.int64()), pa.array([words]), pa.array([start], pa.int64()), pa.array([stop], pa.int64())]
+                yield pa.RecordBatch.from_arrays(keys.columns + at, [*keys.schema.names, "part", "text", "start", "stop"])
 
 
-_FRAGMENT = ["a", "b", "cut_a", "cut_b"]
-
-
-def _columns(fragment: Fragment) -> dict[str, pa.Array]:
-    packed = {c: pa.array([getattr(fragment, c).tobytes()], pa.binary()) for c in _FRAGMENT}
-    return packed | {"exact": pa.array([fragment.exact])}
+def _packed(fragment: Fragment) -> dict[str, pa.Array]:
+    return {part: pa.array([getattr(fragment, part).tobytes()], pa.binary()) for part in _PARTS} | {
+        "exact": pa.array([fragment.exact])}
 
 
 def _fragments(shared):
     def run(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
+            for i, at in enumerate(batch.select(["text", "start", "stop"]).to_pylist()):
                 keys = batch.slice(i, 1).select(["id", "text_key", "row", "part"])
-                at = {c: batch.column(c)[i].as_py() for c in ("text", "start", "stop")}
-                found = _columns(shared.value.fragment(at["text"], at["start"], at["stop"]))
-                yield pa.RecordBatch.from_arrays(keys.columns + [*found.values()], keys.schema.names + [*found])
+                found = _packed(shared.value.fragment(**at))
+                yield pa.RecordBatch.from_arrays(keys.columns + [*found.values()], [*keys.schema.names, *found])
 
     return run
 
 
-def _join(table: pa.Table) -> pa.Table:
-    table = table.sort_by("part")
-    rows = table.select([*_FRAGMENT, "exact"]).to_pylist()
-    whole = reduce(add, (Fragment(*[np.frombuffer(r[c], np.int32) for c in _FRAGMENT], r["exact"]) for r in rows))
-    keys = table.slice(0, 1).select(["id", "text_key", "row", "above"])
-    return pa.table({**dict(zip(["id", "text_key", "row", "part"], keys.columns)), **_columns(whole)})
-
+def _join(shared):
+    def run(table: pa.Table) -> pa.Table:
+        kinds = [shared.value.kind()] * 2 + [np.dtype(np.uint8)] * 2
+        parts = [Fragment(*[np.frombuffer(row[part], kind) for part, kind in zip(_PARTS, kinds)], row["exact"])
+                 for row in table.sort_by("part").select([*_PARTS, "exact"]).to_pylist()]
+        while len(parts) > 1:
+            parts = [sum(parts[i + 1: i + 2], parts[i]) for i in range(0, len(parts), 2)]
+        keys = table.slice(0, 1).select(["id", "text_key", "row", "above"]).rename_columns(["id", "text_key", "row", "part"])
+        return pa.table({**dict(zip(keys.column_names, keys.columns)), **_packed(parts[0])})
 
-def _closed(batches):
-    """Whole texts' fragments with the size of each group in place of the cuts."""
-    for batch in batches:
-        rows = []
-        for r in batch.select([*_FRAGMENT, "exact"]).to_pylist():
-            sizes = [np.diff(np.frombuffer(r[c], np.int32), prepend=np.int32(0)).tobytes() for c in ("cut_a", "cut_b")]
-            rows.append((r["a"], r["b"], *sizes) if r["exact"] else (b"",) * 4)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key")] + [
-            pa.array(c, pa.binary()) for c in zip(*rows)], ["id", "text_key", "a", "b", "size_a", "size_b"])
+    return run
 
 
-def _in_blocks(batches):
-    """Number the rows of a task in blocks of bounded size, each within one task."""
-    block, filled = TaskContext.get().partitionId() << 32, 0
+def _whole(batches):
+    """Joined texts, each a block of its own; without tokens if any of its fragments is not exact."""
+    blocks = _blocks()
+    next(blocks)
     for batch in batches:
-        sizes = pc.add(pc.binary_length(batch.column("a")), pc.binary_length(batch.column("b"))).to_pylist()
-        blocks = []
-        for size in sizes:
-            if filled and filled + size > BLOCK:
-                block, filled = block + 1, 0
-            filled += size
-            blocks.append(block)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], [*batch.schema.names, "block"])
+        rows = batch.to_pylist()
+        columns = [pa.array([row[part] if row["exact"] else b"" for row in rows], pa.binary()) for part in _PARTS]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), *columns,
+                                          pa.array([blocks.send(len(row["closes_a"])) for row in rows], pa.int64())],
+                                         ["id", "text_key", *_PARTS, "block"])
 
 
 class _Block:
     """All tokens of some documents in one row, with the links between them."""
 
-    def __init__(self, table: pa.Table | pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]):
-        packed = {c: table.column(c).to_pylist() for c in ("a", "b", "size_a", "size_b")}
-        ids = {c: np.frombuffer(b"".join(p), np.int32) for c, p in packed.items()}
-        #: Tokens and groups up to the end of each document.
-        self.upto = {c: np.cumsum([0] + [len(x) // 4 for x in p]) for c, p in packed.items()}
-        self.a, self.b, self.size_a, self.size_b = ids.values()
-        self.ends = [np.cumsum(length[tokens]) for length, tokens in zip(lengths, (self.a, self.b))]
+    def __init__(self, table: pa.Table | pa.RecordBatch, tokenizers: TokenizerPair):
+        packed = {part: table.column(part).to_pylist() for part in _PARTS}
+        lengths, kind = tokenizers.lengths(), tokenizers.kind()
+        self.a, self.b = (np.frombuffer(b"".join(packed[c]), kind).astype(np.int64) for c in ("a", "b"))
+        self.closes = [np.frombuffer(b"".join(packed[c]), np.uint8) for c in ("closes_a", "closes_b")]
+        #: Tokens of A and of B up to the end of each document.
+        self.upto = [np.cumsum([0, *map(len, packed[c])]) for c in ("closes_a", "closes_b")]
+        ends = [np.cumsum(length[tokens]) for length, tokens in zip(lengths, (self.a, self.b))]
         # Between two neighbouring ends of either kind lies the overlap of one pair of tokens.
-        links = np.union1d(*self.ends)
-        self.pair = self.a[np.searchsorted(self.ends[0], links)].astype(np.int64) * len(lengths[1]) + self.b[
-            np.searchsorted(self.ends[1], links)]
-        last = np.concatenate([[0], self.ends[0]])[self.upto["a"]]
-        self.upto["links"] = np.searchsorted(links, last, "right")
-
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        """Sum of a value of each link over the links of each document."""
-        return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[self.upto["links"]])
-
-    def groups(self, names: pa.Array, a_size: int, b_size: int) -> pa.Array:
-        """Each document's groups as text; ``names`` holds the ids with each mark that may follow them."""
-        group_ends = np.cumsum(self.size_a), np.cumsum(self.size_b)
-        mark_a, mark_b = np.zeros(len(self.a), np.int64), np.zeros(len(self.b), np.int64)
-        mark_a[group_ends[0] - 1] = 1
-        mark_b[group_ends[1] - 1] = 1
-        mark_b[self.upto["b"][1:][np.diff(self.upto["b"]) > 0] - 1] = 2
+        links = np.union1d(*ends)
+        self.pair = self.a[np.searchsorted(ends[0], links)] * len(lengths[1]) + self.b[np.searchsorted(ends[1], links)]
+        self.links = np.searchsorted(links, np.concatenate([[0], ends[0]])[self.upto[0]], "right")
+
+    @staticmethod
+    def _sums(values: np.ndarray, upto: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[upto])
+
+    def numbers(self, counts: np.ndarray, best: np.ndarray) -> dict[str, np.ndarray]:
+        """Sums over each document; ``counts`` and ``best`` belong to the links."""
+        return {"n_a": np.diff(self.upto[0]), "n_b": np.diff(self.upto[1]),
+                "n_groups": self._sums(self.closes[0], self.upto[0]), "n_links": np.diff(self.links),
+                "n_best": self._sums(best, self.links), "count_sum": self._sums(counts, self.links)}
+
+    def groups(self, sizes: list[int]) -> pa.Array:
+        """Each document's groups as text."""
+        before = [np.concatenate([[0], np.cumsum(c)[:-1]]).astype(np.int64)[: len(c)] for c in self.closes]
+        ends = [np.flatnonzero(c) + 1 for c in self.closes]
         # An A token stands behind the B tokens of earlier groups, a B token also behind its own group's A tokens.
         order = np.empty(len(self.a) + len(self.b), np.int64)
-        order[np.arange(len(self.a)) + np.repeat(group_ends[1] - self.size_b, self.size_a)] = self.a + mark_a * a_size
-        order[np.arange(len(self.b)) + np.repeat(group_ends[0], self.size_b)] = 2 * a_size + self.b + mark_b * b_size
-        texts = pa.LargeListArray.from_arrays(self.upto["a"] + self.upto["b"], names.take(pa.array(order)))
-        return pc.binary_join(texts, pa.scalar("", names.type))
+        mark_a, mark_b = (c.astype(np.int64) for c in self.closes)
+        mark_b[self.upto[1][1:][np.diff(self.upto[1]) > 0] - 1] = 2
+        order[np.arange(len(self.a)) + np.concatenate([[0], ends[1]])[before[0]]] = self.a + mark_a * sizes[0]
+        order[np.arange(len(self.b)) + (ends[0][before[1]] if len(self.b) else 0)] = 2 * sizes[0] + self.b + mark_b * sizes[1]
+        # Every id with each mark that may follow it.
+        names = pa.array([f"{i}{mark}" for size, follow in zip(sizes, (",|", (",", ";", ""))) for mark in follow
+                          for i in range(size)], pa.large_string())
+        return pc.binary_join(pa.LargeListArray.from_arrays(self.upto[0] + self.upto[1], names.take(pa.array(order))), "")
 
 
 def _pairs(shared):
     def run(batches):
-        lengths = shared.value.lengths()
         for batch in batches:
             blocks = batch.column("block").to_numpy()
             edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
             for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                pairs, n = np.unique(_Block(batch.slice(i, j - i), lengths).pair, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pairs), blocks[i])), pa.array(pairs), pa.array(n.astype(np.int64))],
-                    ["block", "pair", "n"])
+                pairs, n = np.unique(_Block(batch.slice(i, j - i), shared.value).pair, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), blocks[i])), pa.array(pairs),
+                                                  pa.array(n.astype(np.int64))], ["block", "pair", "n"])
 
     return run
 
 
 def _results(shared):
     def run(tokens: pa.Table, counts: pa.Table) -> pa.Table:
-        lengths = shared.value.lengths()
-        block, counts = _Block(tokens.combine_chunks(), lengths), counts.sort_by("pair")
+        block, counts = _Block(tokens, shared.value), counts.sort_by("pair")
         at = np.searchsorted(counts.column("pair").to_numpy(), block.pair)
-        n, best = counts.column("n").to_numpy()[at], counts.column("best").to_numpy()[at]
-        sizes = [len(x) for x in lengths]
-        names = [f"{i}{mark}" for size, marks in zip(sizes, (",|", (",", ";", ""))) for mark in marks for i in range(size)]
-        numbers = {"n_a": np.diff(block.upto["a"]), "n_b": np.diff(block.upto["b"]),
-                   "n_groups": np.diff(block.upto["size_a"]), "n_links": np.diff(block.upto["links"]),
-                   "n_best": block.per_document(best), "count_sum": block.per_document(n)}
+        n, best = (counts.column(c).to_numpy()[at] for c in ("n", "best"))
         return pa.table({"id": tokens.column("id"), "text_key": tokens.column("text_key"),
-                         **{k: pa.array(v.astype(np.int64)) for k, v in numbers.items()},
-                         "groups": block.groups(pa.array(names, pa.large_string()), *sizes).cast(pa.string())})
+                         **{k: pa.array(v.astype(np.int64)) for k, v in block.numbers(n, best).items()},
+                         "groups": block.groups([len(x) for x in shared.value.lengths()]).cast(pa.string())})
 
     return run
 
 
 def tokenise(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokens of every whole text by both tokenizers, and how many of each make a group.
+    """Tokens of every whole text by both tokenizers, and where their groups close.
 
-    Returns id, text_key and the packed 32-bit lists a, b, size_a and size_b,
-    in blocks of rows. Rows are independent, so repeated rows repeat their
-    result. Null and empty texts have no tokens, nor have texts that a
-    tokenizer would not give back byte for byte.
+    Returns id, text_key, the packed ids a and b, closes_a and closes_b (a byte
+    for each token, 1 if a group closes behind it) and block, a number that some
+    rows share. Rows are independent, so repeated rows repeat their result. Null
+    and empty texts have no tokens, nor have texts that the pieces would not
+    give back byte for byte.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)  # two vocabulary files
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text") > RANGE, F.lit(False))
-    short = rows.where(~is_long).mapInArrow(_encode(shared), f"id {kind}, text_key long, {_TOKENS}")
+    result = f"id {kind}, text_key long, {_TOKENS}, block long"
+    tokens = rows.where(~is_long).mapInArrow(_encode(shared), result)
 
     keys = f"id {kind}, text_key long, row long, part long"
     pieces = staged(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         _cut, f"{keys}, text string, start long, stop long"), "text-ranges")
     last = pieces.agg(F.max("part")).first()[0]
-    whole = short
     if last is not None:
-        schema = f"{keys}, a binary, b binary, cut_a binary, cut_b binary, exact boolean"
+        schema = f"{keys}, {_TOKENS}, exact boolean"
         joined = pieces.repartition("row", "part").mapInArrow(_fragments(shared), schema)
         while last:
             last //= FAN_IN
             above = joined.withColumn("above", F.expr(f"part div {FAN_IN}"))
-            joined = above.groupBy("row", "above").applyInArrow(_join, schema)
-        whole = short.unionByName(joined.mapInArrow(_closed, f"id {kind}, text_key long, {_TOKENS}"))
-    return staged(whole.mapInArrow(_in_blocks, f"id {kind}, text_key long, {_TOKENS}, block long"), "tokens")
+            joined = above.groupBy("row", "above").applyInArrow(_join(shared), schema)
+        tokens = tokens.unionByName(joined.mapInArrow(_whole, result))
+    return staged(tokens, "tokens")
 
 
 def align(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -387,8 +360,7 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", te
     asked = staged(tokens.mapInArrow(_pairs(shared), "block long, pair long, n long").groupBy("block", "pair").agg(
         F.sum("n").alias("n")), "token-pairs")
     counts = asked.groupBy("pair").agg(F.sum("n").alias("n"))
-    b_id = F.col("pair") % len(tokenizers.lengths()[1])
-    counts = counts.withColumn("b", b_id)
+    counts = counts.withColumn("b", F.col("pair") % len(tokenizers.lengths()[1]))
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
     counts = counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("int").alias("best"))
     answers = asked.select("block", "pair").join(counts, "pair")
