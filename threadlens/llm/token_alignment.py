@@ -283,7 +283,8 @@ class _Block:
         # Every id with each mark that may follow it.
         names = pa.array([f"{i}{mark}" for size, follow in zip(sizes, (",|", (",", ";", ""))) for mark in follow
                           for i in range(size)], pa.large_string())
-        return pc.binary_join(pa.LargeListArray.from_arrays(self.upto[0] + self.upto[1], names.take(pa.array(order))), "")
+        texts = pa.LargeListArray.from_arrays(self.upto[0] + self.upto[1], names.take(pa.array(order)))
+        return pc.binary_join(texts, pa.scalar("", names.type))
 
 
 def _pairs(shared):
