@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from threadlens.llm.byte_bpe import SPLIT
 from threadlens.llm.tables import staged, text_key
 
 #: Characters of a text that one task tokenises, fragments that one step of the tree joins, and the longest word cut.
 RANGE, FAN_IN, LONG_WORD = 1 << 16, 64, 512
-#: Tokens that one block of documents holds, about.
-BLOCK = 1 << 20
+#: Bytes of text that a block of documents holds, unless a single one is longer.
+BLOCK = 1 << 21
 
 #: A single space between two other characters: a token of either vocabulary starts here and none crosses it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -166,30 +167,29 @@ def ranges(text: str, size: int = RANGE):
 _TOKENS = ", ".join(f"{part} binary" for part in _PARTS)
 
 
-def _blocks():
-    """Number rows in blocks of bounded size, each within one task."""
-    block, filled = TaskContext.get().partitionId() << 32, 0
-    size = yield
-    while True:
-        if filled and filled + size > BLOCK:
-            block, filled = block + 1, 0
-        filled += size
-        size = yield block
+def _block(keys: pa.RecordBatch, fragment: Fragment, counts: list[tuple[int, int]], number: int) -> pa.RecordBatch:
+    """Some documents as one row: their keys, their numbers of tokens, and all tokens compressed."""
+    packed = ZstdCompressor().compress(b"".join([getattr(fragment, part).tobytes() for part in _PARTS]))
+    row = {"ids": pa.array([keys.column("id").to_pylist()], pa.list_(keys.schema.field("id").type)),
+           "text_keys": pa.array([keys.column("text_key").to_pylist()]), "n_a": pa.array([[n for n, _ in counts]], pa.list_(pa.int64())),
+           "n_b": pa.array([[n for _, n in counts]], pa.list_(pa.int64())), "tokens": pa.array([packed], pa.binary()),
+           "block": pa.array([TaskContext.get().partitionId() << 32 | number], pa.int64())}
+    return pa.RecordBatch.from_pydict(row)
 
 
 def _encode(shared):
     def run(batches):
-        blocks = _blocks()
-        next(blocks)
+        number = 0
         for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                found, counts = shared.value.encode([text or "" for text in part.column("text").to_pylist()])
-                ends = np.cumsum([(0, 0), *counts], axis=0)
-                columns = [pa.array([values[i:j].tobytes() for i, j in zip(side[:-1], side[1:])], pa.binary())
-                           for values, side in zip((found.a, found.b, found.closes_a, found.closes_b), (*ends.T, *ends.T))]
-                numbers = pa.array([blocks.send(sum(n)) for n in counts], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_key"), *columns, numbers],
-                                                 ["id", "text_key", *_PARTS, "block"])
+            # Rows without a text fill a block as well, and what follows the last row closes it.
+            sizes = pc.add(pc.fill_null(pc.binary_length(batch.column("text")), 0), 1)
+            start = filled = 0
+            for at, size in enumerate([*sizes.to_pylist(), BLOCK]):
+                if at > start and filled + size > BLOCK:
+                    some = batch.slice(start, at - start)
+                    yield _block(some, *shared.value.encode([t or "" for t in some.column("text").to_pylist()]), number)
+                    start, filled, number = at, 0, number + 1
+                filled += size
 
     return run
 
@@ -219,11 +219,15 @@ def _fragments(shared):
     return run
 
 
+def _unpacked(tokenizers: TokenizerPair, row: dict) -> Fragment:
+    kinds = [tokenizers.kind()] * 2 + [np.dtype(np.uint8)] * 2
+    return Fragment(*[np.frombuffer(row[part], kind) for part, kind in zip(_PARTS, kinds)], row.get("exact", True))
+
+
 def _join(shared):
     def run(table: pa.Table) -> pa.Table:
-        kinds = [shared.value.kind()] * 2 + [np.dtype(np.uint8)] * 2
-        parts = [Fragment(*[np.frombuffer(row[part], kind) for part, kind in zip(_PARTS, kinds)], row["exact"])
-                 for row in table.sort_by("part").select([*_PARTS, "exact"]).to_pylist()]
+        rows = table.sort_by("part").select([*_PARTS, "exact"]).to_pylist()
+        parts = [_unpacked(shared.value, row) for row in rows]
         while len(parts) > 1:
             parts = [sum(parts[i + 1: i + 2], parts[i]) for i in range(0, len(parts), 2)]
         keys = table.slice(0, 1).select(["id", "text_key", "row", "above"]).rename_columns(["id", "text_key", "row", "part"])
@@ -232,28 +236,31 @@ def _join(shared):
     return run
 
 
-def _whole(batches):
+def _whole(shared):
     """Joined texts, each a block of its own; without tokens if any of its fragments is not exact."""
-    blocks = _blocks()
-    next(blocks)
-    for batch in batches:
-        rows = batch.to_pylist()
-        columns = [pa.array([row[part] if row["exact"] else b"" for row in rows], pa.binary()) for part in _PARTS]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), *columns,
-                                          pa.array([blocks.send(len(row["closes_a"])) for row in rows], pa.int64())],
-                                         ["id", "text_key", *_PARTS, "block"])
+    def run(batches):
+        number = 0
+        for batch in batches:
+            for i, row in enumerate(batch.select([*_PARTS, "exact"]).to_pylist()):
+                found = _unpacked(shared.value, row if row["exact"] else dict.fromkeys(_PARTS, b""))
+                yield _block(batch.slice(i, 1), found, [(len(found.a), len(found.b))], number)
+                number += 1
+
+    return run
 
 
 class _Block:
-    """All tokens of some documents in one row, with the links between them."""
+    """All tokens of a block of documents, with the links between them."""
 
-    def __init__(self, table: pa.Table | pa.RecordBatch, tokenizers: TokenizerPair):
-        packed = {part: table.column(part).to_pylist() for part in _PARTS}
+    def __init__(self, row: dict, tokenizers: TokenizerPair):
         lengths, kind = tokenizers.lengths(), tokenizers.kind()
-        self.a, self.b = (np.frombuffer(b"".join(packed[c]), kind).astype(np.int64) for c in ("a", "b"))
-        self.closes = [np.frombuffer(b"".join(packed[c]), np.uint8) for c in ("closes_a", "closes_b")]
         #: Tokens of A and of B up to the end of each document.
-        self.upto = [np.cumsum([0, *map(len, packed[c])]) for c in ("closes_a", "closes_b")]
+        self.upto = [np.cumsum([0, *row[c]]) for c in ("n_a", "n_b")]
+        n_a, n_b = (int(upto[-1]) for upto in self.upto)
+        raw = ZstdDecompressor().decompress(row["tokens"]) if n_a else b""
+        ids = np.frombuffer(raw, kind, n_a + n_b).astype(np.int64)
+        marks = np.frombuffer(raw, np.uint8, n_a + n_b, offset=ids.size * kind.itemsize)
+        self.a, self.b, self.closes = ids[:n_a], ids[n_a:], (marks[:n_a], marks[n_a:])
         ends = [np.cumsum(length[tokens]) for length, tokens in zip(lengths, (self.a, self.b))]
         # Between two neighbouring ends of either kind lies the overlap of one pair of tokens.
         links = np.union1d(*ends)
@@ -290,22 +297,22 @@ class _Block:
 def _pairs(shared):
     def run(batches):
         for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
-            for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                pairs, n = np.unique(_Block(batch.slice(i, j - i), shared.value).pair, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), blocks[i])), pa.array(pairs),
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                pairs, n = np.unique(_Block(row, shared.value).pair, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), row["block"], np.int64)), pa.array(pairs),
                                                   pa.array(n.astype(np.int64))], ["block", "pair", "n"])
 
     return run
 
 
 def _results(shared):
-    def run(tokens: pa.Table, counts: pa.Table) -> pa.Table:
-        block, counts = _Block(tokens, shared.value), counts.sort_by("pair")
+    def run(blocks: pa.Table, counts: pa.Table) -> pa.Table:
+        row, counts = blocks.to_pylist()[0], counts.sort_by("pair")
+        block = _Block(row, shared.value)
         at = np.searchsorted(counts.column("pair").to_numpy(), block.pair)
         n, best = (counts.column(c).to_numpy()[at] for c in ("n", "best"))
-        return pa.table({"id": tokens.column("id"), "text_key": tokens.column("text_key"),
+        return pa.table({"id": pa.array(row["ids"], blocks.schema.field("ids").type.value_type), "text_key": row["text_keys"],
                          **{k: pa.array(v.astype(np.int64)) for k, v in block.numbers(n, best).items()},
                          "groups": block.groups([len(x) for x in shared.value.lengths()]).cast(pa.string())})
 
@@ -315,9 +322,9 @@ def _results(shared):
 def tokenise(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens of every whole text by both tokenizers, and where their groups close.
 
-    Returns id, text_key, the packed ids a and b, closes_a and closes_b (a byte
-    for each token, 1 if a group closes behind it) and block, a number that some
-    rows share. Rows are independent, so repeated rows repeat their result. Null
+    Returns blocks of documents: lists of ids, text_keys and numbers of tokens
+    n_a and n_b, tokens (their ids, and for each a byte that is 1 if a group
+    closes behind it, compressed) and the block's number. Null
     and empty texts have no tokens, nor have texts that the pieces would not
     give back byte for byte.
     """
@@ -325,7 +332,8 @@ def tokenise(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id",
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text") > RANGE, F.lit(False))
-    result = f"id {kind}, text_key long, {_TOKENS}, block long"
+    result = (f"ids array<{kind}>, text_keys array<long>, n_a array<long>, n_b array<long>, tokens binary, "
+              "block long")
     tokens = rows.where(~is_long).mapInArrow(_encode(shared), result)
 
     keys = f"id {kind}, text_key long, row long, part long"
@@ -339,7 +347,7 @@ def tokenise(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id",
             last //= FAN_IN
             above = joined.withColumn("above", F.expr(f"part div {FAN_IN}"))
             joined = above.groupBy("row", "above").applyInArrow(_join(shared), schema)
-        tokens = tokens.unionByName(joined.mapInArrow(_whole, result))
+        tokens = tokens.unionByName(joined.mapInArrow(_whole(shared), result))
     return staged(tokens, "tokens")
 
 
@@ -365,7 +373,7 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", te
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
     counts = counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("int").alias("best"))
     answers = asked.select("block", "pair").join(counts, "pair")
-    kind = tokens.schema["id"].dataType.simpleString()
+    kind = docs.schema[id_col].dataType.simpleString()
     return tokens.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _results(shared), f"id {kind}, text_key long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                           "count_sum long, groups string")
