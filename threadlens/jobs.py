@@ -17,6 +17,7 @@ from threadlens.operators import embedding as E
 from threadlens.operators import listings as L
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
+from threadlens.operators import similar as SI
 from threadlens.operators import store as ST
 from threadlens.operators import validate as V
 from threadlens.plans import ingest as IN
@@ -420,3 +421,11 @@ def score_new_posts(spark: SparkSession, base: str | Tables, model_root: str) ->
     """Predictions for each recent, token-bearing fetch with the newest saved model version."""
     t = tables(spark, base)
     return SC.score_new_posts(spark, t.submissions(), t.polls(), t.word_vectors(), model_root)
+
+
+# --- likeness --------------------------------------------------------------------------
+
+def similar_posts(spark: SparkSession, base: str | Tables, k: int = 10) -> DataFrame:
+    """The posts most like each free text."""
+    t = tables(spark, base)
+    return SI.similar_posts(t.text_requests(), t.submissions(), t.polls(), t.word_vectors(), k)
