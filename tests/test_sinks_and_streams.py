@@ -49,6 +49,16 @@ def test_store_append_is_idempotent_per_run(spark, scratch_dir):
     assert S.read_store(spark, path).count() == 1 + rows.count() == 5
 
 
+def test_append_after_a_backfill_adds_nothing(spark, scratch_dir):
+    raw, poll, vec = _inputs(spark)
+    path = os.path.join(scratch_dir, "store")
+    rows = ingest.embedded_fetches(raw, poll, vec, dim=2)
+    S.append_store(rows, path, "run-1")
+    ingest.backfill_store(spark, raw, poll, vec, path)
+    S.append_store(rows, path, "run-1")
+    assert S.read_store(spark, path).count() == rows.count()
+
+
 def test_upsert_latest_wins_and_repeat_is_noop(spark, scratch_dir):
     path = os.path.join(scratch_dir, "keyed")
     S.upsert_store(spark, store_rows(spark, [{"id": "x", "ingested_at": 10, "score": 1},
@@ -135,11 +145,11 @@ def test_failed_micro_batch_is_replayed_without_duplicates(spark, scratch_dir, m
     real_append = S.append_store
     calls = {"n": 0}
 
-    def failing_once(rows, path, run_id):
+    def failing_once(*args, **options):
         calls["n"] += 1
         if calls["n"] == 1:
             raise RuntimeError("store unavailable")  # a made-up sink outage, after the points were written
-        real_append(rows, path, run_id)
+        real_append(*args, **options)
 
     monkeypatch.setattr(streams.S, "append_store", failing_once)
     query = streams.start_ingest(spark, landed, **args)

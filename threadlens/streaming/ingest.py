@@ -143,7 +143,7 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Calla
             try:
                 new = S.not_stored(rows, store_path, label)
                 if not new.isEmpty():
-                    S.append_store(new, store_path, label)
+                    S.append_store(new, store_path, label, check_stored=False)
             finally:
                 rows.unpersist()
         finally:
