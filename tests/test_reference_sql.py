@@ -10,9 +10,11 @@ from threadlens.operators import activity as A
 from threadlens.operators import comments as C
 from threadlens.operators import embedding as E
 from threadlens.operators import listings as L
+from threadlens.operators import overlap as OV
 from threadlens.operators import store as ST
 from threadlens.operators import quantiles as Q
 from threadlens.operators import validate as V
+from threadlens.plans import selection as SE
 from threadlens.plans import training as T
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
@@ -53,6 +55,8 @@ CASES = {
     "comment_thread_stats": (jobs.comment_thread_stats, C.COMMENT_THREAD_STATS_SQL),
     "comment_activity_per_hour": (jobs.comment_activity_per_hour, C.COMMENT_ACTIVITY_PER_HOUR_SQL),
     "topic_top_tokens": (jobs.topic_top_tokens, E.TOPIC_TOP_TOKENS_SQL),
+    "topic_overlap": (jobs.topic_overlap, OV.TOPIC_OVERLAP_SQL),
+    "baseline_report": (jobs.baseline_report, SE.BASELINE_REPORT_SQL),
     "store_scan": (jobs.store_scan, ST.STORE_SCAN_SQL),
     "count_posts": (jobs.count_posts, ST.COUNT_POSTS_SQL),
     "preview": (jobs.preview, ST.PREVIEW_SQL),

@@ -15,6 +15,7 @@ from threadlens.operators import activity as A
 from threadlens.operators import comments as C
 from threadlens.operators import embedding as E
 from threadlens.operators import listings as L
+from threadlens.operators import overlap as OV
 from threadlens.operators import points as P
 from threadlens.operators import posts as PO
 from threadlens.operators import similar as SI
@@ -22,6 +23,7 @@ from threadlens.operators import store as ST
 from threadlens.operators import validate as V
 from threadlens.plans import ingest as IN
 from threadlens.plans import scoring as SC
+from threadlens.plans import selection as SE
 from threadlens.plans import training as T
 from threadlens.sources.tables import Tables, tables
 
@@ -429,3 +431,21 @@ def similar_posts(spark: SparkSession, base: str | Tables, k: int = 10) -> DataF
     """The posts most like each free text."""
     t = tables(spark, base)
     return SI.similar_posts(t.text_requests(), t.submissions(), t.polls(), t.word_vectors(), k)
+
+
+def topic_overlap(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Pairs of forums with common users, and how many."""
+    t = tables(spark, base)
+    return OV.topic_overlap(t.submissions(), t.polls(), t.post_comments())
+
+
+# --- judging models ----------------------------------------------------------------------
+
+def baseline_report(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """The test metrics of plain guesses, to compare trained models with."""
+    return SE.baseline_report(tables(spark, base).post_store())
+
+
+def tune_models(spark: SparkSession, base: str | Tables) -> DataFrame:
+    """Metrics of several settings of each model on held-back train rows, and the best."""
+    return SE.tune_models(tables(spark, base).post_store())

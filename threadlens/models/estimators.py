@@ -41,6 +41,7 @@ class ModelParams:
     score_max_iter: int = 100
     score_max_classes: int | None = None
     nsfw_tol: float = 1e-6
+    nsfw_reg: float = 0.0
     forest_trees: int = 10
     forest_depth: int = 5
     forest_bins: int = 32
@@ -72,7 +73,7 @@ def fit_score(train: DataFrame, params: ModelParams = ModelParams()) -> Pipeline
 
 def fit_nsfw(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
     """One-vs-rest logistic regression on the flag; fits even if every label is 0."""
-    inner = LogisticRegression(tol=params.nsfw_tol, fitIntercept=True, regParam=0.0)
+    inner = LogisticRegression(tol=params.nsfw_tol, fitIntercept=True, regParam=params.nsfw_reg)
     ovr = OneVsRest(classifier=inner, featuresCol="features", labelCol="_nsfw_label",
                     predictionCol="nsfw_pred", parallelism=2)
     model = ovr.fit(train.withColumn("_nsfw_label", F.col("is_nsfw").cast("double")))

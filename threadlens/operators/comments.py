@@ -56,22 +56,22 @@ def comment_thread_stats(comments: DataFrame) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
 
-_LATEST_COMMENTS_CTE = """lc AS (
+LATEST_COMMENTS_CTE = """lc AS (
     SELECT * FROM post_comments
     QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY crawled_at DESC) = 1
 )"""
 
-LATEST_COMMENTS_SQL = f"""WITH {_LATEST_COMMENTS_CTE}
+LATEST_COMMENTS_SQL = f"""WITH {LATEST_COMMENTS_CTE}
 SELECT comment_id, post_id, pos, author, body, score, created_utc, crawled_at AT TIME ZONE 'UTC' AS crawled_at
 FROM lc"""
 
-ATTACH_COMMENTS_SQL = f"""WITH {_LATEST_COMMENTS_CTE},
+ATTACH_COMMENTS_SQL = f"""WITH {LATEST_COMMENTS_CTE},
 t AS (SELECT post_id AS id, list(body ORDER BY pos, comment_id) AS comments
       FROM lc WHERE body IS NOT NULL GROUP BY post_id)
 SELECT s.id, coalesce(t.comments, []::VARCHAR[]) AS comments
 FROM (SELECT DISTINCT id FROM submissions) s LEFT JOIN t USING (id)"""
 
-COMMENT_THREAD_STATS_SQL = f"""WITH {_LATEST_COMMENTS_CTE}
+COMMENT_THREAD_STATS_SQL = f"""WITH {LATEST_COMMENTS_CTE}
 SELECT post_id, count(*) AS n_comments,
        count(*) FILTER (WHERE body IS NULL OR body IN ('[deleted]', '[removed]')) AS n_removed,
        count(DISTINCT author) AS n_authors, sum(score)::BIGINT AS total_score,
@@ -97,7 +97,7 @@ def comment_activity_per_hour(raw: DataFrame, polls: DataFrame, comments: DataFr
                  F.count_if(removed).alias("n_removed")))
 
 
-COMMENT_ACTIVITY_PER_HOUR_SQL = f"""WITH {_LATEST_COMMENTS_CTE},
+COMMENT_ACTIVITY_PER_HOUR_SQL = f"""WITH {LATEST_COMMENTS_CTE},
 fetched AS (SELECT DISTINCT ON (id, poll_id) * FROM submissions),
 cur AS (
     SELECT f.id AS post_id, p.topic FROM fetched f LEFT JOIN polls p USING (poll_id)
