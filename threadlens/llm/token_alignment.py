@@ -31,7 +31,7 @@ from threadlens.llm.tables import staged, text_key
 #: Characters of a text that one task tokenises, fragments that one step of the tree joins, and the longest word cut.
 RANGE, FAN_IN, LONG_WORD = 1 << 16, 64, 512
 #: Bytes of text that a block of documents holds, unless a single one is longer.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 
 #: A single space between two other characters: a token of either vocabulary starts here and none crosses it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
