@@ -67,10 +67,10 @@ class TokenizerPair:
             self.byte_level = file.read()
         with open(pieces_path, "rb") as file:
             self.pieces = file.read()
-        self._built = None
+        self._built = self._names = None
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_built": None}
+        return {**self.__dict__, "_built": None, "_names": None}
 
     def _tokenizers(self):
         """Both tokenizers, the bytes of their tokens, the numbers of those bytes, and a type that holds every id."""
@@ -105,6 +105,14 @@ class TokenizerPair:
         """The type of packed ids."""
         return self._tokenizers()[5]
 
+    def names(self) -> pa.Array:
+        """Every id as text with each mark that may follow it: A's before ``,`` and ``|``, B's before ``,``, ``;`` and nothing."""
+        if self._names is None:
+            sizes = map(len, self.lengths())
+            self._names = pa.array((f"{i}{mark}" for size, marks in zip(sizes, (",|", (",", ";", ""))) for mark in marks
+                                    for i in range(size)), pa.large_string())
+        return self._names
+
     def encode(self, texts: list[str]) -> tuple[Fragment, list[tuple[int, int]]]:
         """One fragment of all texts, and the tokens of A and of B in each; none unless their bytes give the text."""
         a, b, a_bytes, b_bytes, lengths, kind = self._tokenizers()
@@ -277,8 +285,9 @@ class _Block:
                 "n_groups": self._sums(self.closes[0], self.upto[0]), "n_links": np.diff(self.links),
                 "n_best": self._sums(best, self.links), "count_sum": self._sums(counts, self.links)}
 
-    def groups(self, sizes: list[int]) -> pa.Array:
+    def groups(self, tokenizers: TokenizerPair) -> pa.Array:
         """Each document's groups as text."""
+        sizes, names = [len(x) for x in tokenizers.lengths()], tokenizers.names()
         before = [np.concatenate([[0], np.cumsum(c)[:-1]]).astype(np.int64)[: len(c)] for c in self.closes]
         ends = [np.flatnonzero(c) + 1 for c in self.closes]
         # An A token stands behind the B tokens of earlier groups, a B token also behind its own group's A tokens.
@@ -287,9 +296,6 @@ class _Block:
         mark_b[self.upto[1][1:][np.diff(self.upto[1]) > 0] - 1] = 2
         order[np.arange(len(self.a)) + np.concatenate([[0], ends[1]])[before[0]]] = self.a + mark_a * sizes[0]
         order[np.arange(len(self.b)) + (ends[0][before[1]] if len(self.b) else 0)] = 2 * sizes[0] + self.b + mark_b * sizes[1]
-        # Every id with each mark that may follow it.
-        names = pa.array([f"{i}{mark}" for size, follow in zip(sizes, (",|", (",", ";", ""))) for mark in follow
-                          for i in range(size)], pa.large_string())
         texts = pa.LargeListArray.from_arrays(self.upto[0] + self.upto[1], names.take(pa.array(order)))
         return pc.binary_join(texts, pa.scalar("", names.type))
 
@@ -314,7 +320,7 @@ def _results(shared):
         n, best = (counts.column(c).to_numpy()[at] for c in ("n", "best"))
         return pa.table({"id": pa.array(row["ids"], blocks.schema.field("ids").type.value_type), "text_key": row["text_keys"],
                          **{k: pa.array(v.astype(np.int64)) for k, v in block.numbers(n, best).items()},
-                         "groups": block.groups([len(x) for x in shared.value.lengths()]).cast(pa.string())})
+                         "groups": block.groups(shared.value).cast(pa.string())})
 
     return run
 
