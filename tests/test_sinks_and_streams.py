@@ -224,3 +224,32 @@ def test_new_posts_and_minute_counts_keep_polls_logged_late(spark, scratch_dir):
     for at in (20_000, 30_000):
         land(raw_posts(spark, [raw_post("later", 1, 10, at)]).coalesce(1), landed)
         assert run() == (["p1", "p2"], [2])
+
+
+def test_late_polls_cost_nothing_once_their_posts_are_stored(spark, scratch_dir):
+    raw, poll, vec = _inputs(spark)
+    landed, polls_path = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "polls")
+    store, points, checkpoint = (os.path.join(scratch_dir, n) for n in ("store", "points", "checkpoint"))
+    poll.filter("poll_id <> 3").write.parquet(polls_path)
+
+    def run(at: str) -> None:
+        streams.start_ingest(spark, landed, polls=lambda: spark.read.parquet(polls_path), vectors=vec, dim=2,
+                             store_path=store, points_path=points, checkpoint=at).awaitTermination()
+
+    land(raw.coalesce(1), landed)
+    run(checkpoint)
+    poll.filter("poll_id = 3").write.mode("append").parquet(polls_path)
+    for i in range(3):
+        land(raw_posts(spark, [raw_post(f"n{i}", 1, 1000, 1100 + i, text="a")]).coalesce(1), landed)
+        run(checkpoint)
+    written = spark.read.parquet(points)
+    assert written.filter("tag = 'p5'").count() == 1
+    held = sorted(map(fetch_key, S.read_store(spark, store, with_poll_id=True).collect()))
+
+    # A stream that starts afresh, as after its checkpoint was emptied, replaces nothing that is stored.
+    emptied = os.path.join(scratch_dir, "landed-later")
+    land(raw_posts(spark, [raw_post("last", 1, 1000, 1200, text="b")]).coalesce(1), emptied)
+    landed = emptied
+    run(os.path.join(scratch_dir, "fresh"))
+    now = sorted(map(fetch_key, S.read_store(spark, store, with_poll_id=True).collect()))
+    assert len(now) == len(held) + 1 and set(held) < set(now)

@@ -15,7 +15,6 @@ raises, failing the batch so that it is replayed on restart.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,47 +71,73 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def _labels(name: str, checkpoint: str) -> Callable[[int], str]:
-    """Names for micro-batches that no stream with another checkpoint uses."""
-    own = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
-    return lambda batch_id: f"{name}-{own}-{batch_id:012d}"
+def _label(batch: DataFrame, name: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream uses.
+
+    Spark keeps a query's id in its checkpoint. It stays the same after a
+    restart, and is new once the checkpoint's folder has been emptied.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("a micro-batch can only be named while its streaming query runs")
+    return f"{name}-{query}-{batch_id:012d}"
 
 
 def _current(polls: DataFrame | Callable[[], DataFrame]) -> DataFrame:
     return polls() if callable(polls) else polls
 
 
-def _with_waiting(batch: DataFrame, polls: DataFrame, path: str, label: str) -> DataFrame:
+def _with_waiting(batch: DataFrame, polls: DataFrame, path: str, label: str) -> tuple[DataFrame, Callable[[], None]]:
     """The batch's posts of logged polls and those of earlier batches whose poll is logged by now.
 
-    Posts of polls that the log lacks wait under ``path``, by batch. They stay
-    there, as the sinks recognise what they already hold.
+    Posts of polls that the log lacks wait under ``path``, by poll. The
+    function that is returned as well notes which polls were let go; call it
+    when the sinks hold their posts, and later batches leave those folders alone.
     """
     logged = polls.select("poll_id").distinct()
-    unknown = batch.join(logged, "poll_id", "left_anti").select(batch.columns)
-    _write_batch(unknown, path, label)
+    _write_batch(batch.join(logged, "poll_id", "left_anti").select(batch.columns), path, label, ["poll_id"])
     known = batch.join(logged, "poll_id", "left_semi").select(batch.columns)
+    spark, done = batch.sparkSession, f"{path}_released"
+    try:
+        waiting = spark.read.parquet(path).filter(F.col("batch") != label)
+    except AnalysisException:
+        return known, lambda: None
+    waiting = waiting.withColumn("poll_id", F.col("poll_id").cast("long"))
+    ready = waiting.select("poll_id").distinct().join(logged, "poll_id", "left_semi")
     try:
-        waiting = batch.sparkSession.read.parquet(path)
+        ready = ready.join(spark.read.parquet(done).filter(F.col("batch") != label), "poll_id", "left_anti")
     except AnalysisException:
-        return known
-    waiting = waiting.filter(F.col("batch") != label).join(logged, "poll_id", "left_semi")
-    return known.unionByName(waiting.select(batch.columns))
+        pass  # no poll was let go so far
+    found = [row["poll_id"] for row in ready.select("poll_id").collect()]  # polls logged since the last batch
+    if not found:
+        return known, lambda: None
 
+    def release() -> None:
+        _write_batch(spark.createDataFrame([(poll,) for poll in found], "poll_id long"), done, label)
 
-def _write_batch(df: DataFrame, path: str, label: str) -> None:
+    return known.unionByName(waiting.filter(F.col("poll_id").isin(found)).select(batch.columns)), release
+
+
+def _write_batch(df: DataFrame, path: str, label: str, by: list[str] | None = None) -> None:
     """Write a micro-batch's rows, replacing what the same micro-batch wrote before."""
     (df.withColumn("batch", F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+     .partitionBy(*by or [], "batch").parquet(path))
 
 
-def _not_written(rows: DataFrame, path: str, label: str, key: list[str]) -> DataFrame:
-    """The rows whose key no other micro-batch has written."""
+def _write_new(rows: DataFrame, path: str, label: str, key: list[str], at: str) -> None:
+    """Write the rows whose key no other micro-batch has written, by the date of ``at``.
+
+    Rows with one key share that time, so only the dates that occur in
+    ``rows`` are read.
+    """
+    rows = rows.withColumn("day", F.to_date(at))
+    days = [row["day"] for row in rows.select("day").distinct().collect()]
     try:
-        written = rows.sparkSession.read.parquet(path)
+        written = rows.sparkSession.read.parquet(path).filter(F.col("day").isin(days) & (F.col("batch") != label))
+        rows = rows.join(written.select(*key), key, "left_anti").select(rows.columns)
     except AnalysisException:
-        return rows
-    return rows.join(written.filter(F.col("batch") != label).select(*key), key, "left_anti").select(rows.columns)
+        pass  # nothing was written so far
+    _write_batch(rows, path, label, ["day"])
 
 
 def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Callable[[], DataFrame],
@@ -129,15 +154,15 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Calla
     batch without a token-bearing post writes points only.
     """
     landed = landed_stream(spark, landed_path, fmt, max_files_per_trigger, with_bad_lines=True)
-    label_of, base = _labels(name, checkpoint), store_path.rstrip("/")
+    base = store_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label, log = label_of(batch_id), _current(polls)
+        label, log = _label(batch, name, batch_id), _current(polls)
         batch = batch.persist()
         try:
             quarantine(batch, f"{base}_quarantine", label)
             good = batch.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-            ready = _with_waiting(good, log, f"{base}_waiting", label)
+            ready, release = _with_waiting(good, log, f"{base}_waiting", label)
             S.write_points(points_with_order(ready, log), points_path, label)
             rows = embedded_fetches(ready, log, vectors, dim).persist()
             try:
@@ -146,6 +171,7 @@ def start_ingest(spark: SparkSession, landed_path: str, polls: DataFrame | Calla
                     S.append_store(new, store_path, label, check_stored=False)
             finally:
                 rows.unpersist()
+            release()
         finally:
             batch.unpersist()
 
@@ -166,15 +192,16 @@ def start_new_posts(spark: SparkSession, landed_path: str, polls: DataFrame | Ca
     """
     stream = (landed_stream(spark, landed_path, fmt, max_files_per_trigger)
               .withWatermark("ingested_at", watermark).dropDuplicatesWithinWatermark(FETCH_KEY))
-    label_of, base = _labels(name, checkpoint), out_path.rstrip("/")
+    base = out_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label, log = label_of(batch_id), _current(polls)
+        label, log = _label(batch, name, batch_id), _current(polls)
         batch = batch.persist()
         try:
-            ready = _with_waiting(batch, log, f"{base}_waiting", label)
+            ready, release = _with_waiting(batch, log, f"{base}_waiting", label)
             recent = with_poll(flatten_raw(ready), log).filter(is_recent()).select(*POST_COLUMNS)
-            _write_batch(_earliest(_not_written(recent, out_path, label, FETCH_KEY)), out_path, label)
+            _write_new(_earliest(recent), out_path, label, FETCH_KEY, "ingested_at")
+            release()
         finally:
             batch.unpersist()
 
@@ -212,16 +239,17 @@ def start_minute_counts(spark: SparkSession, landed_path: str, polls: DataFrame
     fetched = (flatten_raw(stream).groupBy(window, *FETCH_KEY, "time", at)
                .agg(F.count(F.lit(1)).alias("copies"))
                .select(F.col("w.start").alias("window_start"), *FETCH_KEY, "time", F.col("at").alias("ingested_at")))
-    label_of, base = _labels(name, checkpoint), out_path.rstrip("/")
+    base = out_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label, log = label_of(batch_id), _current(polls)
+        label, log = _label(batch, name, batch_id), _current(polls)
         batch = batch.persist()
         try:
-            ready = with_poll(_with_waiting(batch, log, f"{base}_waiting", label), log).filter(is_recent())
-            points = ready.select("window_start", F.col("id").alias("tag"),
+            ready, release = _with_waiting(batch, log, f"{base}_waiting", label)
+            points = with_poll(ready, log).filter(is_recent()).select("window_start", F.col("id").alias("tag"),
                                   F.date_trunc("second", "ingested_at").alias("ts")).distinct()
-            _write_batch(_not_written(points, out_path, label, ["tag", "ts"]), out_path, label)
+            _write_new(points, out_path, label, ["tag", "ts"], "ts")
+            release()
         finally:
             batch.unpersist()
 
@@ -244,10 +272,9 @@ def start_topic_counts(spark: SparkSession, landed_path: str, out_path: str, che
     """
     landed = landed_stream(spark, landed_path, fmt, max_files_per_trigger)
     keyed = landed.select(F.window("ingested_at", "5 minutes").start.alias("window_start"), *FETCH_KEY)
-    label_of = _labels(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.distinct(), out_path, label_of(batch_id))
+        _write_batch(batch.distinct(), out_path, _label(batch, name, batch_id))
 
     return _start(keyed, handle, checkpoint, name, available_now, processing_time)
 
@@ -275,11 +302,10 @@ def start_score_texts(spark: SparkSession, requests_path: str, vectors: DataFram
     """Score free texts as they arrive; the newest saved version is loaded once for the query."""
     saved = registry.load_version(spark, model_root)
     stream = requests_stream(spark, requests_path, fmt, max_files_per_trigger)
-    label_of = _labels(name, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_texts(spark, batch, vectors, model_root, saved)
-        _write_batch(scored, out_path, label_of(batch_id))
+        _write_batch(scored, out_path, _label(batch, name, batch_id))
 
     return _start(stream, handle, checkpoint, name, available_now, processing_time)
 
