@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 #: Hash buckets for the n-grams of a text.
 FEATURES = 1 << 13
 
+#: A feature that a text has, as it is sent to be learned from; most texts have few of them.
+_FEATURE = np.dtype([("at", "<u2"), ("value", "<f4")])
+
 #: Bytes as features see them: A-Z as a-z, other ASCII but letters as a space.
 _FOLD = np.full(256, 32, dtype=np.uint32)
 _FOLD[97:123] = np.arange(97, 123)
@@ -124,14 +127,25 @@ def learn(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str
         _sample_features, "label string, x binary").collect()
     if not sample:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
-    sample.sort(key=lambda r: (r["label"], bytes(r["x"])))
-    x = np.stack([np.frombuffer(r["x"], dtype=np.float32) for r in sample]).astype(np.float64)
-    return fit(x, [r["label"] for r in sample])
+    sample.sort(key=lambda r: (r["label"], bytes(r["x"])), reverse=True)
+    x, labels = np.zeros((len(sample), FEATURES)), []
+    while sample:  # each row goes as soon as it is unpacked
+        label, row = sample.pop()
+        found = np.frombuffer(row, dtype=_FEATURE)
+        x[len(labels), found["at"]] = found["value"]
+        labels.append(label)
+    return fit(x, labels)
 
 
 def _sample_features(batches):
     for batch in batches:
-        rows = [features(t).astype(np.float32).tobytes() for t in texts(batch.column("_text"))]
+        rows = []
+        for text in texts(batch.column("_text")):
+            x = features(text).astype(np.float32)
+            found = np.zeros(np.count_nonzero(x), dtype=_FEATURE)
+            found["at"] = np.flatnonzero(x)
+            found["value"] = x[found["at"]]
+            rows.append(found.tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows, pa.binary())], ["label", "x"])
 
 
