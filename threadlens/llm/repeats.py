@@ -35,6 +35,7 @@ from threadlens.llm.tables import staged, text_key
 ANCHOR_CELLS, WINDOW_CELLS, DOCUMENT_CELLS = 1 << 28, 1 << 27, 1 << 24
 #: Places in a stripe fit into 16 bits.
 STRIPE = 1 << 16
+_NO_BITS = np.zeros(STRIPE // 8, dtype=np.uint8)
 #: Cells that a task gathers before it hands on what it has.
 GATHERED = 1 << 23
 
@@ -78,7 +79,8 @@ def stretches(values: np.ndarray, windows: Windows) -> Iterator[tuple[np.ndarray
 def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
     """The cell of each hash in both rows of a sketch of ``size`` cells."""
     half = np.uint64(size // 2 - 1)
-    return np.concatenate([hashes & half, ((hashes >> np.uint64(32)) & half) + np.uint64(size // 2)])
+    first, second = hashes & half, ((hashes >> np.uint64(32)) & half) + np.uint64(size // 2)
+    return np.concatenate([first.astype(np.uint32), second.astype(np.uint32)])
 
 
 def sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int,
@@ -94,27 +96,28 @@ def sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarr
         held, gathered = [], 0
         for batch in batches:
             for found in hashes(batch):
-                held.append(_cells(found, size).astype(np.uint32))
+                held.append(_cells(found, size))
                 gathered += len(held[-1])
                 if gathered >= GATHERED:
-                    yield _by_stripe(np.concatenate(held), size)
-                    held, gathered = [], 0
+                    yield _by_stripe(held, size)
+                    gathered = 0
         if gathered:
-            yield _by_stripe(np.concatenate(held), size)
+            yield _by_stripe(held, size)
 
     def merge(batches):
-        once, more = {}, {}
+        once, more = {}, {}  # a bit a cell: a task may be given every stripe
         for batch in batches:
-            for stripe, single, several in zip(*(batch.column(c).to_pylist() for c in ("stripe", "once", "more"))):
-                a = once.setdefault(stripe, np.zeros(STRIPE, dtype=bool))
-                b = more.setdefault(stripe, np.zeros(STRIPE, dtype=bool))
-                new = np.frombuffer(single, dtype=np.uint16)
+            for stripe, single, several in zip(*(batch.column(c) for c in ("stripe", "once", "more"))):
+                stripe = stripe.as_py()
+                a, b = (np.unpackbits(held.get(stripe, _NO_BITS)).view(bool) for held in (once, more))
+                new = np.frombuffer(single.as_py(), dtype=np.uint16)
                 b[new[a[new]]] = True
-                for bits in (a, b):
-                    bits[np.frombuffer(several, dtype=np.uint16)] = True
                 a[new] = True
+                new = np.frombuffer(several.as_py(), dtype=np.uint16)
+                a[new] = b[new] = True
+                once[stripe], more[stripe] = np.packbits(a), np.packbits(b)
         for stripe, bits in (more if repeated else once).items():
-            yield pa.RecordBatch.from_arrays([pa.array([stripe], pa.int32()), pa.array([np.packbits(bits).tobytes()])],
+            yield pa.RecordBatch.from_arrays([pa.array([stripe], pa.int32()), pa.array([bits.tobytes()])],
                                              ["stripe", "bits"])
 
     seen = rows.mapInArrow(count, "stripe int, once binary, more binary")
@@ -128,12 +131,15 @@ def sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarr
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether both cells of each hash are set."""
     cells = _cells(hashes, len(bits) * 8)
-    seen = (bits[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8))) & 1
+    seen = (bits[cells >> np.uint32(3)] >> (np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8))) & 1
     return (seen[: len(hashes)] & seen[len(hashes):]).astype(bool)
 
 
-def _by_stripe(cells: np.ndarray, size: int) -> pa.RecordBatch:
-    cells = np.sort(cells)
+def _by_stripe(held: list[np.ndarray], size: int) -> pa.RecordBatch:
+    """Sort the gathered cells by stripe; ``held`` is emptied, so that they are in memory once."""
+    cells = np.concatenate(held)
+    held.clear()
+    cells.sort()
     new = np.concatenate([[True], cells[1:] != cells[:-1]])
     single = new & np.concatenate([new[1:], [True]])
     stripes, once, more = [], [], []
