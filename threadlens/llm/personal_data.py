@@ -15,6 +15,8 @@ operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,38 +43,81 @@ _LOOSE = {
 }
 #: A cheap test that a text can hold a match at all.
 _NEEDS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]|:[0-9A-Fa-f]+:", "card": r"[0-9][\x20.-]?[0-9]", "phone": r"[0-9]"}
-_SPAN = "array<struct<start: int, kind: int, end: int, match: string, before: string, after: string>>"
+_SPAN = "struct<start: int, kind: int, end: int, match: string, before: string, after: string>"
 _AROUND = 16
+#: Code points of a text, and items of a list, that are worked on at once.
+_CHUNK, _BLOCK = 1024, 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once a row; inside a lambda it would be computed for each item."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+
+
+def _cut(chunks: Column, start: Column, length: Column) -> Column:
+    """A part of a text given in chunks, found without counting from the start of the text."""
+    first = F.floor(start / _CHUNK).cast("int")
+    last = F.floor((start + length) / _CHUNK).cast("int")
+    # Slicing goes over the whole list, so it is left to parts longer than a chunk.
+    held = F.when(last - first < 2, F.concat_ws("", F.get(chunks, first), F.get(chunks, first + 1))).otherwise(
+        F.array_join(F.slice(chunks, first + 1, last - first + 1), ""))
+    return F.substring(held, start - first * _CHUNK + 1, length)
+
+
+def _blocks(items: Column) -> Column:
+    """A list as lists of at most ``_BLOCK`` items."""
+    return _bound(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)), F.lit(_BLOCK)),
+        lambda at: F.slice(all_, at + 1, _BLOCK)))
 
 
-def _spans(text: Column, pattern: str, needs: str, kind: int) -> Column:
-    """Matches of a pattern with their place in code points and the text around them.
+def _gathered(items: Column, kind: str, add: Callable[[Column, Column], Column]) -> Column:
+    """Fold a list with a running place ``at`` into one list of results, ``out``, and the last place.
+
+    Appending copies a list, so each block of items fills a list of its own.
+    """
+    def block(done: Column, part: Column) -> Column:
+        nothing = F.struct(done["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+        return _bound(F.aggregate(part, nothing, add), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["out"], F.array(new["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.aggregate(_blocks(items), start, block, lambda done: F.struct(
+        done["at"].alias("at"), F.flatten(done["out"]).alias("out")))
+
+
+def _spans(text: Column, chunks: Column, pattern: str, needs: str, kind: int,
+           fits: Callable[[dict[str, Column]], Column]) -> Column:
+    """Matches of a pattern that fit, with their place in code points and the text around them.
 
     Splitting at the matches gives the gaps between them, and the running
     length of gaps and matches gives the places.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("m"), F.split(text, pattern).alias("g"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["g"])
         end = start + F.coalesce(F.length(pair["m"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["m"].alias("match"),
-                        F.substring(text, F.greatest(start - _AROUND, F.lit(0)) + 1, F.least(start, F.lit(_AROUND))).alias("before"),
-                        F.substring(text, end + 1, F.lit(_AROUND)).alias("after"))
-        out = F.when(pair["m"].isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(span).cast(_SPAN)))
+                        _cut(chunks, F.greatest(start - _AROUND, F.lit(0)), F.least(start, F.lit(_AROUND))).alias("before"),
+                        _cut(chunks, end, F.lit(_AROUND)).alias("after"))
+        good = pair["m"].isNotNull() & fits({"match": pair["m"], "kind": F.lit(kind)})
+        out = F.when(good, F.concat(done["out"], F.array(span).cast(f"array<{_SPAN}>"))).otherwise(done["out"])
         return F.struct(end.alias("at"), out.alias("out"))
 
-    return F.when(text.rlike(needs), F.aggregate(pairs, nothing, add, lambda done: done["out"])).otherwise(
-        F.array().cast(_SPAN))
+    return F.when(text.rlike(needs), _gathered(pairs, _SPAN, add)["out"]).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
-def _valid(span: Column) -> Column:
+def _valid(span: dict[str, Column]) -> Column:
     """Whether a base match passes its kind's check."""
     digits, match = _digits(span["match"]), span["match"]
     parts = F.split(match, r"\.")
@@ -83,7 +128,7 @@ def _valid(span: Column) -> Column:
             .otherwise(F.length(digits).between(10, 15)))
 
 
-def _possible(span: Column) -> Column:
+def _possible(span: dict[str, Column]) -> Column:
     """Whether a loose match can be what its kind says."""
     four_parts = span["match"].rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$")
     return F.when(span["kind"] == 1, F.contains(span["match"], F.lit(":")) | _valid(span)).otherwise(
@@ -94,6 +139,14 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, looked up by block."""
+    blocks = F.transform(_blocks(F.array_sort(others)), lambda part: F.struct(
+        F.get(part, F.lit(0))["start"].alias("start"), F.array_max(F.transform(part, lambda s: s["end"])).alias("end"), part.alias("part")))
+    return _bound(blocks, lambda known: F.filter(spans, lambda s: ~F.exists(F.filter(
+        known, lambda b: _overlap(b, s)), lambda b: F.exists(b["part"], lambda o: _overlap(o, s)))))
+
+
 def _features(span: Column) -> dict[str, Column]:
     """Format and context of a proposal; none of them is a checksum."""
     match, text = span["match"], F.lower(F.concat_ws(" ", span["before"], span["after"]))
@@ -226,13 +279,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = keyed(docs, id_col, text_col)
     text = F.col("text")
-    base = F.concat(*[F.filter(_spans(text, _BASE[k], _NEEDS[k], i), _valid) for i, k in enumerate(KINDS)])
-    loose = F.concat(*[_spans(text, _LOOSE[k], _NEEDS[k], i) for i, k in enumerate(KINDS)])
-    found = staged(rows.select("id", "text_key", base.alias("base"), loose.alias("loose")), "pii")
 
-    proposals = found.select("id", "text_key", "base", F.explode("loose").alias("span"))
-    proposals = proposals.where(_possible(F.col("span")) & ~F.exists("base", lambda b: _overlap(b, F.col("span"))))
-    proposals = proposals.select("id", "text_key", "span")
+    def matches(chunks: Column) -> Column:
+        base, loose = (F.concat(*[_spans(text, chunks, patterns[k], _NEEDS[k], i, fits) for i, k in enumerate(KINDS)])
+                       for patterns, fits in ((_BASE, _valid), (_LOOSE, _possible)))
+        return F.struct(base.alias("base"), loose.alias("loose"))
+
+    found = staged(rows.select("id", "text_key", F.inline(F.array(_bound(_chunks(text), matches)))), "pii")
+    proposals = found.select("id", "text_key", F.explode(_apart(F.col("loose"), F.col("base"))).alias("span"))
     plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     result = found.select("id", "text_key", F.array_sort(plain).alias("base"))
     if proposals.isEmpty():
@@ -262,14 +316,15 @@ def described(spans: str | Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in square brackets; spans may overlap."""
     names = F.array(*map(F.lit, KINDS))
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        longer = F.greatest(done["at"], s["end"])
-        mark = F.concat(F.lit("["), F.element_at(names, s["kind"] + 1), F.lit("]"))
-        return F.struct(longer.alias("at"), F.when(s["start"] < done["at"], done["out"]).otherwise(
-            F.concat(done["out"], gap, mark)).alias("out"))
+    def clean(chunks: Column) -> Column:
+        def add(done: Column, s: Column) -> Column:
+            gap = _cut(chunks, done["at"], s["start"] - done["at"])
+            mark = F.concat(F.lit("["), F.element_at(names, s["kind"] + 1), F.lit("]"))
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] < done["at"], done["out"]).otherwise(
+                F.concat(done["out"], F.array(gap, mark))).alias("out"))
+
+        return _bound(_gathered(spans, "string", add), lambda done: F.concat(
+            F.array_join(done["out"], ""), _cut(chunks, done["at"], F.length(text) - done["at"])))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, add, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+    return F.when(F.size(spans) > 0, _bound(_chunks(text), clean)).otherwise(text)
