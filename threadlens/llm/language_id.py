@@ -95,8 +95,8 @@ def fit(x: np.ndarray, labels: list[str], steps: int = 300, rate: float = 20.0,
     """Fit one logistic classifier per code bit by accelerated gradient descent."""
     languages = sorted(set(labels))
     codes = codewords(len(languages))
-    target = codes[[languages.index(label) for label in labels]]
-    w, b = np.zeros((x.shape[1], target.shape[1])), np.zeros(target.shape[1])
+    target = codes[[languages.index(label) for label in labels]].astype(x.dtype)
+    w, b = np.zeros((x.shape[1], target.shape[1]), x.dtype), np.zeros(target.shape[1], x.dtype)
     last_w, last_b = w, b
     for step in range(steps if target.size else 0):
         push = step / (step + 3)
@@ -128,7 +128,7 @@ def learn(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str
     if not sample:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
     sample.sort(key=lambda r: (r["label"], bytes(r["x"])), reverse=True)
-    x, labels = np.zeros((len(sample), FEATURES)), []
+    x, labels = np.zeros((len(sample), FEATURES), np.float32), []
     while sample:  # each row goes as soon as it is unpacked
         label, row = sample.pop()
         found = np.frombuffer(row, dtype=_FEATURE)
