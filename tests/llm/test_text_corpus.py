@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from threadlens.llm import byte_bpe, language_id, language_model, near_duplicates, nearest, repeated_bytes
-from threadlens.llm import repeated_words, sharding
+from threadlens.llm import personal_data, repeated_words, sharding
 from threadlens.llm.contamination import contamination
 from threadlens.llm.language_model import score_documents
 from threadlens.llm.personal_data import described, find_personal_data, redact
@@ -157,6 +157,31 @@ def test_personal_data_offsets_and_checks(spark):
     assert clean.startswith("é mail [email], host [ip] not 10.0.0.256; [card] or")
 
 
+def test_long_texts_full_of_numbers(spark):
+    # Invented addresses and numbers; é and the emoji take several bytes.
+    part = "é 10.0.0.{} 🙂 a{}@b.org, +1 555 010 {:04d} or 7 "
+    text = "".join(part.format(i % 300, i, i % 10000) for i in range(20000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_personal_data(docs)
+    want = [(m.start(), kind, m.end()) for kind, pattern in enumerate((r"a\d+@b\.org", r"10\.0\.0\.\d+", None, r"\+1 555 010 \d{4}"))
+            if pattern for m in re.finditer(pattern, text) if kind != 1 or int(m.group()[7:]) <= 255]
+    row = found.join(docs, found.id == docs.doc_id).select("base", redact(docs.text, found.base).alias("clean")).first()
+    assert [tuple(s) for s in row["base"]] == sorted(want)
+    clean, at = [], 0
+    for start, kind, end in sorted(want):
+        clean += [text[at:start], f"[{('email', 'ip', 'card', 'phone')[kind]}]"]
+        at = end
+    assert row["clean"] == "".join(clean) + text[at:]
+
+
+def test_parts_of_a_text_in_chunks(spark):
+    text = "".join(chr(97 + i % 26) if i % 7 else "🙂" for i in range(2500))
+    places = [(0, 16), (1010, 14), (1010, 16), (1024, 0), (2040, 16), (2490, 16), (2500, 16), (5, 2400), (0, 2500)]
+    chunks = personal_data._chunks(F.lit(text))
+    got = spark.range(1).select(*[personal_data._cut(chunks, F.lit(a), F.lit(n)).alias(f"c{i}") for i, (a, n) in enumerate(places)])
+    assert list(got.first()) == [text[a: a + n] for a, n in places]
+
+
 def test_card_numbers_with_a_mark_between_all_digits(spark):
     # Invented card numbers with a valid checksum.
     docs = spark.createDataFrame([(1, "x " + " ".join("4111111111111111")), (2, "-".join("4111111111111111"))], "doc_id long, text string")
@@ -267,6 +292,22 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # An invented address; the languages are made up too.
+    rows = [(i, " ".join(prose(60)) + " a@b.org", "xx", 7) for i in range(6)] + [(6, "ß " * 70, "yy", 7), (7, None, None, 7), (6, "ß " * 70, "yy", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int")
+    docs = docs.withColumns({c: F.lit(c) for c in ("_id", "_key", "spans", "row", "doc", "key", "id", "text_key", "clean", "a.b")})
+    columns = docs.schema.names
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == columns
+    got = {r["doc_id"]: r for r in docs.collect()}
+    assert sorted(got) == list(range(7)) and docs.count() == 7
+    assert got[0]["text"] == rows[0][1].replace("a@b.org", "[email]") and got[0]["n_chars"] == len(got[0]["text"])
+    assert (got[6]["text"], got[6]["n_chars"], got[6]["lang"], got[6]["spans"]) == ("ß " * 70, 7, "yy", "spans")
+
+
 def test_pipeline_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     raw = spark.read.parquet(f"{folder}/documents.parquet")
