@@ -200,3 +200,10 @@ def test_metrics_equal_their_reference_sql(spark):
         want = con.execute(sql).fetchone()
         assert got[0] == want[0]
         assert got[1] == pytest.approx(want[1], rel=1e-12)
+
+
+def test_large_training_frames_keep_many_cores_busy(spark):
+    rows = spark.range(240_000).select(F.col("id").alias("idx"), F.lit("train").alias("part"))
+    train = T.train_rows(T.OrderedSplit(rows, 240_000, 240_000))
+    sizes = [r["n"] for r in train.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) >= 12 and max(sizes) == min(sizes)

@@ -32,6 +32,10 @@ MODELS = {
 
 MODEL_NAMES = list(MODELS)
 
+#: Size of the row blocks that the score model is fitted on. Fitting holds a number for each
+#: row of a block and each score, which is to stay in a core's cache with a thousand scores.
+SCORE_BLOCK_MB = 0.006
+
 
 @dataclass
 class ModelParams:
@@ -62,7 +66,7 @@ def fit_score(train: DataFrame, params: ModelParams = ModelParams()) -> Pipeline
     if params.score_max_classes is not None and len(labels) > params.score_max_classes:
         raise ValueError(f"{len(labels)} distinct training scores exceed max_classes={params.score_max_classes}")
     lr = LogisticRegression(featuresCol="features", labelCol="_score_idx", family="multinomial",
-                            regParam=params.score_reg, maxIter=params.score_max_iter,
+                            regParam=params.score_reg, maxIter=params.score_max_iter, maxBlockSizeInMB=SCORE_BLOCK_MB,
                             predictionCol="_score_idx_pred", rawPredictionCol="_score_raw",
                             probabilityCol="_score_prob")
     lr_model = lr.fit(indexer.transform(labelled))

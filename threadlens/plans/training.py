@@ -122,7 +122,7 @@ def split_counts(store: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
 
 
 #: Training rows per partition of the persisted training frame.
-ROWS_PER_TRAIN_PARTITION = 100_000
+ROWS_PER_TRAIN_PARTITION = 20_000
 
 
 def train_rows(split: OrderedSplit) -> DataFrame:
