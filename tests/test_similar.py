@@ -10,6 +10,7 @@ import pytest
 from threadlens import jobs
 from threadlens.operators import embedding as E
 from threadlens.operators import posts as PO
+from threadlens.operators import similar
 from threadlens.operators.similar import nearest_posts
 from threadlens.sources.tables import Tables
 
@@ -53,6 +54,18 @@ def test_nearest_posts_match_all_pairs(spark, tolerance):
     check(got, texts, posts, 7, tolerance)
 
 
+def test_full_cells_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(similar, "POST_BLOCK", 20)
+    monkeypatch.setattr(similar, "TEXT_BLOCK", 9)
+    rng = random.Random(5)
+    posts = {f"p{i}": [1.0, rng.gauss(0, 0.1), rng.gauss(0, 0.1)] for i in range(400)}
+    texts = {i: [1.0, rng.gauss(0, 0.1), rng.gauss(0, 0.1)] for i in range(30)}
+    got = nearest_posts(spark.createDataFrame(list(texts.items()), "request_id long, text_embedded array<double>"),
+                        spark.createDataFrame(list(posts.items()), "id string, text_embedded array<double>"),
+                        k=5, tolerance=0.0, width=3).collect()
+    check(got, texts, posts, 5, 0.0)
+
+
 def test_fewer_posts_than_asked_for(spark):
     texts = spark.createDataFrame([(1, [1.0, 0.0])], "request_id long, text_embedded array<double>")
     posts = spark.createDataFrame([("a", [0.0, 2.0]), ("b", [3.0, 0.0])], "id string, text_embedded array<double>")

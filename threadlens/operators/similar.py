@@ -24,6 +24,8 @@ from threadlens.session import require_checkpoint_dir
 
 #: Most cells, embeddings sampled for each to learn its centre, and cells that every text is compared with.
 MOST_CELLS, SAMPLED, FIRST_CELLS = 1024, 16, 2
+#: Posts of a cell, and texts, that are compared at once.
+POST_BLOCK, TEXT_BLOCK = 4096, 4096
 
 
 def _dot(a: str, b: str, width: int) -> Column:
@@ -66,17 +68,55 @@ def _in_cells(centres: np.ndarray):
     return run
 
 
-def _with_bounds(centres: np.ndarray, cells: np.ndarray, radius: np.ndarray):
-    """Adds the cells, nearest first, each with the greatest similarity that a post in it can have."""
-    kind = pa.list_(pa.struct([("cell", pa.int32()), ("most", pa.float64())]))
+def _compared(centres: np.ndarray, radius: np.ndarray, k: int, tolerance: float, first: bool):
+    """The ``k`` best posts of a post block for each text of a text block that has to be compared with its cell.
+
+    These are the texts to which the cell is one of the nearest (``first``), or
+    else those for which it may hold a post more similar than ``reached``.
+    """
+    def pairs(row: dict) -> tuple[np.ndarray, ...]:
+        cell, width = row["cell"].as_py(), centres.shape[1]
+        texts, posts = _matrix(row["vs"].values, width), _matrix(row["ps"].values, width)
+        near = row["near"].values.flatten().to_numpy(zero_copy_only=False).reshape(len(texts), -1)
+        chosen = (near == cell).any(axis=1)
+        reached = row["reached"].values.to_numpy(zero_copy_only=False)
+        if not first:
+            angle = np.arccos(np.clip(texts @ centres[cell], -1, 1))
+            most = np.cos(np.maximum(angle - radius[cell], 0))
+            chosen = ~chosen & (most > reached + tolerance - 1e-12)
+        at = np.flatnonzero(chosen)
+        alike = texts[at] @ posts.T
+        if alike.shape[1] > k:
+            # Only texts with a better post than those found so far need the k best picked.
+            better = alike.max(axis=1) > reached[at]
+            at, alike = at[better], alike[better]
+            best = np.argpartition(alike, -k, axis=1)[:, -k:]
+        else:
+            best = np.broadcast_to(np.arange(alike.shape[1]), alike.shape)
+        text, post = np.repeat(at, best.shape[1]), best.ravel()
+        # Summed in one order, so that a pair's similarity doesn't depend on its block.
+        exact = reduce(add, [texts[text, i] * posts[post, i] for i in range(width)])
+        good = exact > reached[text]
+        ids, places = (row[name].values.to_numpy(zero_copy_only=False) for name in ("requests", "places"))
+        return ids[text[good]], exact[good], places[post[good]]
 
     def run(batches):
         for batch in batches:
-            angle = np.arccos(np.clip(_matrix(batch.column("v"), centres.shape[1]) @ centres[cells].T, -1, 1))
-            most = np.cos(np.maximum(angle - radius, 0))
-            lists = [[{"cell": int(cells[i]), "most": float(most[row, i])} for i in order]
-                     for row, order in enumerate(np.argsort(angle, axis=1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, kind)], [*batch.schema.names, "cells"])
+            for i in range(batch.num_rows):
+                found = pairs({name: batch.column(name)[i] for name in batch.schema.names})
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["request_id", "similarity", "post"])
+
+    return run
+
+
+def _nearest_cells(centres: np.ndarray, cells: np.ndarray):
+    """Adds the few cells whose centres are nearest."""
+    def run(batches):
+        for batch in batches:
+            alike = _matrix(batch.column("v"), centres.shape[1]) @ centres[cells].T
+            near = cells[np.argsort(-alike, axis=1, kind="stable")[:, :FIRST_CELLS]].astype(np.int32)
+            lists = pa.array(list(near), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "near"])
 
     return run
 
@@ -94,8 +134,8 @@ def nearest_posts(texts: DataFrame, posts: DataFrame, k: int = 10, tolerance: fl
     similarity at a rank is at most ``tolerance`` below that of the text's truly
     r-th most similar post; 0 makes the search exact. Posts with equal
     embeddings share one row with their ``k`` smallest ids, all that a result can
-    need. The pairs are joined on the cell, so a full cell is split like any
-    skewed join. At most MOST_CELLS * SAMPLED embeddings reach the Spark driver.
+    need. Blocks of texts meet blocks of posts, and a full cell has several
+    blocks. At most MOST_CELLS * SAMPLED embeddings reach the Spark driver.
     """
     require_checkpoint_dir(texts.sparkSession)
     posts = _directions(posts, "id", width)
@@ -109,28 +149,35 @@ def nearest_posts(texts: DataFrame, posts: DataFrame, k: int = 10, tolerance: fl
         return texts.select("request_id", F.lit(0).alias("rank"), F.lit("").alias("id"),
                             F.lit(0.0).alias("similarity")).limit(0)
     centres = learn_centres(sample, cells)
-    placed = distinct.mapInArrow(_in_cells(centres), "v array<double>, ids array<string>, cell int, angle double").checkpoint()
-    radii = placed.groupBy("cell").agg(F.max("angle").alias("radius")).orderBy("cell").collect()  # a row per cell
-    placed = placed.select("cell", F.col("v").alias("p"), "ids", F.xxhash64("p").alias("place"))
-
-    bounds = _with_bounds(centres, np.array([r["cell"] for r in radii]), np.array([r["radius"] for r in radii]))
+    placed = distinct.mapInArrow(_in_cells(centres), "v array<double>, ids array<string>, cell int, angle double")
+    placed = placed.withColumn("post", F.monotonically_increasing_id()).checkpoint()
+    radii = placed.groupBy("cell").agg(F.max("angle").alias("radius")).collect()  # a row per cell
+    cells_used, radius = np.array(sorted(r["cell"] for r in radii)), np.zeros(len(centres))
+    for row in radii:
+        radius[row["cell"]] = row["radius"]
+    # A full cell is cut into several blocks.
+    parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / POST_BLOCK).alias("parts"))
+    blocks = placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("v"), "parts")).groupBy("cell", "part").agg(
+        F.collect_list(F.struct("v", "post")).alias("b")).select("cell", F.col("b.v").alias("ps"), F.col("b.post").alias("places"))
+    blocks = blocks.repartition(-(-cells // 16)).checkpoint()
     asked = _directions(texts, "request_id", width).mapInArrow(
-        bounds, "request_id long, v array<double>, cells array<struct<cell: int, most: double>>").checkpoint()
-
-    def compared(some: DataFrame) -> DataFrame:
-        return some.join(placed, "cell").withColumn("similarity", _dot("v", "p", width))
-
-    columns = ["request_id", "similarity", "place", "ids"]
-    near = asked.select("request_id", "v", F.explode(F.slice("cells", 1, FIRST_CELLS)["cell"]).alias("cell"))
-    near = _best(compared(near).select(*columns), k, "place").select(*columns).checkpoint()
+        _nearest_cells(centres, cells_used), "request_id long, v array<double>, near array<int>").checkpoint()
+    groups = -(-asked.count() // TEXT_BLOCK)
+
+    def compared(some: DataFrame, first: bool) -> DataFrame:
+        block = F.collect_list(F.struct("request_id", "v", "near", "reached")).alias("t")
+        some = some.groupBy(F.pmod(F.xxhash64("request_id"), F.lit(max(groups, 1))).alias("g")).agg(block)
+        some = some.select(*[F.col(f"t.{a}").alias(b) for a, b in (("request_id", "requests"), ("v", "vs"), ("near", "near"), ("reached", "reached"))])
+        found = blocks.crossJoin(some.hint("shuffle_replicate_nl")).mapInArrow(
+            _compared(centres, radius, k, tolerance, first), "request_id long, similarity double, post long")
+        return _best(found, k, "post").drop("rank")
+
+    near = compared(asked.withColumn("reached", F.lit(-2.0)), True).checkpoint()
     # With fewer than k posts so far, any cell can add one.
     reached = near.groupBy("request_id").agg(
         F.when(F.count(F.lit(1)) >= k, F.min("similarity")).otherwise(F.lit(-2.0)).alias("reached"))
-    others = F.slice("cells", FIRST_CELLS + 1, len(radii))
-    able = F.filter(others, lambda c: c["most"] > F.col("reached") + tolerance - 1e-12)
-    rest = asked.join(reached, "request_id").select("request_id", "v", "reached", F.explode(able["cell"]).alias("cell"))
-    more = compared(rest).filter("similarity > reached").select(*columns)
-    found = _best(near.unionByName(more), k, "place")
+    rest = asked.join(reached, "request_id", "left").withColumn("reached", F.coalesce("reached", F.lit(-2.0)))
+    found = _best(near.unionByName(compared(rest, False)), k, "post").join(placed.select("post", "ids"), "post")
     found = _best(found.select("request_id", "similarity", F.explode("ids").alias("id")), k, "id")
     return found.select("request_id", "rank", "id", F.least("similarity", F.lit(1.0)).alias("similarity"))
 
