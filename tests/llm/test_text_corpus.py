@@ -201,6 +201,21 @@ def test_loosely_written_personal_data_is_added(spark):
     assert got == {i: ("", f"{kind}:3:{3 + len(t)}") for i, (kind, t) in loose.items()} | {i: ("", "") for i in other}
 
 
+def test_trees_learn_from_every_clear_match(spark, monkeypatch):
+    learned = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, dataset, params=None):
+            learned.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    # Invented addresses and an invented phone number.
+    rows = [(i, " ".join(f"name{i}x{j}@host.org" for j in range(100))) for i in range(40)] + [(99, "so 555-010-9999. Then")]
+    assert find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).count() == 41
+    assert learned[0] > 5000  # half of three cases or more for each of 4000 addresses
+
+
 def test_language_model_scores(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b"), (3, "z"), (4, None)], "doc_id long, text string")
     got = {r["id"]: r for r in score_documents(docs).collect()}

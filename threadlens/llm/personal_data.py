@@ -232,20 +232,18 @@ def _cases() -> Column:
                    case(loose, misfit, F.col("kind") == 0), case(other, F.col("before"), F.lit(0)))
 
 
-def _score(found: DataFrame, proposals: DataFrame, sample: int, precision: float, rounds: int) -> DataFrame:
+def _score(found: DataFrame, proposals: DataFrame, precision: float, rounds: int) -> DataFrame:
     """Proposals that the trees accept."""
     names = list(_features(F.col("span")))
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     clear = found.select(F.explode("base").alias("s")).select("s.kind", "s.match", "s.before", "s.after")
     place = F.xxhash64("match", "before", "after").alias("place")
     clear = clear.select("*", place).dropDuplicates(["place", "kind"])
-    source = _invented(found.sparkSession).select("*", place)
-    for kind in range(len(KINDS)):
-        source = source.unionByName(clear.where(F.col("kind") == kind).orderBy("place").limit(sample // len(KINDS)))
+    source = _invented(found.sparkSession).select("*", place).unionByName(clear)
     cases = source.select("place", F.explode(_cases()).alias("c")).select("place", "c.*")
     fits = F.element_at(F.array(*[F.col("span.match").rlike(f"^(?:{_LOOSE[k]})$") for k in KINDS]), F.col("span.kind") + 1)
     drawn = assembler.transform(cases.where(fits).withColumns(_features(F.col("span"))))
-    drawn = staged(drawn.select("features", "label", F.col("span.kind").alias("kind"), "place"), "pii-sample").coalesce(1)
+    drawn = staged(drawn.select("features", "label", F.col("span.kind").alias("kind"), "place"), "pii-cases")
     learn, judge = drawn.where("place % 2 = 0"), drawn.where("place % 2 <> 0")
     model = GBTClassifier(maxIter=rounds, maxDepth=5, seed=5, checkpointInterval=-1).fit(learn)
     chance = vector_to_array("probability")[1]
@@ -266,13 +264,13 @@ def _score(found: DataFrame, proposals: DataFrame, sample: int, precision: float
     return model.transform(ready).withColumn("score", chance).where(F.col("score") >= limit)
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000,
-                       precision: float = 0.98, rounds: int = 8) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.98,
+                       rounds: int = 8) -> DataFrame:
     """Spans of personal data in every whole text.
 
-    The trees learn from cases made out of at most ``sample`` distinct clear
-    matches, half of which set their thresholds, at which ``precision`` of the
-    accepted cases is to be right. Returns id, text_key, base and spans, both lists of start, kind
+    The trees learn from cases made out of all distinct clear matches, half of
+    which set their thresholds, at which ``precision`` of the accepted cases is
+    to be right. Returns id, text_key, base and spans, both lists of start, kind
     (position in KINDS) and end, sorted; ``spans`` holds the base spans and
     those added. Offsets count code points. Null and empty texts have none. An
     added span never overlaps a base span. Repeated rows repeat their result.
@@ -291,7 +289,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     result = found.select("id", "text_key", F.array_sort(plain).alias("base"))
     if proposals.isEmpty():
         return result.withColumn("spans", F.col("base"))
-    accepted = _score(found, proposals, sample, precision, rounds)
+    accepted = _score(found, proposals, precision, rounds)
     picked = F.struct(-F.col("score"), F.col("span.start").alias("start"), F.col("span.kind").alias("kind"),
                       F.col("span.end").alias("end")).alias("p")
     added = accepted.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), picked)
