@@ -1,9 +1,8 @@
 """The three post models and how they are fitted.
 
 * ``score``: multinomial logistic regression where every distinct training
-  score is a class. Scores are indexed for fitting only, and the saved model
-  maps its predicted index back to the score value, so predictions are always
-  training scores (negative ones included), never class indexes.
+  score is a class. Predictions are always training scores (negative ones
+  included), never class indexes.
 * ``nsfw``: one-vs-rest logistic regression on the adult-content flag (1.0/0.0).
 * ``upvote_class``: a random forest over the up-vote ratio classes.
 
@@ -18,11 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.models.softmax import fit_softmax
+
 #: Model name -> (target column, prediction column).
 MODELS = {
     "score": ("score", "score_pred"),
@@ -32,10 +32,6 @@ MODELS = {
 
 MODEL_NAMES = list(MODELS)
 
-#: Size of the row blocks that the score model is fitted on. Fitting holds a number for each
-#: row of a block and each score, which is to stay in a core's cache with a thousand scores.
-SCORE_BLOCK_MB = 0.006
-
 
 @dataclass
 class ModelParams:
@@ -60,19 +56,9 @@ def with_features(df: DataFrame, embedding: str = "text_embedded") -> DataFrame:
 
 def fit_score(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
     """Multinomial logistic regression over the distinct training scores."""
-    labelled = train.withColumn("_score_str", F.col("score").cast("string"))
-    indexer = StringIndexer(inputCol="_score_str", outputCol="_score_idx", stringOrderType="alphabetAsc").fit(labelled)
-    labels = indexer.labels
-    if params.score_max_classes is not None and len(labels) > params.score_max_classes:
-        raise ValueError(f"{len(labels)} distinct training scores exceed max_classes={params.score_max_classes}")
-    lr = LogisticRegression(featuresCol="features", labelCol="_score_idx", family="multinomial",
-                            regParam=params.score_reg, maxIter=params.score_max_iter, maxBlockSizeInMB=SCORE_BLOCK_MB,
-                            predictionCol="_score_idx_pred", rawPredictionCol="_score_raw",
-                            probabilityCol="_score_prob")
-    lr_model = lr.fit(indexer.transform(labelled))
-    back = IndexToString(inputCol="_score_idx_pred", outputCol="_score_pred_str", labels=labels)
-    cast = SQLTransformer(statement="SELECT *, CAST(_score_pred_str AS DOUBLE) AS score_pred FROM __THIS__")
-    return PipelineModel(stages=[lr_model, back, cast])
+    model = fit_softmax(train, "score", params.score_reg, params.score_max_iter, params.score_max_classes,
+                        prediction=MODELS["score"][1])
+    return PipelineModel(stages=[model])
 
 
 def fit_nsfw(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
