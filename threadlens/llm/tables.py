@@ -1,11 +1,13 @@
-"""Reading input columns and staging intermediate tables on shared storage."""
+"""Reading input columns, and intermediate tables on shared storage."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.session import scratch_path
+from threadlens.session import staged
+
+__all__ = ["staged", "table", "text_key"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,17 +15,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive any executor, and a step
-    that several branches use runs once.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_key(text: Column) -> Column:
     """A 64-bit digest that tells apart different texts stored under one id."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
