@@ -16,6 +16,7 @@ operations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -244,11 +245,15 @@ def _score(found: DataFrame, proposals: DataFrame, precision: float, rounds: int
     fits = F.element_at(F.array(*[F.col("span.match").rlike(f"^(?:{_LOOSE[k]})$") for k in KINDS]), F.col("span.kind") + 1)
     drawn = assembler.transform(cases.where(fits).withColumns(_features(F.col("span"))))
     drawn = staged(drawn.select("features", "label", F.col("span.kind").alias("kind"), "place"), "pii-cases")
-    learn, judge = drawn.where("place % 2 = 0"), drawn.where("place % 2 <> 0")
-    model = GBTClassifier(maxIter=rounds, maxDepth=5, seed=5, checkpointInterval=-1).fit(learn)
+    trees = GBTClassifier(maxIter=rounds, maxDepth=5, seed=5, checkpointInterval=-1)
+    halves = drawn.where("place % 2 = 0"), drawn.where("place % 2 <> 0")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        model, *judges = pool.map(trees.fit, (drawn, *halves))
+    # Each half is judged by trees that learned from the other.
+    judged = judges[0].transform(halves[1]).unionByName(judges[1].transform(halves[0]))
     chance = vector_to_array("probability")[1]
     # At most 101 steps a kind.
-    steps = model.transform(judge).groupBy("kind", F.floor(chance * 100).alias("step")).agg(
+    steps = judged.groupBy("kind", F.floor(chance * 100).alias("step")).agg(
         F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
     limits = []
     for kind in range(len(KINDS)):
@@ -268,9 +273,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        rounds: int = 8) -> DataFrame:
     """Spans of personal data in every whole text.
 
-    The trees learn from cases made out of all distinct clear matches, half of
-    which set their thresholds, at which ``precision`` of the accepted cases is
-    to be right. Returns id, text_key, base and spans, both lists of start, kind
+    The trees learn from cases made out of all distinct clear matches. All of
+    these also set the thresholds, at which ``precision`` of the accepted cases
+    is to be right; for that, trees learned from one half judge the other. Returns id, text_key, base and spans, both lists of start, kind
     (position in KINDS) and end, sorted; ``spans`` holds the base spans and
     those added. Offsets count code points. Null and empty texts have none. An
     added span never overlaps a base span. Repeated rows repeat their result.
