@@ -17,7 +17,7 @@ from threadlens.functions.text import thread_tokens
 from threadlens.operators.embedding import mean_vectors, token_occurrences
 from threadlens.operators.posts import flatten_raw
 from threadlens.schema import STORE
-from threadlens.session import require_checkpoint_dir, use_utc
+from threadlens.session import require_checkpoint_dir, staged, use_utc
 from threadlens.sources.store import created_date
 from threadlens.sources.versions import write_version
 
@@ -71,7 +71,8 @@ def refresh_targets(spark: SparkSession, raw: DataFrame, store_path: str) -> int
     if touched:
         rows = stored.join(F.broadcast(folders) if touched < 100_000 else folders, _FOLDERS, "left_semi")
         rows = rows.join(new_values, "id", "left")
-        rows = rows.withColumns({t: F.coalesce(f"new_{t}", t) for t in TARGETS}).select(stored.columns).checkpoint()
+        rows = rows.withColumns({t: F.coalesce(f"new_{t}", t) for t in TARGETS}).select(stored.columns)
+        rows = staged(rows, "refreshed")
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_FOLDERS).parquet(store_path)
     return touched
 
