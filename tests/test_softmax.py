@@ -28,3 +28,16 @@ def test_block_fit_predicts_what_mllib_predicts(spark, scratch_dir):
     assert both.filter(F.col("found") == F.col("prediction") * 5 - 11).count() >= 398
     assert PipelineModel.load(path).stages[0].numFeatures == 5
     assert both.limit(0).select("found").collect() == []
+
+
+def test_rare_classes_and_features_that_move_together_need_few_steps(spark):
+    rng = np.random.default_rng(5)
+    kinds = rng.choice(8, 2000, p=[0.5, 0.3, 0.1, 0.05, 0.02, 0.01, 0.01, 0.01])
+    x = rng.normal(size=(8, 5))[kinds] + rng.normal(size=(2000, 5))
+    x[:, 1:] = x[:, :1] + 0.05 * x[:, 1:]
+    frame = spark.createDataFrame([(int(k), row.tolist()) for k, row in zip(kinds, x)], "score int, x array<double>")
+    frame = frame.select("score", array_to_vector("x").alias("features")).cache()
+    early, late = (fit_softmax(frame, "score", 0.001, steps, prediction=name, tol=1e-9)
+                   for steps, name in ((12, "early"), (200, "late")))
+    both = late.transform(early.transform(frame))
+    assert both.filter("early = late").count() >= 1980

@@ -327,7 +327,7 @@ def prediction_table(spark: SparkSession, base: str | Tables) -> DataFrame:
 
 
 def _single_model_predictions(spark: SparkSession, base: str | Tables, model: str) -> DataFrame:
-    split = T.ordered_split(tables(spark, base).post_store())
+    split = T.ordered_split(tables(spark, base).post_store(), cuts=None if model == "upvote_class" else [])
     return T.prediction_table(split, T.fit_models(split, [model]))
 
 

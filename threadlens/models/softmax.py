@@ -3,7 +3,9 @@
 Each step of the fit multiplies every row with every class, so rows are kept
 as blocks of standardised features, and a block is one matrix product inside a
 task. Only the classes' coefficients and their gradient reach the Spark driver,
-which takes L-BFGS steps with them.
+which takes L-BFGS steps with them. The steps are taken in coordinates in which
+the loss bends about equally in every direction, so that few are needed: rare
+classes and features that move together would otherwise settle slowly.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a stored block, and numbers that are worked on at once, so that they stay in a core's cache.
-_BLOCK_ROWS, _AT_ONCE = 4096, 1 << 17
+_BLOCK_ROWS, _AT_ONCE = 4096, 1 << 16
 
 
 class SoftmaxModel(Transformer, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -60,12 +62,13 @@ class SoftmaxModel(Transformer, HasFeaturesCol, HasPredictionCol, DefaultParamsR
 def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
     """L-BFGS with a strong Wolfe line search; ``loss`` gives value and gradient.
 
-    Ends after ``max_iter`` steps, or when 20 steps together gain less than
-    ``tol`` of the first value.
+    Ends after ``max_iter`` steps, when 20 steps together gain less than
+    ``tol`` of the first value, or when all steps to come promise less than a
+    tenth of ``tol`` of the value.
     """
     x, (value, slope) = start, loss(start)
     first, values, past = value, [], deque(maxlen=10)
-    while len(values) < max_iter and np.linalg.norm(slope) > max(tol * value, 1e-8):
+    while len(values) < max_iter:
         way = slope.copy()
         shares = []
         for moved, turned in reversed(past):
@@ -76,6 +79,8 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
             way *= (moved @ turned) / (turned @ turned)
         for (moved, turned), share in zip(past, reversed(shares)):
             way += (share - turned @ way / (moved @ turned)) * moved
+        if slope @ way / 2 <= tol / 10 * abs(value):
+            break
         found = _along(loss, x, -way, value, slope, 1.0 if past else 1 / np.linalg.norm(way))
         if found is None:
             if not past:
@@ -126,31 +131,44 @@ def _along(loss, x: np.ndarray, way: np.ndarray, value: float, slope: np.ndarray
 
 
 def _packed(centre: np.ndarray, scale: np.ndarray):
-    """Rows as blocks of standardised features with a one behind them."""
+    """Rows as blocks of standardised features in single precision, with a one behind them."""
     def run(batches):
         for batch in batches:
             rows = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(centre))
-            rows = np.hstack([(rows - centre) * scale, np.ones((len(rows), 1))])
+            rows = np.hstack([(rows - centre) * scale, np.ones((len(rows), 1))]).astype(np.float32)
             yield pa.RecordBatch.from_pydict({"block": pa.array(
                 [rows[i:i + _BLOCK_ROWS].tobytes() for i in range(0, len(rows), _BLOCK_ROWS)], pa.binary())})
 
     return run
 
 
+def _products(width: int):
+    """Over a task's rows, the sum of the products of each two features."""
+    def run(blocks):
+        total = np.zeros((width, width))
+        for block in blocks:
+            rows = np.frombuffer(block, np.float32).reshape(-1, width)
+            total += rows.T @ rows
+        yield total
+
+    return run
+
+
 def _sums(weights: np.ndarray):
     """Over a task's rows, the sum of the logarithms of all classes' weight, and its gradient."""
     step = max(1, _AT_ONCE // len(weights))
+    single = weights.T.astype(np.float32)
 
     def run(blocks):
         total, slope = 0.0, np.zeros_like(weights)
         for block in blocks:
-            rows = np.frombuffer(block).reshape(-1, weights.shape[1])
+            rows = np.frombuffer(block, np.float32).reshape(-1, weights.shape[1])
             for part in (rows[i:i + step] for i in range(0, len(rows), step)):
-                odds = part @ weights.T
+                odds = part @ single
                 top = odds.max(axis=1, keepdims=True)
                 np.exp(np.subtract(odds, top, out=odds), out=odds)
                 sums = odds.sum(axis=1, keepdims=True)
-                total += float((np.log(sums) + top).sum())
+                total += float((np.log(sums) + top).sum(dtype=np.float64))
                 slope += odds.T @ (part / sums)
         yield total, slope
 
@@ -186,17 +204,24 @@ def fit_softmax(rows: DataFrame, label: str, reg: float, max_iter: int, max_clas
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = flat.reshape(own.shape)
+        weights = flat.reshape(own.shape) / bend @ turn.T
         value, slope = -(weights * own).sum(), -own
         for total, gradient in blocks.mapPartitions(_sums(weights)).collect():  # one a task
             value, slope = value + total, slope + gradient
         held = np.column_stack([weights[:, :-1], np.zeros(len(weights))])
-        return value / n + reg / 2 * (held ** 2).sum(), (slope / n + reg * held).ravel()
+        return value / n + reg / 2 * (held ** 2).sum(), ((slope / n + reg * held) @ turn / bend).ravel()
 
     try:
+        # How much the loss bends: by a class's share of the rows, along the features' principal axes.
+        spreads, axes = np.linalg.eigh(sum(blocks.mapPartitions(_products(own.shape[1])).collect())[:-1, :-1] / n)
+        turn = np.eye(own.shape[1])
+        turn[:-1, :-1] = axes
+        share = (counts / n * (1 - counts / n))[:, None]
+        bend = np.sqrt(np.maximum(share * np.append(spreads, 1.0) + reg * np.append(np.ones_like(spreads), 0.0), 1e-6))
         start = np.zeros_like(own)
         start[:, -1] = np.log1p(counts) - np.log1p(counts).mean()
-        found = minimise(loss, start.ravel(), max_iter, tol).reshape(own.shape)
+        # Only intercepts differ from zero, and those are not turned.
+        found = minimise(loss, (start * bend).ravel(), max_iter, tol).reshape(own.shape) / bend @ turn.T
     finally:
         blocks.unpersist()
     weights = found[:, :-1] * scale

@@ -220,7 +220,7 @@ def train_report(store: DataFrame, params: ModelParams = ModelParams()) -> DataF
 
 def fit_and_predict(store: DataFrame, model: str, params: ModelParams = ModelParams()) -> DataFrame:
     """Train one model and predict the test rows: ``idx, id, label, prediction``."""
-    split = ordered_split(store)
+    split = ordered_split(store, cuts=None if model == "upvote_class" else [])
     models = fit_models(split, [model], params)
     return prediction_table(split, models).select("idx", "id", "label", "prediction")
 
