@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from builders import store_rows
@@ -47,6 +49,12 @@ def test_per_topic_listing_windows_are_partitioned(spark, sf0001):
     assert "SinglePartition" not in text
 
 
+def test_vocabulary_is_not_grouped_by_post(spark, sf0001):
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan_text(jobs.token_counts(spark, sf0001)))
+    assert any("token#" in k for k in keys)
+    assert not any("token#" in k and "id#" in k for k in keys)
+
+
 def test_embedding_scan_reads_only_needed_columns(spark, sf0001):
     df = jobs.embed_posts(spark, sf0001)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()

@@ -132,13 +132,16 @@ def embed_texts(requests: DataFrame, vectors: DataFrame, dim: int | None = None)
 def token_counts(raw: DataFrame, polls: DataFrame, vectors: DataFrame) -> DataFrame:
     """Corpus vocabulary over each post's latest fetch: occurrences, posts, known or not.
 
-    Occurrences are first counted per ``(id, token)`` so that a frequent token
-    reaches its final group as one partial row per post and partition.
+    A post's tokens lie in one row, which also lists each distinct one once, so
+    both counts are sums per token: a task holds the vocabulary, not a group for
+    every post and token.
     """
-    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "text", "comments"])).select("id", "tokens")
-    per_post = token_occurrences(posts, ["id"]).groupBy("id", "token").agg(F.count(F.lit(1)).alias("c"))
-    vocab = per_post.groupBy("token").agg(F.sum("c").cast("long").alias("n"),
-                                          F.count(F.lit(1)).alias("n_posts"))
+    posts = with_thread_tokens(latest_posts(raw, polls, ["id", "text", "comments"])).select("tokens")
+    listed = posts.select(F.explode(F.array(
+        F.struct("tokens", F.lit(1).alias("n"), F.lit(0).alias("n_posts")),
+        F.struct(F.array_distinct("tokens").alias("tokens"), F.lit(0).alias("n"), F.lit(1).alias("n_posts")))).alias("l"))
+    vocab = (listed.select(F.explode("l.tokens").alias("token"), "l.n", "l.n_posts")
+             .groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_posts").alias("n_posts")))
     known = vectors.select("token", F.lit(True).alias("has_vector"))
     return (vocab.join(known, "token", "left")
             .select("token", "n", "n_posts", F.coalesce(F.col("has_vector"), F.lit(False)).alias("has_vector")))
