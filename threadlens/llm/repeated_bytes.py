@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadlens.llm.hashing import BYTE_VALUES, texts
-from threadlens.llm.repeats import Windows, covered, keyed, mask, with_ranges
+from threadlens.llm.repeats import Windows, covered, keyed, map_with_ranges, mask
 
 
 def byte_values(text: np.ndarray) -> np.ndarray:
@@ -51,6 +51,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
                 ["id", "text_key", "n_bytes", "n_removed", "removed", "kept"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return with_ranges(rows, ranges).mapInArrow(
-        cut, f"id {kind}, text_key long, n_bytes long, n_removed long, "
+    return map_with_ranges(
+        rows, ranges, cut, f"id {kind}, text_key long, n_bytes long, n_removed long, "
              "removed array<struct<start: long, end: long>>, kept binary")

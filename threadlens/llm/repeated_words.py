@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadlens.llm.hashing import texts, word_values
-from threadlens.llm.repeats import Windows, covered, keyed, mask, with_ranges
+from threadlens.llm.repeats import Windows, covered, keyed, map_with_ranges, mask
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
@@ -46,5 +46,5 @@ def remove_repeated_words(docs: DataFrame, window: int = 50, id_col: str = "doc_
                 ["id", "text_key", "n_words", "n_removed", "kept"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return with_ranges(rows, ranges).mapInArrow(
-        cut, f"id {kind}, text_key long, n_words long, n_removed long, kept string")
+    return map_with_ranges(
+        rows, ranges, cut, f"id {kind}, text_key long, n_words long, n_removed long, kept string")

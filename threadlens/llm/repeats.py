@@ -230,7 +230,7 @@ def covered(docs: DataFrame, windows: Windows, same_document: bool, label: str)
         open_ = open_.unionByName(copies.select(open_.columns)).distinct()
     open_ = open_.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("open"))
     open_ = staged(open_, label)
-    single = split_by_use(docs, open_)[0].join(open_, ["id", "text_key"]).select("id", "text_key", "text", "open")
+    single = by_use(open_, ["id", "text_key"])(docs, True).join(open_, ["id", "text_key"]).select("id", "text_key", "text", "open")
     single = staged(single.mapInArrow(
         _single_windows(windows), f"id {docs.schema['id'].dataType.simpleString()}, text_key long, start long, "
                                   "content long"), label)
@@ -264,28 +264,32 @@ def _joined_ranges(batches):
                                          ["id", "text_key", "ranges"])
 
 
-def split_by_use(docs: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents that may be among ``used`` (id and text_key), and those that surely are not.
+def by_use(used: DataFrame, keys: list[str]) -> Callable[..., DataFrame]:
+    """A function that maps only documents that may be among ``used``, or only those that surely are not.
 
-    A sketch of the used ones tells, so that the text of the others need not
-    be shuffled to join the two.
+    A sketch of the used ones' ``keys`` tells, so that the text of the others
+    need not be shuffled to join the two. Choosing and mapping share a Python
+    worker, as each further one of a task holds its own batches in memory.
     """
 
     def hashes(batch):
         yield batch.column("_document").to_numpy().view(np.uint64)
 
-    columns, document = docs.columns, F.xxhash64("id", "text_key").alias("_document")
-    shared = docs.sparkSession.sparkContext.broadcast(
+    document = F.xxhash64(*keys).alias("_document")
+    shared = used.sparkSession.sparkContext.broadcast(
         sketch(used.select(document), hashes, DOCUMENT_CELLS, repeated=False))
 
-    def part(wanted: bool):
-        def keep(batches):
+    def mapped(docs: DataFrame, wanted: bool, run: Callable = iter, schema=None) -> DataFrame:
+        columns = docs.columns
+
+        def chosen(batches):
             for batch in batches:
-                chosen = batch.filter(pa.array(_marked(shared.value, next(hashes(batch))) == wanted))
-                yield chosen.select(columns)
-        return docs.select("*", document).mapInArrow(keep, docs.schema)
+                keep = _marked(shared.value, next(hashes(batch))) == wanted
+                yield batch.filter(pa.array(keep)).select(columns)
+
+        return docs.select("*", document).mapInArrow(lambda batches: run(chosen(batches)), schema or docs.schema)
 
-    return part(True), part(False)
+    return mapped
 
 
 def _repeated_only(rows: DataFrame, column: str) -> DataFrame:
@@ -340,12 +344,17 @@ def mask(size: int, ranges) -> np.ndarray:
     return np.cumsum(turns[:-1]) > 0
 
 
-def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Every document with its ranges, or null: id, text_key, text, ranges."""
+def map_with_ranges(docs: DataFrame, ranges: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """Map every document with its ranges, or null: id, text_key, text, ranges."""
     ranges = staged(ranges, "ranges")
-    used, others = split_by_use(docs, ranges)
-    joined = used.join(ranges, ["id", "text_key"], "left").select("id", "text_key", "text", "ranges")
-    return joined.unionByName(others.withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType)))
+    mapped = by_use(ranges, ["id", "text_key"])
+    joined = mapped(docs, True).join(ranges, ["id", "text_key"], "left").select("id", "text_key", "text", "ranges")
+
+    def without(batches):
+        spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return run(batch.append_column("ranges", pa.nulls(batch.num_rows, spans)) for batch in batches)
+
+    return joined.mapInArrow(run, schema).unionByName(mapped(docs, False, without, schema))
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
