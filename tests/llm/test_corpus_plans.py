@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from threadlens.llm import repeats
+from threadlens.llm import components, near_duplicates, repeats
 from threadlens.llm.repeated_bytes import remove_repeated_bytes
 from threadlens.llm.repeated_words import remove_repeated_words
 
-MODULES = (repeats,)
+MODULES = (components, near_duplicates, repeats)
 
 
 @pytest.fixture
@@ -41,6 +41,12 @@ def python_feeds_python(plan, fed=False) -> bool:
     return any(python_feeds_python(child, fed) for child in below(plan))
 
 
+def joins_texts(plan) -> bool:
+    """Whether a join is given whole texts, which it would shuffle."""
+    own = plan.nodeName() == "Join" and any("text#" in child.output().toString() for child in below(plan))
+    return own or any(joins_texts(child) for child in below(plan))
+
+
 def made_up(spark):
     """Invented texts that share passages, and one that is cut into ranges."""
     words = [f"w{i}" for i in range(90)]
@@ -52,3 +58,8 @@ def made_up(spark):
 def test_a_task_needs_one_python_worker(spark, plans, job):
     plans.append(plan_of(job(made_up(spark))))
     assert len(plans) > 1 and not any(map(python_feeds_python, plans))
+
+
+def test_near_duplicates_shuffle_no_texts(spark, plans):
+    near_duplicates.near_duplicates(made_up(spark))
+    assert len(plans) > 1 and not any(map(joins_texts, plans))

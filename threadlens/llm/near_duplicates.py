@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components
 from threadlens.llm.hashing import FOLDED_VALUES, PIECE, Runs, mix, texts, word_values
-from threadlens.llm.repeats import keyed
+from threadlens.llm.repeats import by_use, keyed
 from threadlens.llm.tables import staged
 
 #: Signature coordinates, in runs of RUN. A pair misses all runs once in four million at a similarity of 0.85, in 100,000 at 0.80.
@@ -182,9 +182,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, id_col:
     lists = lists.groupBy("n", "x", "y").agg(F.min("post").alias("post")).select("post", "n")
     members = staged(posts.join(lists, "post"), "lists")
 
-    wanted = members.select(F.col("class_id").alias("id"), "set_a").distinct()
-    sets = rows.join(wanted.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(
-        _sets(words), f"id {kind}, set_a long, signature binary, shingles binary")
+    # Sets are worked out where the texts are read; few of others come along, and the join below drops those.
+    sets = by_use(members.select(F.col("class_id").alias("id")), ["id"])(
+        rows.select("id", "text"), True, _sets(words), f"id {kind}, set_a long, signature binary, shingles binary")
     sets = sets.dropDuplicates(["id", "set_a"])
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("class_id"), blocks).cast("int")
