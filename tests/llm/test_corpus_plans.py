@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from threadlens.llm import components, near_duplicates, repeats
+from threadlens.llm import components, near_duplicates, repeats, token_alignment
 from threadlens.llm.repeated_bytes import remove_repeated_bytes
 from threadlens.llm.repeated_words import remove_repeated_words
 
-MODULES = (components, near_duplicates, repeats)
+MODULES = (components, near_duplicates, repeats, token_alignment)
 
 
 @pytest.fixture
@@ -54,7 +54,9 @@ def made_up(spark):
     return spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
 
 
-@pytest.mark.parametrize("job", [remove_repeated_words, remove_repeated_bytes], ids=["words", "bytes"])
+@pytest.mark.parametrize("job", [
+    remove_repeated_words, remove_repeated_bytes,
+    lambda docs: token_alignment.tokenise(docs, token_alignment.default_tokenizers())], ids=["words", "bytes", "tokens"])
 def test_a_task_needs_one_python_worker(spark, plans, job):
     plans.append(plan_of(job(made_up(spark))))
     assert len(plans) > 1 and not any(map(python_feeds_python, plans))

@@ -175,19 +175,19 @@ def ranges(text: str, size: int = RANGE):
 _TOKENS = ", ".join(f"{part} binary" for part in _PARTS)
 
 
-def _block(keys: pa.RecordBatch, fragment: Fragment, counts: list[tuple[int, int]], number: int) -> pa.RecordBatch:
+def _block(keys: pa.RecordBatch | pa.Table, fragment: Fragment, counts: list[tuple[int, int]], number: int) -> pa.RecordBatch:
     """Some documents as one row: their keys, their numbers of tokens, and all tokens compressed."""
     packed = ZstdCompressor().compress(b"".join([getattr(fragment, part).tobytes() for part in _PARTS]))
     row = {"ids": pa.array([keys.column("id").to_pylist()], pa.list_(keys.schema.field("id").type)),
            "text_keys": pa.array([keys.column("text_key").to_pylist()]), "n_a": pa.array([[n for n, _ in counts]], pa.list_(pa.int64())),
            "n_b": pa.array([[n for _, n in counts]], pa.list_(pa.int64())), "tokens": pa.array([packed], pa.binary()),
-           "block": pa.array([TaskContext.get().partitionId() << 32 | number], pa.int64())}
+           "block": pa.array([number], pa.int64())}
     return pa.RecordBatch.from_pydict(row)
 
 
 def _encode(shared):
     def run(batches):
-        number = 0
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             # Rows without a text fill a block as well, and what follows the last row closes it.
             sizes = pc.add(pc.fill_null(pc.binary_length(batch.column("text")), 0), 1)
@@ -232,27 +232,31 @@ def _unpacked(tokenizers: TokenizerPair, row: dict) -> Fragment:
     return Fragment(*[np.frombuffer(row[part], kind) for part, kind in zip(_PARTS, kinds)], row.get("exact", True))
 
 
+def _joined(tokenizers: TokenizerPair, table: pa.Table) -> Fragment:
+    """All fragments of a table as one, in the order of their parts."""
+    parts = [_unpacked(tokenizers, row) for row in table.sort_by("part").select([*_PARTS, "exact"]).to_pylist()]
+    while len(parts) > 1:
+        parts = [sum(parts[i + 1: i + 2], parts[i]) for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def _join(shared):
     def run(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("part").select([*_PARTS, "exact"]).to_pylist()
-        parts = [_unpacked(shared.value, row) for row in rows]
-        while len(parts) > 1:
-            parts = [sum(parts[i + 1: i + 2], parts[i]) for i in range(0, len(parts), 2)]
         keys = table.slice(0, 1).select(["id", "text_key", "row", "above"]).rename_columns(["id", "text_key", "row", "part"])
-        return pa.table({**dict(zip(keys.column_names, keys.columns)), **_packed(parts[0])})
+        return pa.table({**dict(zip(keys.column_names, keys.columns)), **_packed(_joined(shared.value, table))})
 
     return run
 
 
 def _whole(shared):
-    """Joined texts, each a block of its own; without tokens if any of its fragments is not exact."""
-    def run(batches):
-        number = 0
-        for batch in batches:
-            for i, row in enumerate(batch.select([*_PARTS, "exact"]).to_pylist()):
-                found = _unpacked(shared.value, row if row["exact"] else dict.fromkeys(_PARTS, b""))
-                yield _block(batch.slice(i, 1), found, [(len(found.a), len(found.b))], number)
-                number += 1
+    """The last join of a text, as a block of its own; without tokens if any of its fragments is not exact."""
+    def run(table: pa.Table) -> pa.Table:
+        found = _joined(shared.value, table)
+        if not found.exact:
+            found = _unpacked(shared.value, dict.fromkeys(_PARTS, b""))
+        # Blocks of short texts have numbers from 0 on.
+        number = -1 - table.column("row")[0].as_py()
+        return pa.Table.from_batches([_block(table.slice(0, 1), found, [(len(found.a), len(found.b))], number)])
 
     return run
 
@@ -349,11 +353,12 @@ def tokenise(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id",
     if last is not None:
         schema = f"{keys}, {_TOKENS}, exact boolean"
         joined = pieces.repartition("row", "part").mapInArrow(_fragments(shared), schema)
-        while last:
+        while last >= FAN_IN:
             last //= FAN_IN
             above = joined.withColumn("above", F.expr(f"part div {FAN_IN}"))
             joined = above.groupBy("row", "above").applyInArrow(_join(shared), schema)
-        tokens = tokens.unionByName(joined.mapInArrow(_whole(shared), result))
+        # The last join also makes the block: a further function would take a Python worker of its own for each core.
+        tokens = tokens.unionByName(joined.groupBy("row").applyInArrow(_whole(shared), result))
     return staged(tokens, "tokens")
 
 
